@@ -81,7 +81,7 @@ def standard_summaries(prepared: DataFrame, summaries: dict[str, Sequence[str]]
     """
     summaries = STANDARD_SUMMARIES if summaries is None else summaries
     all_cols: list[str] = []
-    for cols in summaries.values():
+    for cols in sorted(summaries.values(), key=len, reverse=True):
         for c in cols:
             if c not in all_cols:
                 all_cols.append(c)
