@@ -18,6 +18,7 @@ from tiplens.operators import summaries
 from tiplens.operators.cleaning import clean_trips
 from tiplens.operators.lookups import clean_borough, lookup_join, zone_boroughs
 from tiplens.operators.summaries import tip_share_of_fare
+from tiplens.plans import sql_text as q
 from tiplens.plans.common import prepared_green, raw_green, raw_yellow
 from tiplens.sources.readers import read_table
 from tiplens.sources.sinks import write_table
@@ -239,3 +240,80 @@ def heavy_hitter_pickup_zones(spark: SparkSession, data_dir: str, share: float =
 def borough_of(zones: DataFrame, id_col: str) -> DataFrame:
     """Zone id -> cleaned borough, renamed for joining on ``id_col``."""
     return zones.select(F.col("locationid").alias(id_col), clean_borough("borough").alias("borough"))
+
+
+# DuckDB SQL stating what the jobs above return, over the same tables.
+
+_UNION = """SELECT 'yellow' AS fleet, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
+        CAST(PULocationID AS BIGINT) AS pu_location_id, CAST(DOLocationID AS BIGINT) AS do_location_id,
+        passenger_count, trip_distance, fare_amount, tip_amount, total_amount, payment_type FROM yellow_trips
+    UNION ALL SELECT 'green', lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID, DOLocationID,
+        passenger_count, trip_distance, fare_amount, tip_amount, total_amount, payment_type FROM green_trips
+    UNION ALL SELECT 'fhv', pickup_datetime, dropOff_datetime, CAST(PUlocationID AS BIGINT),
+        CAST(DOlocationID AS BIGINT), NULL, NULL, NULL, NULL, NULL, NULL FROM fhv_trips
+    UNION ALL SELECT 'hvfhv', pickup_datetime, dropoff_datetime, PULocationID, DOLocationID, NULL, trip_miles,
+        base_passenger_fare, tips, NULL, NULL FROM hvfhv_trips"""
+
+FLEET_UNION_TRIPS_SQL = _UNION
+
+FLEET_MONTHLY_VOLUME_SQL = f"""WITH m AS (SELECT fleet, {q.month("pickup_datetime")} AS month, count(*) AS trips
+    FROM ({_UNION}) GROUP BY ALL)
+SELECT fleet, month, trips, trips / sum(trips) OVER (PARTITION BY month) AS share_of_month FROM m"""
+
+PREPARED_GREEN_TRIPS_SQL = q.prepared(q.CLEAN_GREEN, "lpep_pickup_datetime", "lpep_dropoff_datetime",
+                                      q.GREEN_COLUMNS)
+
+GREEN_TIPS_BY_RIDE_TIME_PAYMENT_SQL = q.summary_sql(
+    q.CLEAN_GREEN, f"{q.ride_time('lpep_pickup_datetime')} AS category_ride_time",
+    f"{q.payment_label()} AS payment_type")
+
+
+def _null_nan(expr: str) -> str:
+    return f"CASE WHEN isnan({expr}) THEN NULL ELSE {expr} END"
+
+
+FLEET_COMPARISON_SQL = f"""WITH t AS (SELECT 'yellow' AS fleet, tip_amount, fare_amount, trip_distance, payment_type
+        FROM {q.CLEAN_YELLOW}
+    UNION ALL SELECT 'green', tip_amount, fare_amount, trip_distance, payment_type FROM {q.CLEAN_GREEN})
+SELECT fleet, count(*) AS trip_count, avg(tip_amount) AS avg_tip, {q.TIP_SHARE},
+    count(*) FILTER (WHERE payment_type = 1) / count(*) AS card_share,
+    {_null_nan("corr(tip_amount, fare_amount)")} AS corr_tip_fare,
+    {_null_nan("corr(tip_amount, trip_distance)")} AS corr_tip_distance
+FROM t GROUP BY fleet"""
+
+FHV_TRIPS_BY_BASE_SQL = f"""SELECT upper(trim(dispatching_base_num)) AS dispatching_base_num,
+    {q.month("pickup_datetime")} AS month, count(*) AS trips,
+    count(*) FILTER (WHERE PUlocationID IS NULL) / count(*) AS no_pickup_zone_share,
+    count(*) FILTER (WHERE Affiliated_base_number IS NOT NULL
+        AND upper(trim(Affiliated_base_number)) <> upper(trim(dispatching_base_num))) / count(*)
+        AS other_affiliate_share
+FROM fhv_trips GROUP BY ALL"""
+
+HVFHV_WAIT_TIMES_SQL = f"""WITH t AS (SELECT h.hvfhs_license_num, lower(trim(z.borough)) AS borough,
+        {q.minutes("h.request_datetime", "h.pickup_datetime")} AS wait_min, h.on_scene_datetime,
+        {q.minutes("h.on_scene_datetime", "h.pickup_datetime")} AS scene_min
+    FROM hvfhv_trips h LEFT JOIN taxi_zones z ON h.PULocationID = z.locationid)
+SELECT hvfhs_license_num, borough, count(*) AS trips, quantile_cont(wait_min, 0.5) AS median_wait_min,
+    avg(wait_min) AS avg_wait_min, count(on_scene_datetime) / count(*) AS on_scene_share,
+    avg(scene_min) AS avg_scene_to_pickup_min
+FROM t GROUP BY ALL"""
+
+SHARED_RIDE_MATCH_RATE_SQL = f"""WITH t AS (SELECT hvfhs_license_num, {q.month("pickup_datetime")} AS month,
+        coalesce(upper(trim(shared_request_flag)) = 'Y', false) AS req,
+        coalesce(upper(trim(shared_match_flag)) = 'Y', false) AS mat FROM hvfhv_trips)
+SELECT hvfhs_license_num, month, count(*) AS trips, count(*) FILTER (WHERE req) AS shared_requests,
+    count(*) FILTER (WHERE req AND mat) AS shared_matches,
+    count(*) FILTER (WHERE req AND mat) / nullif(count(*) FILTER (WHERE req), 0) AS match_rate
+FROM t GROUP BY ALL"""
+
+AIRPORT_PICKUPS_BY_FLEET_SQL = f"""WITH a AS (SELECT DISTINCT locationid FROM taxi_zones
+        WHERE lower(trim(service_zone)) IN ('airports', 'ewr')),
+t AS (SELECT fleet, {q.month("pickup_datetime")} AS month, pu_location_id FROM ({_UNION}) WHERE fleet <> 'fhv')
+SELECT fleet, month, count(*) AS trips, count(a.locationid) AS airport_pickups,
+    count(a.locationid) / count(*) AS airport_share
+FROM t LEFT JOIN a ON t.pu_location_id = a.locationid GROUP BY ALL"""
+
+HVFHV_TIPS_BY_LICENCE_MONTH_SQL = f"""SELECT hvfhs_license_num, {q.month("pickup_datetime")} AS month,
+    count(*) AS trips, count(*) FILTER (WHERE tips > 0) / count(*) AS tipped_share, avg(tips) AS avg_tip,
+    sum(tips) / nullif(sum(driver_pay), 0) AS tip_share_of_pay
+FROM hvfhv_trips GROUP BY ALL"""

@@ -20,6 +20,7 @@ from tiplens.functions.ratios import safe_ratio, tip_percentage
 from tiplens.functions.stats import guarded_corr, minutes_between
 from tiplens.operators.lookups import lookup_join, zone_boroughs
 from tiplens.operators.summaries import tip_share_of_fare, tip_summary
+from tiplens.plans import sql_text as q
 from tiplens.plans.common import clean_yellow, prepared_yellow
 from tiplens.sources.readers import read_table
 
@@ -301,3 +302,139 @@ def speed_by_ride_time(spark: SparkSession, data_dir: str) -> DataFrame:
         safe_ratio(F.sum("trip_distance"), F.sum("duration_min") / 60.0).alias("avg_speed_mph"),
         F.percentile("duration_min", 0.5).alias("median_duration_min"))
 
+
+
+# DuckDB SQL stating what the jobs above return, over the same tables.
+
+def _corr_sql(x: str, y: str) -> str:
+    both = f"{x} IS NOT NULL AND {y} IS NOT NULL"
+    return f"""SELECT '{x}' AS x, '{y}' AS y, count(*) FILTER (WHERE {both}) AS n,
+        CASE WHEN isnan(corr({y}, {x})) THEN NULL ELSE corr({y}, {x}) END AS corr FROM c"""
+
+
+TIP_FACTOR_CORRELATIONS_SQL = f"""WITH c AS (SELECT tip_amount, fare_amount, trip_distance,
+        {q.minutes("tpep_pickup_datetime", "tpep_dropoff_datetime")} AS duration_min, passenger_count
+    FROM {q.CLEAN_YELLOW})
+{_corr_sql("tip_amount", "fare_amount")}
+UNION ALL {_corr_sql("tip_amount", "trip_distance")}
+UNION ALL {_corr_sql("tip_amount", "duration_min")}
+UNION ALL {_corr_sql("tip_amount", "passenger_count")}
+UNION ALL {_corr_sql("fare_amount", "passenger_count")}"""
+
+FARE_DISTANCE_TREND_SQL = f"""WITH f AS (SELECT count(*) AS n, regr_sxx(fare_amount, trip_distance) AS sxx,
+        regr_slope(fare_amount, trip_distance) AS slope, regr_intercept(fare_amount, trip_distance) AS intercept,
+        regr_r2(fare_amount, trip_distance) AS r2 FROM {q.CLEAN_YELLOW})
+SELECT n, CASE WHEN n >= 2 AND sxx > 0 THEN slope END AS slope,
+    CASE WHEN n >= 2 AND sxx > 0 THEN intercept END AS intercept,
+    CASE WHEN n >= 2 AND sxx > 0 THEN r2 END AS r2 FROM f"""
+
+
+def _band_sql(value: str, edges) -> str:
+    def fmt(v):
+        return str(int(v)) if float(v).is_integer() else str(v)
+    parts = [f"WHEN {value} < {float(edges[0])} THEN 'negative'"]
+    for lo, hi in zip(edges, edges[1:]):
+        parts.append(f"WHEN {value} < {float(hi)} THEN '[{fmt(lo)},{fmt(hi)})'")
+    parts.append(f"WHEN {value} IS NOT NULL THEN '[{fmt(edges[-1])},inf)'")
+    return "CASE " + " ".join(parts) + " END"
+
+
+TIPS_BY_BAND_SQL = f"""WITH c AS (SELECT *, {q.minutes("tpep_pickup_datetime", "tpep_dropoff_datetime")} AS dur
+    FROM {q.CLEAN_YELLOW}),
+b AS (SELECT 'distance' AS band_kind, {_band_sql("trip_distance", presets.DISTANCE_BAND_EDGES)} AS band,
+        tip_amount, fare_amount, trip_distance FROM c
+    UNION ALL SELECT 'fare', {_band_sql("fare_amount", presets.FARE_BAND_EDGES)}, tip_amount, fare_amount,
+        trip_distance FROM c
+    UNION ALL SELECT 'duration', {_band_sql("dur", presets.DURATION_BAND_EDGES)}, tip_amount, fare_amount,
+        trip_distance FROM c)
+{q.summary_sql("b", "band_kind", "band", tip_share=True)}"""
+
+AIRPORT_TIPS_SQL = q.summary_sql(q.CLEAN_YELLOW, "coalesce(ratecodeid IN (2, 3), false) AS is_airport",
+                                 tip_share=True)
+
+DISPUTE_RATE_BY_FARE_SQL = f"""SELECT floor(fare_amount / 10.0) * 10.0 AS fare_band_start, count(*) AS trip_count,
+    count(*) FILTER (WHERE payment_type = 4) AS dispute_count,
+    count(*) FILTER (WHERE payment_type = 4) / count(*) AS dispute_rate
+FROM {q.CLEAN_YELLOW} GROUP BY ALL"""
+
+TIPS_BY_WEATHER_SQL = f"""WITH h AS (SELECT date_trunc('hour', obs_time) AS hour_start,
+        arg_max(lower(trim(conditions)), obs_time) AS condition
+    FROM weather_hourly WHERE station_id = 'WX01' GROUP BY ALL),
+t AS (SELECT c.*, coalesce(h.condition, 'unknown') AS condition FROM {q.CLEAN_YELLOW} c
+    LEFT JOIN h ON date_trunc('hour', c.tpep_pickup_datetime) = h.hour_start)
+{q.summary_sql("t", "condition", tip_share=True)}"""
+
+TIPS_BY_SEASON_SQL = q.summary_sql(q.CLEAN_YELLOW, """CASE WHEN month(tpep_pickup_datetime) IN (12, 1, 2) THEN 'winter'
+    WHEN month(tpep_pickup_datetime) IN (3, 4, 5) THEN 'spring' WHEN month(tpep_pickup_datetime) IN (6, 7, 8)
+    THEN 'summer' ELSE 'autumn' END AS season""", tip_share=True)
+
+MONTHLY_TIP_TREND_SQL = f"""WITH m AS (SELECT {q.month("tpep_pickup_datetime")} AS month, count(*) AS trip_count,
+        avg(tip_amount) AS avg_tip, {q.TIP_SHARE} FROM {q.CLEAN_YELLOW} GROUP BY ALL)
+SELECT m.month, m.trip_count, m.avg_tip, m.avg_tip_pct, p.avg_tip AS prior_year_avg_tip,
+    m.avg_tip - p.avg_tip AS yoy_change
+FROM m LEFT JOIN m p ON p.month = CAST(m.month - INTERVAL 1 YEAR AS DATE)"""
+
+TIPS_BY_ZONE_INCOME_SQL = f"""WITH v AS (SELECT DISTINCT * FROM zone_income
+        WHERE median_household_income IS NOT NULL AND median_household_income >= 0),
+z AS (SELECT locationid, arg_max(median_household_income, survey_year) AS income FROM v GROUP BY locationid),
+qz AS (SELECT locationid, ntile(5) OVER (ORDER BY income, locationid) AS income_quintile FROM z),
+c AS (SELECT * FROM {q.CLEAN_YELLOW}),
+s AS (SELECT 'pickup' AS side, qz.income_quintile, c.tip_amount, c.fare_amount, c.trip_distance
+        FROM c LEFT JOIN qz ON c.pulocationid = qz.locationid
+    UNION ALL SELECT 'dropoff', qz.income_quintile, c.tip_amount, c.fare_amount, c.trip_distance
+        FROM c LEFT JOIN qz ON c.dolocationid = qz.locationid)
+{q.summary_sql("s", "side", "income_quintile", tip_share=True)}"""
+
+TOP_BOTTOM_ZONES_SQL = f"""WITH z AS (SELECT pulocationid AS locationid, count(*) AS trip_count,
+        avg(tip_amount) AS avg_tip, {q.TIP_SHARE} FROM {q.CLEAN_YELLOW} GROUP BY ALL),
+e AS (SELECT * FROM z WHERE trip_count >= 30 AND avg_tip_pct IS NOT NULL),
+r AS (SELECT 'top' AS side, row_number() OVER (ORDER BY avg_tip_pct DESC, locationid) AS rank, * FROM e
+    UNION ALL SELECT 'bottom', row_number() OVER (ORDER BY avg_tip_pct ASC, locationid), * FROM e)
+SELECT r.side, CAST(r.rank AS INTEGER) AS rank, r.locationid, t.zone, t.borough, r.trip_count, r.avg_tip,
+    r.avg_tip_pct
+FROM r LEFT JOIN taxi_zones t ON t.locationid = r.locationid WHERE r.rank <= 10"""
+
+ZONE_TIP_PROPENSITY_SQL = f"""SELECT pulocationid, count(*) AS card_trips,
+    count(*) FILTER (WHERE {q.TIP_PCT} >= 20) AS high_tip_trips,
+    count(*) FILTER (WHERE {q.TIP_PCT} >= 20) / count(*) AS high_tip_share
+FROM {q.CLEAN_YELLOW} WHERE payment_type = 1 AND fare_amount > 0 GROUP BY ALL"""
+
+TIPS_BY_HOLIDAY_SQL = f"""WITH t AS (SELECT c.*, h.holiday_name FROM {q.CLEAN_YELLOW} c
+    LEFT JOIN holidays h ON CAST(c.tpep_pickup_datetime AS DATE) = h.holiday_date)
+{q.summary_sql("t", "holiday_name", tip_share=True)}"""
+
+TIPS_BY_HOUR_WEEKDAY_SQL = q.summary_sql(
+    q.CLEAN_YELLOW, "dayname(tpep_pickup_datetime) AS day",
+    "CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour", tip_share=True)
+
+ZONE_PAIR_FLOWS_SQL = f"""SELECT pulocationid, dolocationid, count(*) AS trip_count, avg(fare_amount) AS avg_fare,
+    avg(tip_amount) AS avg_tip, avg(trip_distance) AS avg_trip_dist FROM {q.CLEAN_YELLOW} GROUP BY ALL"""
+
+ZONE_DAILY_REVENUE_SQL = f"""SELECT CAST(tpep_pickup_datetime AS DATE) AS trip_date, pulocationid,
+    count(*) AS trip_count, sum(fare_amount) AS fare_sum, sum(tip_amount) AS tip_sum,
+    sum(total_amount) AS total_sum FROM {q.CLEAN_YELLOW} GROUP BY ALL"""
+
+PAYMENT_MIX_BY_MONTH_SQL = f"""WITH m AS (SELECT {q.month("tpep_pickup_datetime")} AS month,
+        {q.payment_label()} AS payment_type, count(*) AS trip_count FROM {q.CLEAN_YELLOW} GROUP BY ALL)
+SELECT month, payment_type, trip_count, trip_count / sum(trip_count) OVER (PARTITION BY month) AS share FROM m"""
+
+_WITH_BOROUGH = f"""t AS (SELECT c.*, lower(trim(z.borough)) AS borough FROM {q.CLEAN_YELLOW} c
+    LEFT JOIN taxi_zones z ON c.pulocationid = z.locationid)"""
+
+CASH_SHARE_BY_BOROUGH_SQL = f"""WITH {_WITH_BOROUGH}
+SELECT borough, count(*) AS trip_count, count(*) FILTER (WHERE payment_type = 2) / count(*) AS cash_share,
+    count(*) FILTER (WHERE payment_type = 1) / count(*) AS card_share,
+    avg(tip_amount) FILTER (WHERE payment_type = 1) AS card_avg_tip FROM t GROUP BY ALL"""
+
+BOROUGH_TIP_SUMMARY_SQL = f"""WITH {_WITH_BOROUGH}
+{q.summary_sql("t", "borough", tip_share=True)}"""
+
+FARE_PER_MILE_BY_RATE_CODE_SQL = f"""SELECT {q.rate_label()} AS ratecodeid, count(*) AS trip_count,
+    sum(fare_amount) / nullif(sum(trip_distance), 0) AS fare_per_mile, avg(fare_amount) AS avg_fare
+FROM {q.CLEAN_YELLOW} WHERE trip_distance > 0 GROUP BY ALL"""
+
+SPEED_BY_RIDE_TIME_SQL = f"""WITH t AS (SELECT {q.ride_time()} AS category_ride_time, trip_distance,
+        date_diff('second', tpep_pickup_datetime, tpep_dropoff_datetime) AS secs FROM {q.CLEAN_YELLOW})
+SELECT category_ride_time, count(*) AS trip_count, sum(trip_distance) / (sum(secs / 60.0) / 60.0) AS avg_speed_mph,
+    quantile_cont(secs / 60.0, 0.5) AS median_duration_min
+FROM t WHERE secs > 0 AND secs < 86400 AND trip_distance > 0 GROUP BY ALL"""

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tiplens import presets
 from tiplens.functions.clock import hour_start, month_start
 from tiplens.operators.cleaning import has_passengers, non_negative
+from tiplens.plans import sql_text as q
 from tiplens.plans.common import raw_yellow
 from tiplens.sources.sinks import write_table
 from tiplens.sources.workspace import scratch_path
@@ -103,3 +104,45 @@ def load_yellow_months(spark: SparkSession, data_dir: str, table_path: str | Non
 
     root = table_path or scratch_path(spark, "yellow_trips_by_month")
     return load_months(spark, raw_yellow(spark, data_dir), root, months)
+
+
+# DuckDB SQL stating what the jobs above return, over the same tables.
+
+_PARTS_SUM = " + ".join(f"coalesce({c}, 0)" for c in TOTAL_PARTS)
+
+DATA_QUALITY_REPORT_SQL = f"""WITH d AS (SELECT *, count(*) AS n FROM {q.YELLOW} GROUP BY ALL),
+f AS (SELECT {q.month("tpep_pickup_datetime")} AS month, n,
+        coalesce(passenger_count IS NULL OR passenger_count = 0, true) AS no_passengers,
+        coalesce(tip_amount IS NULL OR tip_amount < 0 OR fare_amount IS NULL OR fare_amount < 0
+            OR trip_distance IS NULL OR trip_distance < 0 OR total_amount IS NULL OR total_amount < 0, true)
+            AS negative_or_missing,
+        coalesce(tip_amount > 100 OR fare_amount > 250 OR trip_distance > 100 OR total_amount > 300
+            OR isnan(tip_amount) OR isnan(fare_amount) OR isnan(trip_distance) OR isnan(total_amount), false)
+            AS over_cap,
+        coalesce(tpep_pickup_datetime < TIMESTAMP '2020-01-01' OR tpep_pickup_datetime >= TIMESTAMP '2025-01-01',
+            false) AS out_of_span,
+        NOT coalesce(tpep_dropoff_datetime > tpep_pickup_datetime, false) AS bad_duration,
+        coalesce(abs(total_amount - ({_PARTS_SUM})) > 0.005, false) AS total_mismatch
+    FROM d)
+SELECT month, sum(n)::BIGINT AS raw_rows, sum(n - 1)::BIGINT AS repeated_rows,
+    sum(CASE WHEN no_passengers THEN n ELSE 0 END)::BIGINT AS no_passengers,
+    sum(CASE WHEN negative_or_missing THEN n ELSE 0 END)::BIGINT AS negative_or_missing,
+    sum(CASE WHEN over_cap THEN n ELSE 0 END)::BIGINT AS over_cap,
+    sum(CASE WHEN out_of_span THEN n ELSE 0 END)::BIGINT AS out_of_span,
+    sum(CASE WHEN bad_duration THEN n ELSE 0 END)::BIGINT AS bad_duration,
+    sum(CASE WHEN total_mismatch THEN n ELSE 0 END)::BIGINT AS total_mismatch
+FROM f GROUP BY month"""
+
+DEDUPED_TRIPS_SQL = f"SELECT *, count(*) AS n_copies FROM {q.YELLOW} GROUP BY ALL"
+
+HOURLY_ZONE_DEMAND_SQL = f"""SELECT date_trunc('hour', tpep_pickup_datetime) AS hour_start, pulocationid,
+    count(*) AS pickups, avg(passenger_count) AS avg_passengers FROM {q.YELLOW} GROUP BY ALL"""
+
+BUSIEST_HOURS_BY_ZONE_SQL = f"""WITH c AS (SELECT pulocationid, CAST(hour(tpep_pickup_datetime) AS INTEGER) AS hour,
+        count(*) AS pickups FROM {q.YELLOW} GROUP BY ALL),
+r AS (SELECT *, row_number() OVER (PARTITION BY pulocationid ORDER BY pickups DESC, hour) AS rank FROM c)
+SELECT pulocationid, CAST(rank AS INTEGER) AS rank, hour, pickups FROM r WHERE rank <= 3"""
+
+LOADED_YELLOW_MONTHS_SQL = f"""SELECT {q.YELLOW_COLUMNS}, {q.month("tpep_pickup_datetime")} AS pickup_month
+FROM {q.YELLOW} WHERE tpep_pickup_datetime >= TIMESTAMP '2020-01-01'
+    AND tpep_pickup_datetime < TIMESTAMP '2025-01-01'"""

@@ -28,6 +28,7 @@ from tiplens.operators.distributions import (
     tip_quantile,
 )
 from tiplens.operators.sampling import cap_rows, sample_trips, size_matched_cohort
+from tiplens.plans import sql_text as q
 from tiplens.plans.common import clean_yellow, prepared_yellow, raw_yellow
 from tiplens.sources.sinks import write_table
 from tiplens.sources.workspace import scratch_path
@@ -190,3 +191,85 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str, out_dir: str |
 def reject_counts(validated: DataFrame) -> DataFrame:
     """Rows per reject reason (NULL: clean rows)."""
     return validated.groupBy("reject_reason").agg(F.count(F.lit(1)).alias("rows"))
+
+
+# DuckDB SQL stating what the jobs above return, over the same tables.
+
+PREPARED_YELLOW_TRIPS_SQL = q.prepared(q.CLEAN_YELLOW, "tpep_pickup_datetime", "tpep_dropoff_datetime",
+                                       q.YELLOW_COLUMNS)
+
+TIPS_BY_RIDE_TIME_PAYMENT_SQL = q.summary_sql(
+    q.CLEAN_YELLOW, f"{q.ride_time()} AS category_ride_time", f"{q.payment_label()} AS payment_type")
+
+TIPS_BY_PASSENGERS_SQL = q.summary_sql(q.CLEAN_YELLOW, "passenger_count")
+
+TIPS_BY_PAYMENT_SQL = q.summary_sql(q.CLEAN_YELLOW, f"{q.payment_label()} AS payment_type")
+
+TIPS_BY_RIDE_TIME_PASSENGERS_SQL = q.summary_sql(
+    q.CLEAN_YELLOW, f"{q.ride_time()} AS category_ride_time", "passenger_count")
+
+TIP_SHARE_BY_PAYMENT_SQL = f"""SELECT {q.payment_label()} AS payment_type, {q.TIP_MEASURES},
+    avg(fare_amount) AS avg_fare_price, {q.TIP_SHARE}
+FROM {q.CLEAN_YELLOW} GROUP BY ALL"""
+
+TIP_QUANTILE_SQL = f"""SELECT 0.99::DOUBLE AS q, quantile_cont(tip_amount, 0.99) AS tip_quantile
+FROM {q.CLEAN_YELLOW}"""
+
+CLOCK_TIME_ROUND_TRIP_SQL = f"""SELECT {q.clock_text("tpep_pickup_datetime")} AS start_time,
+    CAST(hour(tpep_pickup_datetime) * 60 + minute(tpep_pickup_datetime) AS INTEGER) AS minute_of_day
+FROM {q.YELLOW}"""
+
+TIP_PERCENTAGE_FIXED_POINT_SQL = f"""SELECT tip_amount, fare_amount,
+    CAST({q.TIP_PCT} AS DECIMAL(10, 2)) AS tip_on_fare_pct
+FROM {q.CLEAN_YELLOW}"""
+
+TIPS_CLIPPED_AT_QUANTILE_SQL = f"""WITH c AS (SELECT * FROM {q.CLEAN_YELLOW}),
+cap AS (SELECT quantile_cont(tip_amount, 0.99) AS v FROM c)
+SELECT trip_distance, fare_amount, CASE WHEN tip_amount > cap.v THEN cap.v ELSE tip_amount END AS tip_amount
+FROM c, cap"""
+
+PAYMENT_CODE_LABELS_SQL = f"""SELECT payment_type, {q.payment_label()} AS label, count(*) AS trip_count
+FROM {q.YELLOW} GROUP BY ALL"""
+
+DISTANCE_FARE_TIP_GRID_SQL = f"""SELECT CAST(floor(trip_distance / 1.0) AS BIGINT) AS distance_bin,
+    CAST(floor(fare_amount / 5.0) AS BIGINT) AS fare_bin, count(*) AS trip_count,
+    avg(least(tip_amount, 15.0)) AS avg_capped_tip
+FROM {q.CLEAN_YELLOW} GROUP BY ALL"""
+
+_BOX_INPUT = f"""c AS (SELECT {q.payment_label()} AS payment_type, least(fare_amount, 100.0) AS v
+        FROM {q.CLEAN_YELLOW}),
+    qs AS (SELECT payment_type, count(*) AS n_trips, quantile_cont(v, 0.25) AS q1, quantile_cont(v, 0.5) AS median,
+        quantile_cont(v, 0.75) AS q3 FROM c GROUP BY payment_type),
+    f AS (SELECT *, q1 - 1.5 * (q3 - q1) AS lo, q3 + 1.5 * (q3 - q1) AS hi FROM qs),
+    w AS (SELECT f.payment_type, least(min(CASE WHEN c.v >= f.lo THEN c.v END), any_value(f.q1)) AS lower_whisker,
+        greatest(max(CASE WHEN c.v <= f.hi THEN c.v END), any_value(f.q3)) AS upper_whisker
+        FROM c JOIN f USING (payment_type) GROUP BY f.payment_type)"""
+
+FARE_BOX_STATS_SQL = f"""WITH {_BOX_INPUT}
+SELECT f.payment_type, f.n_trips, f.q1, f.median, f.q3, w.lower_whisker, w.upper_whisker,
+    (SELECT count(*) FROM c WHERE c.payment_type = f.payment_type
+        AND (c.v < w.lower_whisker OR c.v > w.upper_whisker)) AS n_outliers
+FROM f JOIN w USING (payment_type)"""
+
+FARE_BOX_OUTLIERS_SQL = f"""WITH {_BOX_INPUT}
+SELECT c.payment_type, c.v AS fare_amount FROM c JOIN w USING (payment_type)
+WHERE c.v < w.lower_whisker OR c.v > w.upper_whisker"""
+
+TIP_AMOUNT_HISTOGRAM_SQL = f"""WITH b AS (SELECT {q.payment_label()} AS payment_type,
+        CAST(floor(least(tip_amount, 15.0)) AS INTEGER) AS bin, count(*) AS trip_count
+    FROM {q.CLEAN_YELLOW} GROUP BY ALL)
+SELECT payment_type, bin, trip_count, trip_count / sum(trip_count) OVER (PARTITION BY payment_type) AS share
+FROM b"""
+
+EXPORTED_TIP_SUMMARIES_SQL = f"""WITH c AS (SELECT {q.ride_time()} AS category_ride_time,
+        {q.payment_label()} AS payment_type, passenger_count, tip_amount, trip_distance FROM {q.CLEAN_YELLOW})
+SELECT 'passengers' AS summary, NULL::VARCHAR AS category_ride_time, NULL::VARCHAR AS payment_type,
+    passenger_count, {q.TIP_MEASURES} FROM c GROUP BY passenger_count
+UNION ALL SELECT 'payment', NULL, payment_type, NULL, {q.TIP_MEASURES} FROM c GROUP BY payment_type
+UNION ALL SELECT 'ride_time_payment', category_ride_time, payment_type, NULL, {q.TIP_MEASURES}
+    FROM c GROUP BY category_ride_time, payment_type
+UNION ALL SELECT 'ride_time_passengers', category_ride_time, NULL, passenger_count, {q.TIP_MEASURES}
+    FROM c GROUP BY category_ride_time, passenger_count"""
+
+QUARANTINED_TRIPS_SQL = f"""SELECT {q.YELLOW_COLUMNS}, {q.REJECT_REASON} AS reject_reason
+FROM {q.YELLOW} WHERE ({q.REJECT_REASON}) IS NOT NULL"""

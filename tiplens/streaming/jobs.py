@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiplens.plans import sql_text as _q
 from tiplens.sources.schemas import YELLOW_TRIPS
 from tiplens.sources.workspace import scratch_path
 from tiplens.streaming import trips as st
@@ -150,3 +151,12 @@ def stream_windowed_pickups_with_watermark(spark: SparkSession, data_dir: str) -
     out, ckpt = _folders(spark, "stream_windowed_pickups")
     _finish(run_windowed_pickups(spark, arriving_files(data_dir, "yellow_trips"), out, ckpt))
     return pickup_counts_table(spark, out)
+
+
+# DuckDB SQL stating the final tables of the streams once every row has
+# arrived, over the same tables.
+
+STREAM_HOURLY_ZONE_PICKUPS_SQL = f"""SELECT date_trunc('hour', tpep_pickup_datetime) AS hour_start, pulocationid,
+    count(*) AS pickups FROM {_q.YELLOW} GROUP BY ALL"""
+
+STREAM_DEDUPED_TRIPS_SQL = f"SELECT DISTINCT * FROM {_q.YELLOW}"
