@@ -154,7 +154,8 @@ def monthly_tip_trend(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def income_quintiles(income: DataFrame, n_tiles: int = 5) -> DataFrame:
-    """Zone income quintiles: each zone's latest valid survey value, then
+    """Zone income quintiles: each zone's latest valid survey value (the
+    higher one when a survey year holds two different values), then
     ``ntile`` over zones by income (ties by zone id).  The window runs over
     at most one row per zone, a fixed and small number."""
     valid = income.where(F.col("median_household_income").isNotNull() & (F.col("median_household_income") >= 0))
@@ -376,7 +377,9 @@ FROM m LEFT JOIN m p ON p.month = CAST(m.month - INTERVAL 1 YEAR AS DATE)"""
 
 TIPS_BY_ZONE_INCOME_SQL = f"""WITH v AS (SELECT DISTINCT * FROM zone_income
         WHERE median_household_income IS NOT NULL AND median_household_income >= 0),
-z AS (SELECT locationid, arg_max(median_household_income, survey_year) AS income FROM v GROUP BY locationid),
+r AS (SELECT locationid, median_household_income AS income, row_number() OVER (PARTITION BY locationid
+        ORDER BY survey_year DESC, median_household_income DESC) AS k FROM v),
+z AS (SELECT locationid, income FROM r WHERE k = 1),
 qz AS (SELECT locationid, ntile(5) OVER (ORDER BY income, locationid) AS income_quintile FROM z),
 c AS (SELECT * FROM {q.CLEAN_YELLOW}),
 s AS (SELECT 'pickup' AS side, qz.income_quintile, c.tip_amount, c.fare_amount, c.trip_distance

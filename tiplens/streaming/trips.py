@@ -44,10 +44,11 @@ YELLOW_PICKUP = "tpep_pickup_datetime"
 
 def read_trip_stream(spark: SparkSession, source: str, schema=schemas.YELLOW_TRIPS,
                      max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream the Parquet files arriving under ``source`` with a declared
-    schema.  Column names in the files may be in any case (the Parquet reader
-    matches them case-insensitively); output names are lower case."""
-    reader = spark.readStream.schema(schema)
+    """Stream the Parquet files arriving under ``source`` (a folder, searched
+    recursively, or a glob) with a declared schema.  Column names in the
+    files may be in any case (the Parquet reader matches them
+    case-insensitively); output names are lower case."""
+    reader = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
     return reader.parquet(source)
@@ -154,9 +155,14 @@ def hourly_pickups(trips: DataFrame, pickup: str = YELLOW_PICKUP) -> DataFrame:
 
 
 def windowed_pickups(trips: DataFrame, watermark: str = "1 day", pickup: str = YELLOW_PICKUP) -> DataFrame:
-    """Hourly pickups per zone with an event-time watermark: rows whose
-    pickup is more than ``watermark`` behind the latest pickup seen are
-    dropped, and hours behind the watermark leave the state store.
+    """Hourly pickups per zone with an event-time watermark.
+
+    Every row less late than ``watermark`` (behind the latest pickup seen)
+    is counted in its hour; hours that fall behind the watermark leave the
+    state store, so the state holds about a day of hours per zone however
+    long the stream runs.  As with any Spark watermark, rows later than it
+    may still be counted while their hour is in the state, and are dropped
+    once it has left.
 
     Pickups outside the covered span are removed first, as one wrong-year
     clock would otherwise move the watermark years ahead."""
