@@ -157,8 +157,9 @@ def hvfhv_wait_times(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rider wait (request to pickup) and on-scene delays per licence and
     pickup borough; the median is exact."""
     hv = read_fleet(spark, data_dir, "hvfhv")
-    zones = zone_boroughs(read_table(spark, data_dir, "taxi_zones")).withColumnRenamed("locationid", "pulocationid")
-    trips = lookup_join(hv, zones, "pulocationid").select(
+    zone_table = read_table(spark, data_dir, "taxi_zones")
+    zones = zone_boroughs(zone_table).withColumnRenamed("locationid", "pulocationid")
+    trips = lookup_join(hv, zones, "pulocationid", bounded_by=zone_table).select(
         "hvfhs_license_num", "borough",
         minutes_between("request_datetime", "pickup_datetime").alias("wait_min"),
         F.col("on_scene_datetime").isNotNull().alias("_has_scene"),
@@ -195,11 +196,11 @@ def airport_zone_ids(zones: DataFrame) -> DataFrame:
 
 def airport_pickups_by_fleet(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly trips and airport pickups of the yellow, green and app fleets."""
-    airports = airport_zone_ids(read_table(spark, data_dir, "taxi_zones")).withColumnRenamed(
-        "locationid", "pu_location_id")
+    zone_table = read_table(spark, data_dir, "taxi_zones")
+    airports = airport_zone_ids(zone_table).withColumnRenamed("locationid", "pu_location_id")
     trips = all_fleets(spark, data_dir, ("yellow", "green", "hvfhv")).select(
         "fleet", month_start("pickup_datetime").alias("month"), "pu_location_id")
-    joined = lookup_join(trips, airports, "pu_location_id")
+    joined = lookup_join(trips, airports, "pu_location_id", bounded_by=zone_table)
     counts = joined.groupBy("fleet", "month").agg(
         F.count(F.lit(1)).alias("trips"),
         F.count_if(F.coalesce(F.col("is_airport_zone"), F.lit(False))).alias("airport_pickups"))

@@ -127,8 +127,9 @@ def weather_by_hour(weather: DataFrame, station: str = "WX01") -> DataFrame:
 def tips_by_weather(spark: SparkSession, data_dir: str, station: str = "WX01") -> DataFrame:
     """Tip summary by the conditions reported in the pickup hour."""
     clean = clean_yellow(spark, data_dir).withColumn("hour_start", hour_start("tpep_pickup_datetime"))
-    hours = weather_by_hour(read_table(spark, data_dir, "weather_hourly"), station)
-    joined = lookup_join(clean, hours, "hour_start")
+    weather = read_table(spark, data_dir, "weather_hourly")
+    hours = weather_by_hour(weather, station)
+    joined = lookup_join(clean, hours, "hour_start", bounded_by=weather)
     return _summary(joined.withColumn("condition", F.coalesce(F.col("condition"), F.lit("unknown"))), "condition")
 
 
@@ -170,10 +171,12 @@ def tips_by_zone_income(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tip summary per income quintile of the pickup zone and of the
     drop-off zone; both sides come from one grouping-sets aggregation."""
     clean = clean_yellow(spark, data_dir)
-    q = income_quintiles(read_table(spark, data_dir, "zone_income"))
+    income = read_table(spark, data_dir, "zone_income")
+    q = income_quintiles(income)
     pu = q.select(F.col("locationid").alias("pulocationid"), F.col("income_quintile").alias("pu_q"))
     do = q.select(F.col("locationid").alias("dolocationid"), F.col("income_quintile").alias("do_q"))
-    joined = lookup_join(lookup_join(clean, pu, "pulocationid"), do, "dolocationid")
+    joined = lookup_join(lookup_join(clean, pu, "pulocationid", bounded_by=income), do, "dolocationid",
+                         bounded_by=income)
     sided = joined.selectExpr("tip_amount", "fare_amount", "trip_distance",
                               "stack(2, 'pickup', pu_q, 'dropoff', do_q) AS (side, income_quintile)")
     return _summary(sided, "side", "income_quintile")
@@ -196,9 +199,9 @@ def top_bottom_zones(spark: SparkSession, data_dir: str, min_trips: int = 30, k:
         rank = F.row_number().over(Window.partitionBy(F.lit(side)).orderBy(order, F.col("locationid").asc()))
         sides.append(top.select(F.lit(side).alias("side"), rank.alias("rank"), "*"))
     ranked = sides[0].unionByName(sides[1])
-    zones = read_table(spark, data_dir, "taxi_zones").groupBy("locationid").agg(
-        F.first("zone").alias("zone"), F.first("borough").alias("borough"))
-    return lookup_join(ranked, zones, "locationid").select(
+    zone_table = read_table(spark, data_dir, "taxi_zones")
+    zones = zone_table.groupBy("locationid").agg(F.first("zone").alias("zone"), F.first("borough").alias("borough"))
+    return lookup_join(ranked, zones, "locationid", bounded_by=zone_table).select(
         "side", "rank", "locationid", "zone", "borough", "trip_count", "avg_tip", "avg_tip_pct")
 
 
@@ -217,9 +220,9 @@ def tips_by_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tip summary per holiday (a name recurring across years is one group)
     and for all other days (NULL name)."""
     clean = clean_yellow(spark, data_dir).withColumn("trip_date", F.to_date("tpep_pickup_datetime"))
-    days = read_table(spark, data_dir, "holidays").groupBy(F.col("holiday_date").alias("trip_date")).agg(
-        F.min("holiday_name").alias("holiday_name"))
-    return _summary(lookup_join(clean, days, "trip_date"), "holiday_name")
+    holidays = read_table(spark, data_dir, "holidays")
+    days = holidays.groupBy(F.col("holiday_date").alias("trip_date")).agg(F.min("holiday_name").alias("holiday_name"))
+    return _summary(lookup_join(clean, days, "trip_date", bounded_by=holidays), "holiday_name")
 
 
 def tips_by_hour_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -260,8 +263,9 @@ def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _with_borough(spark: SparkSession, data_dir: str, trips: DataFrame) -> DataFrame:
-    zones = zone_boroughs(read_table(spark, data_dir, "taxi_zones")).withColumnRenamed("locationid", "pulocationid")
-    return lookup_join(trips, zones, "pulocationid")
+    zone_table = read_table(spark, data_dir, "taxi_zones")
+    zones = zone_boroughs(zone_table).withColumnRenamed("locationid", "pulocationid")
+    return lookup_join(trips, zones, "pulocationid", bounded_by=zone_table)
 
 
 def cash_share_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:
