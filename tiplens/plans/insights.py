@@ -104,6 +104,25 @@ def airport_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary(clean.withColumn("is_airport", is_airport), "is_airport")
 
 
+def airport_zone_tips(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tip summary of trips that start or end in an airport zone (service
+    zone 'Airports' or 'EWR', in any case and spacing) against all others.
+
+    Rate codes mark only JFK and Newark fares; the zones also catch LaGuardia
+    and metered airport trips.  The airport zone ids are a broadcast of at
+    most the zone table's rows."""
+    from tiplens.plans.fleets import airport_zone_ids
+
+    zone_table = read_table(spark, data_dir, "taxi_zones")
+    ids = airport_zone_ids(zone_table).select("locationid")
+    pu = ids.select(F.col("locationid").alias("pulocationid"), F.lit(True).alias("_pu"))
+    do = ids.select(F.col("locationid").alias("dolocationid"), F.lit(True).alias("_do"))
+    trips = lookup_join(lookup_join(clean_yellow(spark, data_dir), pu, "pulocationid", bounded_by=zone_table),
+                        do, "dolocationid", bounded_by=zone_table)
+    flag = F.coalesce(F.col("_pu"), F.lit(False)) | F.coalesce(F.col("_do"), F.lit(False))
+    return _summary(trips.withColumn("airport_trip", flag), "airport_trip")
+
+
 def dispute_rate_by_fare(spark: SparkSession, data_dir: str, band_width: float = 10.0) -> DataFrame:
     """Share of trips paid as dispute per fare band."""
     clean = clean_yellow(spark, data_dir)
@@ -445,3 +464,9 @@ SPEED_BY_RIDE_TIME_SQL = f"""WITH t AS (SELECT {q.ride_time()} AS category_ride_
 SELECT category_ride_time, count(*) AS trip_count, sum(trip_distance) / (sum(secs / 60.0) / 60.0) AS avg_speed_mph,
     quantile_cont(secs / 60.0, 0.5) AS median_duration_min
 FROM t WHERE secs > 0 AND secs < 86400 AND trip_distance > 0 GROUP BY ALL"""
+
+AIRPORT_ZONE_TIPS_SQL = f"""WITH a AS (SELECT DISTINCT locationid FROM taxi_zones
+        WHERE lower(trim(service_zone)) IN ('airports', 'ewr')),
+t AS (SELECT c.*, (c.pulocationid IN (SELECT locationid FROM a)) OR (c.dolocationid IN (SELECT locationid FROM a))
+        AS airport_trip FROM {q.CLEAN_YELLOW} c)
+{q.summary_sql("t", "airport_trip", tip_share=True)}"""

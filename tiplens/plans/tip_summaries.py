@@ -68,6 +68,13 @@ def tip_share_by_payment(spark: SparkSession, data_dir: str) -> DataFrame:
                                  with_fare=True, with_tip_share=True)
 
 
+def tip_share_by_ride_time_payment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The flagship summary with mean fare and tip share of fare (ratio of
+    means) added, to see whether rush-hour tips differ beyond the fare."""
+    return summaries.tip_summary(prepared_yellow(spark, data_dir), "category_ride_time", "payment_type",
+                                 with_fare=True, with_tip_share=True)
+
+
 def card_vs_cash_matched(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tip summary of a card cohort sized to the number of cash trips.
 
@@ -273,3 +280,7 @@ UNION ALL SELECT 'ride_time_passengers', category_ride_time, NULL, passenger_cou
 
 QUARANTINED_TRIPS_SQL = f"""SELECT {q.YELLOW_COLUMNS}, {q.REJECT_REASON} AS reject_reason
 FROM {q.YELLOW} WHERE ({q.REJECT_REASON}) IS NOT NULL"""
+
+TIP_SHARE_BY_RIDE_TIME_PAYMENT_SQL = f"""SELECT {q.ride_time()} AS category_ride_time,
+    {q.payment_label()} AS payment_type, {q.TIP_MEASURES}, avg(fare_amount) AS avg_fare_price, {q.TIP_SHARE}
+FROM {q.CLEAN_YELLOW} GROUP BY ALL"""
