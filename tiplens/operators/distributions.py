@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiplens.functions.ratios import clip_upper
+from tiplens.operators.lookups import BROADCAST_MAX_ROWS, checked_broadcast
+from tiplens.sources.workspace import checkpoint_root
 
 
 def _col(c: Column | str) -> Column:
@@ -61,19 +63,34 @@ def box_fences(df: DataFrame, group: str, value: Column, whisker: float = 1.5) -
     )
 
 
+def _fences_for_join(fences: DataFrame, group: str, groups_bound: int | None) -> DataFrame:
+    """The fences, broadcast when their number of groups is proven small.
+
+    ``groups_bound`` is the caller's proof (for a code label, the size of the
+    lookup plus the default).  Without it the fences are checkpointed to the
+    session's shared checkpoint folder (one pass, then reused) and counted.
+    """
+    cols = fences.select(group, "_low_fence", "_high_fence")
+    if groups_bound is not None and groups_bound <= BROADCAST_MAX_ROWS:
+        return F.broadcast(cols)
+    checkpoint_root(fences.sparkSession)
+    return checked_broadcast(cols.checkpoint())
+
+
 def box_stats(df: DataFrame, group: str, value_col: str, cap: float | None = None,
-              whisker: float = 1.5) -> DataFrame:
+              whisker: float = 1.5, groups_bound: int | None = None) -> DataFrame:
     """Box-plot numbers per group: quartiles, whiskers and counts.
 
     Whiskers reach the furthest values within ``whisker`` x IQR of the box and
     never end inside it.  A value is an outlier exactly when it lies outside
-    the fences, so outliers are counted in the same pass that finds the
-    whiskers.  The fences table has one row per group and is broadcast.
+    the whiskers, so outliers are counted in the same pass that finds the
+    whiskers.  The fences table has one row per group and is broadcast (see
+    ``_fences_for_join``), so a group holding most rows is never shuffled.
     """
     c = clip_upper(value_col, cap) if cap is not None else F.col(value_col)
     valued = df.select(group, c.alias("_v"))
     fences = box_fences(valued, group, F.col("_v"), whisker)
-    inner = valued.join(F.broadcast(fences.select(group, "_low_fence", "_high_fence")), group)
+    inner = valued.join(_fences_for_join(fences, group, groups_bound), group)
     reach = inner.groupBy(group).agg(
         F.min(F.when(F.col("_v") >= F.col("_low_fence"), F.col("_v"))).alias("_lo"),
         F.max(F.when(F.col("_v") <= F.col("_high_fence"), F.col("_v"))).alias("_hi"),
@@ -88,12 +105,12 @@ def box_stats(df: DataFrame, group: str, value_col: str, cap: float | None = Non
 
 
 def box_outliers(df: DataFrame, group: str, value_col: str, cap: float | None = None,
-                 whisker: float = 1.5) -> DataFrame:
+                 whisker: float = 1.5, groups_bound: int | None = None) -> DataFrame:
     """The rows drawn beyond the whiskers, with the (capped) value."""
     c = clip_upper(value_col, cap) if cap is not None else F.col(value_col)
     valued = df.select(group, c.alias(value_col))
     fences = box_fences(valued, group, F.col(value_col), whisker)
-    return (valued.join(F.broadcast(fences.select(group, "_low_fence", "_high_fence")), group)
+    return (valued.join(_fences_for_join(fences, group, groups_bound), group)
             .where((F.col(value_col) < F.col("_low_fence")) | (F.col(value_col) > F.col("_high_fence")))
             .select(group, value_col))
 

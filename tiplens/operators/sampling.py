@@ -25,6 +25,10 @@ _IDX = "_tl_idx"
 _OFFSET = "_tl_offset"
 _COUNT = "_tl_count"
 
+# The offsets table has one row (two longs) per input partition; broadcast
+# it up to this many partitions (about 30 MB), join it normally beyond.
+MAX_BROADCAST_PARTITIONS = 2_000_000
+
 
 def with_partition_position(df: DataFrame) -> DataFrame:
     """Append the partition id and each row's 0-based position in it."""
@@ -46,7 +50,9 @@ def with_global_position(df: DataFrame) -> DataFrame:
     """Append ``_tl_pos``, a dense 0-based row number in partition order,
     without moving rows between partitions."""
     positioned = with_partition_position(df)
-    offsets = F.broadcast(_partition_offsets(positioned))
+    offsets = _partition_offsets(positioned)
+    if df.rdd.getNumPartitions() <= MAX_BROADCAST_PARTITIONS:
+        offsets = F.broadcast(offsets)
     return (positioned.join(offsets, _PART)
             .withColumn("_tl_pos", F.col(_OFFSET) + F.col(_IDX))
             .drop(_PART, _IDX, _OFFSET))

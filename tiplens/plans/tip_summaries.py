@@ -142,12 +142,14 @@ def distance_fare_tip_points(spark: SparkSession, data_dir: str, fraction: float
 
 def fare_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of fare (capped at 100) per payment label."""
-    return box_stats(prepared_yellow(spark, data_dir), "payment_type", "fare_amount", presets.BOX_FARE_CAP)
+    return box_stats(prepared_yellow(spark, data_dir), "payment_type", "fare_amount", presets.BOX_FARE_CAP,
+                     groups_bound=len(presets.PAYMENT_LABELS) + 1)
 
 
 def fare_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips beyond their payment label's fare whiskers."""
-    return box_outliers(prepared_yellow(spark, data_dir), "payment_type", "fare_amount", presets.BOX_FARE_CAP)
+    return box_outliers(prepared_yellow(spark, data_dir), "payment_type", "fare_amount", presets.BOX_FARE_CAP,
+                        groups_bound=len(presets.PAYMENT_LABELS) + 1)
 
 
 def tip_amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
