@@ -124,3 +124,11 @@ def test_watermark_counts_timely_rows_and_bounds_state(spark, scratch_dir):
     assert got[(dt.datetime(2024, 5, 6, 8, 0), 132)] <= 3
     watermarks = [p["eventTime"].get("watermark") for p in query.recentProgress if "eventTime" in p]
     assert watermarks and max(watermarks) >= "2024-05-06T10:15"
+
+
+def test_dedupe_with_bounded_memory(spark, scratch_dir):
+    src = landing(spark, scratch_dir, 3)
+    out, ckpt = f"{scratch_dir}/deduped", f"{scratch_dir}/ckpt"
+    run(jobs.run_dedupe(spark, src, out, ckpt, max_files_per_trigger=1, keep_seen_for="30 days"))
+    raw = all_rows(spark, scratch_dir)
+    assert_same(spark_rows(spark.read.parquet(out).select(*raw.columns)), spark_rows(raw.distinct()))

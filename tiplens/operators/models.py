@@ -68,11 +68,12 @@ def encoded_features(numeric: Sequence[str], categorical: Sequence[str],
     return stages
 
 
-def fit_pipeline(train: DataFrame, stages: list) -> PipelineModel:
-    """Fit ``stages`` on ``train``.  The training rows are persisted
-    (memory, spilling to disk) for the iterations of the fit and released
-    afterwards; a lost executor's share is recomputed from the scan."""
-    cached = train.persist(StorageLevel.MEMORY_AND_DISK)
+def fit_pipeline(train: DataFrame, stages: list, keep: Sequence[str] | None = None) -> PipelineModel:
+    """Fit ``stages`` on ``train``.  Only the ``keep`` columns (the model's
+    inputs and label) of the training rows are persisted (memory, spilling to
+    disk) for the iterations of the fit, and released afterwards; a lost
+    executor's share is recomputed from the scan."""
+    cached = (train if keep is None else train.select(*keep)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return Pipeline(stages=stages).fit(cached)
     finally:

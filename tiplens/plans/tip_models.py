@@ -57,11 +57,12 @@ def tip_amount_model(spark: SparkSession, data_dir: str, test_share: float = TES
     eligible = trip_features(clean_yellow(spark, data_dir).where(
         (F.col("payment_type") == presets.CARD_CODE) & (F.col("fare_amount") > 0)))
     train, test = split_train_test(eligible, test_share)
-    stages = encoded_features(["fare_amount", "trip_distance", "f_duration", "f_passengers"],
-                              ["f_hour", "f_weekday", "f_rate", "f_pu", "f_do"])
+    numeric = ["fare_amount", "trip_distance", "f_duration", "f_passengers"]
+    categorical = ["f_hour", "f_weekday", "f_rate", "f_pu", "f_do"]
+    stages = encoded_features(numeric, categorical)
     stages.append(LinearRegression(featuresCol="features", labelCol="tip_amount", solver="normal",
                                    regParam=1e-3, elasticNetParam=0.0))
-    model = fit_pipeline(train, stages)
+    model = fit_pipeline(train, stages, keep=numeric + categorical + ["tip_amount"])
     n_train = train.agg(F.count(F.lit(1))).scalar()
     train_mean = train.agg(F.avg("tip_amount")).scalar()
     return regression_scores(model.transform(test), n_train, "tip_amount", train_mean)
@@ -75,10 +76,11 @@ def tipped_trip_classifier(spark: SparkSession, data_dir: str, test_share: float
     clean = trip_features(clean_yellow(spark, data_dir)).withColumn(
         "label", (F.col("tip_amount") > 0).cast("double"))
     train, test = split_train_test(clean, test_share)
-    stages = encoded_features(["fare_amount", "trip_distance", "f_duration", "f_passengers"],
-                              ["f_payment", "f_hour", "f_weekday", "f_rate", "f_pu", "f_do"])
+    numeric = ["fare_amount", "trip_distance", "f_duration", "f_passengers"]
+    categorical = ["f_payment", "f_hour", "f_weekday", "f_rate", "f_pu", "f_do"]
+    stages = encoded_features(numeric, categorical)
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-4))
-    model = fit_pipeline(train, stages)
+    model = fit_pipeline(train, stages, keep=numeric + categorical + ["label"])
     scored = model.transform(test).withColumn("score", positive_probability())
     auc = area_under_roc(scored, "label", "score")
     n_train = train.agg(F.count(F.lit(1))).scalar()
@@ -100,10 +102,11 @@ def dispute_risk_model(spark: SparkSession, data_dir: str, test_share: float = T
     clean = trip_features(clean_yellow(spark, data_dir)).withColumn(
         "label", (F.coalesce(F.col("payment_type") == presets.DISPUTE_CODE, F.lit(False))).cast("double"))
     train, test = split_train_test(clean, test_share)
-    stages = encoded_features(["trip_distance", "f_duration", "f_passengers"],
-                              ["f_fare_band", "f_hour", "f_weekday", "f_rate"])
+    numeric = ["trip_distance", "f_duration", "f_passengers"]
+    categorical = ["f_fare_band", "f_hour", "f_weekday", "f_rate"]
+    stages = encoded_features(numeric, categorical)
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-3))
-    model = fit_pipeline(train, stages)
+    model = fit_pipeline(train, stages, keep=numeric + categorical + ["label"])
     scored = model.transform(test).withColumn("score", positive_probability())
     auc = area_under_roc(scored, "label", "score")
     return scored.groupBy((F.col("f_fare_band") * F.lit(10.0)).alias("fare_band_start")).agg(
@@ -128,7 +131,7 @@ def tip_factor_importance(spark: SparkSession, data_dir: str, num_trees: int = 2
     stages = encoded_features(inputs, [])
     stages.append(RandomForestRegressor(featuresCol="features", labelCol="tip_amount", numTrees=num_trees,
                                         maxDepth=max_depth, seed=seed, subsamplingRate=1.0))
-    forest = fit_pipeline(clean, stages).stages[-1]
+    forest = fit_pipeline(clean, stages, keep=inputs + ["tip_amount"]).stages[-1]
     ranked = feature_importances(forest, [FACTOR_COLUMNS[c] for c in inputs])
     rows = [(i + 1, name, float(value)) for i, (name, value) in enumerate(ranked)]
     return spark.createDataFrame(rows, "rank int, factor string, importance double")

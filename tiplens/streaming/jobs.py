@@ -58,9 +58,10 @@ def run_hourly_pickups(spark: SparkSession, source: str, out_dir: str, checkpoin
 
 
 def run_dedupe(spark: SparkSession, source: str, out_path: str, checkpoint: str, trigger_once: bool = True,
-               max_files_per_trigger: int | None = None):
+               max_files_per_trigger: int | None = None, keep_seen_for: str | None = None):
+    """Each distinct row once to ``out_path``; see ``trips.dedupe_stream``."""
     trips = st.read_trip_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    return st.dedupe_stream(trips, out_path, checkpoint, trigger_once=trigger_once)
+    return st.dedupe_stream(trips, out_path, checkpoint, trigger_once=trigger_once, keep_seen_for=keep_seen_for)
 
 
 def run_windowed_pickups(spark: SparkSession, source: str, out_dir: str, checkpoint: str,

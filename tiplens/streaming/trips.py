@@ -131,14 +131,27 @@ def running_counts(keyed: DataFrame, keys: Sequence[str], out_dir: str, checkpoi
     return _start(agg, checkpoint, handle, "update", trigger_once, None)
 
 
-def dedupe_stream(trips: DataFrame, out_path: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
+def dedupe_stream(trips: DataFrame, out_path: str, checkpoint: str, trigger_once: bool = True,
+                  keep_seen_for: str | None = None) -> StreamingQuery:
     """Pass each distinct trip row on once, dropping copies however late.
 
     Every column is part of the key (NULL equals NULL); the keys seen are
     kept in the state store, spread over the shuffle partitions, and survive
     restarts through the checkpoint.  The file sink's commit log makes the
-    appends exactly-once."""
-    first = trips.dropDuplicates(trips.columns)
+    appends exactly-once.
+
+    By default a row is remembered forever, which is exact but lets the state
+    grow with the number of distinct rows.  ``keep_seen_for`` (for example
+    ``"60 days"``) instead remembers each row for that long after it first
+    arrived (processing time of its micro-batch), which bounds the state to
+    the rows of that period; a copy re-sent later than that passes again.
+    """
+    cols = trips.columns
+    if keep_seen_for is None:
+        first = trips.dropDuplicates(cols)
+    else:
+        arrived = trips.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", keep_seen_for)
+        first = arrived.dropDuplicatesWithinWatermark(cols).drop("_arrived")
     writer = (first.writeStream.outputMode("append").format("parquet")
               .option("checkpointLocation", checkpoint).option("path", out_path))
     return writer.trigger(availableNow=True).start() if trigger_once else writer.start()
