@@ -36,7 +36,13 @@ def test_load_months_resume_and_reload(spark, sf_small, scratch_dir):
 def test_export_writes_each_summary(spark, sf_small, scratch_dir):
     out = f"{scratch_dir}/summaries"
     tip_summaries.export_tip_summaries(spark, sf_small, out)
-    tip_summaries.export_tip_summaries(spark, sf_small, out)
+    try:
+        tip_summaries.export_tip_summaries(spark, sf_small, out)
+    except Exception as e:
+        assert "already exists" in str(e).lower() or "PATH_ALREADY_EXISTS" in str(e)
+    else:
+        raise AssertionError("existing output was replaced without replace=True")
+    tip_summaries.export_tip_summaries(spark, sf_small, out, replace=True)
     for name in ("passengers", "payment", "ride_time_payment", "ride_time_passengers"):
         pq = spark.read.parquet(f"{out}/{name}/parquet")
         csv = spark.read.option("header", "true").csv(f"{out}/{name}/csv")

@@ -21,7 +21,7 @@ from tiplens.operators.summaries import tip_share_of_fare
 from tiplens.plans import sql_text as q
 from tiplens.plans.common import prepared_green, raw_green, raw_yellow
 from tiplens.sources.readers import read_table
-from tiplens.sources.sinks import write_table
+from tiplens.sources.sinks import write_mode, write_table
 from tiplens.sources.workspace import scratch_path
 
 FLEETS = ("yellow", "green", "fhv", "hvfhv")
@@ -79,10 +79,11 @@ def all_fleets(spark: SparkSession, data_dir: str, fleets: tuple[str, ...] = FLE
     return out
 
 
-def fleet_union_trips(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def fleet_union_trips(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                      replace: bool = False) -> DataFrame:
     """All four fleets in the common schema, written partitioned by fleet."""
     path = out_path or scratch_path(spark, "fleet_trips")
-    write_table(all_fleets(spark, data_dir), path, partition_by=["fleet"])
+    write_table(all_fleets(spark, data_dir), path, partition_by=["fleet"], mode=write_mode(replace))
     return spark.read.parquet(path).select(*COMMON_COLUMNS)
 
 
@@ -99,10 +100,11 @@ def fleet_monthly_volume(spark: SparkSession, data_dir: str) -> DataFrame:
                              F.col("trips") / F.sum("trips").over(Window.partitionBy("month")))
 
 
-def prepare_green_trips(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def prepare_green_trips(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                        replace: bool = False) -> DataFrame:
     """Green trips cleaned, labelled and enriched like yellow, written as a table."""
     path = out_path or scratch_path(spark, "prepared_green_trips")
-    write_table(prepared_green(spark, data_dir), path)
+    write_table(prepared_green(spark, data_dir), path, mode=write_mode(replace))
     return spark.read.parquet(path)
 
 

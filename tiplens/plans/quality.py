@@ -10,7 +10,7 @@ from tiplens.functions.clock import hour_start, month_start
 from tiplens.operators.cleaning import has_passengers, non_negative
 from tiplens.plans import sql_text as q
 from tiplens.plans.common import raw_yellow
-from tiplens.sources.sinks import write_table
+from tiplens.sources.sinks import write_mode, write_table
 from tiplens.sources.workspace import scratch_path
 
 # Parts that should add up to total_amount (NULL counts as 0).
@@ -62,7 +62,8 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def dedupe_trips(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
+def dedupe_trips(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                 replace: bool = False) -> DataFrame:
     """One row per distinct raw row with its number of copies, written as a table.
 
     Grouping on every column treats NULL as equal to NULL and NaN as equal
@@ -71,7 +72,7 @@ def dedupe_trips(spark: SparkSession, data_dir: str, out_path: str | None = None
     raw = raw_yellow(spark, data_dir)
     distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n_copies"))
     path = out_path or scratch_path(spark, "deduplicated_yellow_trips")
-    write_table(distinct_rows, path)
+    write_table(distinct_rows, path, mode=write_mode(replace))
     return spark.read.parquet(path)
 
 

@@ -30,18 +30,21 @@ from tiplens.operators.distributions import (
 from tiplens.operators.sampling import cap_rows, sample_trips, size_matched_cohort
 from tiplens.plans import sql_text as q
 from tiplens.plans.common import clean_yellow, prepared_yellow, raw_yellow
-from tiplens.sources.sinks import write_table
+from tiplens.sources.sinks import write_mode, write_table
 from tiplens.sources.workspace import scratch_path
 
 
-def prepare_yellow_trips(spark: SparkSession, data_dir: str, out_path: str | None = None) -> DataFrame:
-    """Clean, label and enrich the yellow trips and write them as a table.
+def prepare_yellow_trips(spark: SparkSession, data_dir: str, out_path: str | None = None,
+                         replace: bool = False) -> DataFrame:
+    """Clean, label and enrich the yellow trips and write them as a table
+    (a new folder under the checkpoint root unless ``out_path`` is given;
+    ``replace`` replaces an earlier table there).
 
     Returns the written table, read back, so later jobs start from stored
     prepared trips instead of repeating the preparation.
     """
     path = out_path or scratch_path(spark, "prepared_yellow_trips")
-    write_table(prepared_yellow(spark, data_dir), path)
+    write_table(prepared_yellow(spark, data_dir), path, mode=write_mode(replace))
     return spark.read.parquet(path)
 
 
@@ -158,28 +161,31 @@ def tip_amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
                             presets.SCATTER_TIP_CAP)
 
 
-def export_tip_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+def export_tip_summaries(spark: SparkSession, data_dir: str, out_dir: str | None = None,
+                         replace: bool = False) -> DataFrame:
     """The four standard tip summaries, written as Parquet and CSV.
 
     All four come from one grouping-sets aggregation (one scan, one shuffle),
     which is stored once; each summary is then written from the stored rows
-    to ``<out_dir>/<name>/parquet`` and ``<out_dir>/<name>/csv``, replacing
-    earlier output.  Returns the stored union.
+    to ``<out_dir>/<name>/parquet`` and ``<out_dir>/<name>/csv``; with
+    ``replace`` a re-run replaces earlier output there.  Returns the stored
+    union.
     """
     root = (out_dir or scratch_path(spark, "tip_summaries")).rstrip("/")
     union_path = f"{root}/_all"
-    write_table(summaries.standard_summaries(prepared_yellow(spark, data_dir)), union_path)
+    mode = write_mode(replace)
+    write_table(summaries.standard_summaries(prepared_yellow(spark, data_dir)), union_path, mode=mode)
     stored = spark.read.parquet(union_path)
     for name, keys in summaries.STANDARD_SUMMARIES.items():
         one = stored.where(F.col("summary") == name).select(*keys, "avg_tip", "trip_count", "std_dev_tip_amt",
                                                             "avg_trip_dist").coalesce(1)
-        write_table(one, f"{root}/{name}/parquet")
-        write_table(one, f"{root}/{name}/csv", fmt="csv")
+        write_table(one, f"{root}/{name}/parquet", mode=mode)
+        write_table(one, f"{root}/{name}/csv", fmt="csv", mode=mode)
     return stored
 
 
 def quarantine_invalid_trips(spark: SparkSession, data_dir: str, out_dir: str | None = None,
-                             ) -> DataFrame:
+                             replace: bool = False) -> DataFrame:
     """Split raw trips into a quarantine and the prepared clean table.
 
     Every row gets its first failing rule (NULL when clean) and the tagged
@@ -190,10 +196,12 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str, out_dir: str |
     """
     root = (out_dir or scratch_path(spark, "validated_trips")).rstrip("/")
     cols = raw_yellow(spark, data_dir).columns
-    write_table(with_reject_reason(raw_yellow(spark, data_dir)), f"{root}/tagged", partition_by=["reject_reason"])
+    mode = write_mode(replace)
+    write_table(with_reject_reason(raw_yellow(spark, data_dir)), f"{root}/tagged", partition_by=["reject_reason"],
+                mode=mode)
     tagged = spark.read.parquet(f"{root}/tagged")
     clean = tagged.where(F.col("reject_reason").isNull()).select(*cols)
-    write_table(enrich_trips(clean), f"{root}/prepared")
+    write_table(enrich_trips(clean), f"{root}/prepared", mode=mode)
     return tagged.where(F.col("reject_reason").isNotNull()).select(*cols, "reject_reason")
 
 

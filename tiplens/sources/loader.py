@@ -6,7 +6,9 @@ a month's write commits, a marker file records it in ``<root>/_loaded``; a
 resumed run skips months already marked, and a month interrupted before its
 marker is simply loaded again (its partial partition is replaced).  Rows
 whose pickup falls outside the covered span, or is NULL, go to a reject
-table ``<root>/_rejects`` instead.
+table ``<root>/_rejects`` instead, partitioned by pickup year and replaced
+year by year in the same way.  Only partitions this loader wrote are ever
+replaced.
 """
 
 from __future__ import annotations
@@ -88,5 +90,6 @@ def load_months(spark: SparkSession, raw: DataFrame, root: str, months: list[str
     pending = [m for m in wanted if m not in done]
     for i in range(0, len(pending), months_per_job):
         load_month_batch(spark, raw, root, pending[i:i + months_per_job], pickup)
-    write_table(raw.where(~F.coalesce(_in_span(pickup), F.lit(False))), f"{root}/_rejects")
+    rejects = raw.where(~F.coalesce(_in_span(pickup), F.lit(False))).withColumn("pickup_year", F.year(pickup))
+    write_table(rejects, f"{root}/_rejects", partition_by=["pickup_year"], mode="overwrite", dynamic=True)
     return spark.read.parquet(root).select(*raw.columns, F.col("pickup_month").cast("date").alias("pickup_month"))

@@ -25,11 +25,13 @@ def preview_result(df: DataFrame, keys: Sequence[str] = (), n: int = 20) -> None
 
 
 def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Sequence[str] = (),
-                mode: str = "overwrite", dynamic: bool = False) -> None:
+                mode: str = "errorifexists", dynamic: bool = False) -> None:
     """Write ``df`` to ``path`` as Parquet (or CSV with a header row).
 
-    With ``dynamic=True`` an overwrite replaces only the partitions present
-    in ``df``, which makes re-running one partition's load idempotent.
+    By default an existing ``path`` is an error, so nothing already there is
+    removed; ``mode="overwrite"`` replaces it.  With ``dynamic=True`` an
+    overwrite replaces only the partitions present in ``df``, which makes
+    re-running one partition's load idempotent.
     """
     writer = df.write.mode(mode).format(fmt)
     if fmt == "csv":
@@ -41,6 +43,12 @@ def write_table(df: DataFrame, path: str, fmt: str = "parquet", partition_by: Se
     writer.save(path)
 
 
-def export_result(df: DataFrame, path: str, fmt: str = "parquet") -> None:
-    """Save the table behind a chart or report, replacing earlier output."""
-    write_table(df, path, fmt=fmt)
+def write_mode(replace: bool) -> str:
+    """The write mode for a caller's choice to replace earlier output."""
+    return "overwrite" if replace else "errorifexists"
+
+
+def export_result(df: DataFrame, path: str, fmt: str = "parquet", replace: bool = False) -> None:
+    """Save the table behind a chart or report; with ``replace`` an earlier
+    output at ``path`` is replaced, otherwise an existing path is an error."""
+    write_table(df, path, fmt=fmt, mode=write_mode(replace))
