@@ -89,9 +89,19 @@ def test_card_cohort_size(spark, sf_mid):
     assert len(rows) == 1 and rows[0].payment_type == "Credit card" and rows[0].trip_count == min(cash, card)
 
 
-def test_sampled_summary_covers_sample(spark, sf_mid):
+def test_sampled_summary_estimates_the_full_summary(spark, sf_mid):
     rows = estimates.sampled_tip_summary(spark, sf_mid).collect()
     assert rows and all(r.avg_tip_low <= r.avg_tip <= r.avg_tip_high for r in rows if r.se_avg_tip is not None)
+    full = {(r.category_ride_time, r.payment_type): r
+            for r in tip_summaries.tips_by_ride_time_payment(spark, sf_mid).collect()}
+    n = sum(r.trip_count for r in full.values())
+    est = sum(r.est_trip_count for r in rows)
+    assert abs(est - n) <= 4 * math.sqrt(n * 0.95 / 0.05)
+    for r in rows:
+        truth = full[(r.category_ride_time, r.payment_type)]
+        assert abs(r.est_trip_count - truth.trip_count) <= 5 * max(r.se_trip_count, 1 / 0.05)
+        if r.sample_trips >= 100:
+            assert abs(r.avg_tip - truth.avg_tip) <= 5 * truth.std_dev_tip_amt / math.sqrt(r.sample_trips) + 1e-9
 
 
 def test_tip_amount_model_quality(spark, sf_mid):

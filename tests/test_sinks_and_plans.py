@@ -92,3 +92,15 @@ def test_summary_reads_only_needed_columns(spark, sf_small):
         spark.conf.unset("spark.sql.maxMetadataStringLength")
     read_schema = plan.split("ReadSchema: ")[1].split("\n")[0]
     assert "congestion_surcharge" not in read_schema and "tip_amount" in read_schema
+
+
+def test_collect_result_refuses_large_results(spark):
+    from tiplens.sources.sinks import collect_result
+
+    assert len(collect_result(spark.range(10), max_rows=10)) == 10
+    try:
+        collect_result(spark.range(11), max_rows=10)
+    except ValueError as e:
+        assert "more than 10 rows" in str(e)
+    else:
+        raise AssertionError("large result collected")

@@ -113,6 +113,20 @@ def green_tips_by_ride_time_payment(spark: SparkSession, data_dir: str) -> DataF
     return summaries.tips_by_ride_time_payment(prepared_green(spark, data_dir))
 
 
+# Green trip types as published with the trip records.
+TRIP_TYPE_LABELS = {1: "Street-hail", 2: "Dispatch"}
+
+
+def green_tips_by_trip_type(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tip summary of clean green trips per trip type (street hail or
+    dispatch, NULL and other codes 'Other') and payment label: do hailed and
+    dispatched green trips tip alike?"""
+    from tiplens.functions.labels import code_label
+
+    trips = prepared_green(spark, data_dir).withColumn("trip_type", code_label("trip_type", TRIP_TYPE_LABELS))
+    return summaries.tip_summary(trips, "trip_type", "payment_type", with_tip_share=True)
+
+
 def fleet_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tip level, card share and tip correlations per taxi fleet after the
     same cleaning."""
@@ -320,3 +334,7 @@ HVFHV_TIPS_BY_LICENCE_MONTH_SQL = f"""SELECT hvfhs_license_num, {q.month("pickup
     count(*) AS trips, count(*) FILTER (WHERE tips > 0) / count(*) AS tipped_share, avg(tips) AS avg_tip,
     sum(tips) / nullif(sum(driver_pay), 0) AS tip_share_of_pay
 FROM hvfhv_trips GROUP BY ALL"""
+
+GREEN_TIPS_BY_TRIP_TYPE_SQL = q.summary_sql(
+    q.CLEAN_GREEN, "CASE trip_type WHEN 1 THEN 'Street-hail' WHEN 2 THEN 'Dispatch' ELSE 'Other' END AS trip_type",
+    f"{q.payment_label()} AS payment_type", tip_share=True)
