@@ -23,6 +23,9 @@ CASES = [
     (tip_summaries.tip_share_by_payment, tip_summaries.TIP_SHARE_BY_PAYMENT_SQL),
     (insights.tips_by_hour_weekday, insights.TIPS_BY_HOUR_WEEKDAY_SQL),
     (insights.monthly_tip_trend, insights.MONTHLY_TIP_TREND_SQL),
+    (insights.speed_by_ride_time, insights.SPEED_BY_RIDE_TIME_SQL),
+    (insights.tip_factor_correlations, insights.TIP_FACTOR_CORRELATIONS_SQL),
+    (insights.tips_by_band, insights.TIPS_BY_BAND_SQL),
 ]
 
 

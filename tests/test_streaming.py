@@ -132,3 +132,17 @@ def test_dedupe_with_bounded_memory(spark, scratch_dir):
     run(jobs.run_dedupe(spark, src, out, ckpt, max_files_per_trigger=1, keep_seen_for="30 days"))
     raw = all_rows(spark, scratch_dir)
     assert_same(spark_rows(spark.read.parquet(out).select(*raw.columns)), spark_rows(raw.distinct()))
+
+
+def test_watermarked_hours_follow_the_wall_clock(spark, scratch_dir):
+    src = landing(spark, scratch_dir, 1)
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    before = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        run(jobs.run_windowed_pickups(spark, src, out, ckpt))
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    got = {(r.hour_start, r.pulocationid): r.pickups for r in jobs.pickup_counts_table(spark, out).collect()}
+    assert got == {(dt.datetime(2024, 5, 6, 8, 0), 132): 1, (dt.datetime(2024, 5, 6, 9, 0), 132): 1,
+                   (dt.datetime(2024, 5, 6, 17, 0), 48): 1}

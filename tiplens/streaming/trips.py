@@ -179,10 +179,17 @@ def windowed_pickups(trips: DataFrame, watermark: str = "1 day", pickup: str = Y
 
     Pickups outside the covered span are removed first, as one wrong-year
     clock would otherwise move the watermark years ahead."""
-    timed = trips.where(in_span(pickup)).withColumn("event_time", F.col(pickup).cast("timestamp"))
+    # Watermarks need a zoned timestamp: read the wall-clock pickup as UTC,
+    # so its hour windows are the wall-clock hours whatever the session zone.
+    # The zone-less hour is carried along as the output key; it never splits
+    # a window, as both name the same hour.
+    event_time = F.timestamp_seconds(F.unix_timestamp(F.col(pickup)))
+    timed = trips.where(in_span(pickup)).select(event_time.alias("event_time"), hour_start(pickup).alias("hour_start"),
+                                                "pulocationid")
     windows = timed.withWatermark("event_time", watermark).groupBy(
-        F.window("event_time", "1 hour").alias("w"), "pulocationid").agg(F.count(F.lit(1)).alias("pickups"))
-    return windows.select(F.col("w.start").cast("timestamp_ntz").alias("hour_start"), "pulocationid", "pickups")
+        F.window("event_time", "1 hour").alias("w"), "hour_start", "pulocationid").agg(
+        F.count(F.lit(1)).alias("pickups"))
+    return windows.select("hour_start", "pulocationid", "pickups")
 
 
 def windowed_counts(windows: DataFrame, out_dir: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
