@@ -242,8 +242,9 @@ FROM {q.CLEAN_YELLOW}"""
 
 TIPS_CLIPPED_AT_QUANTILE_SQL = f"""WITH c AS (SELECT * FROM {q.CLEAN_YELLOW}),
 cap AS (SELECT quantile_cont(tip_amount, 0.99) AS v FROM c)
-SELECT trip_distance, fare_amount, CASE WHEN tip_amount > cap.v THEN cap.v ELSE tip_amount END AS tip_amount
-FROM c, cap"""
+SELECT trip_distance, fare_amount,
+    CASE WHEN tip_amount > (SELECT v FROM cap) THEN (SELECT v FROM cap) ELSE tip_amount END AS tip_amount
+FROM c"""
 
 PAYMENT_CODE_LABELS_SQL = f"""SELECT payment_type, {q.payment_label()} AS label, count(*) AS trip_count
 FROM {q.YELLOW} GROUP BY ALL"""
