@@ -55,10 +55,10 @@ def test_quarantine_writes_both_tables(spark, sf_small, scratch_dir):
     out = f"{scratch_dir}/validated"
     q = tip_summaries.quarantine_invalid_trips(spark, sf_small, out)
     prepared = spark.read.parquet(f"{out}/prepared")
-    counts = {r.reject_reason: r.rows for r in tip_summaries.reject_counts(spark.read.parquet(f"{out}/tagged"))
-              .collect()}
+    counts = {r.reject_reason: r.rows for r in spark.read.parquet(f"{out}/reject_counts").collect()}
     assert q.count() + prepared.count() == raw_yellow(spark, sf_small).count()
     assert counts[None] == prepared.count()
+    assert sum(v for k, v in counts.items() if k is not None) == q.count()
 
 
 def test_dedupe_table_sums_to_input(spark, sf_small, scratch_dir):

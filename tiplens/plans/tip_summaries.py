@@ -190,9 +190,9 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str, out_dir: str |
 
     Every row gets its first failing rule (NULL when clean) and the tagged
     rows are written once, partitioned by ``reject_reason``; the clean
-    partition is then labelled and enriched into ``<out_dir>/prepared``.
-    Returns the quarantined rows read back; ``reject_counts`` reports rows
-    per reason.
+    partition is then labelled and enriched into ``<out_dir>/prepared``,
+    and the rows per reason (NULL: clean) go to ``<out_dir>/reject_counts``.
+    Returns the quarantined rows read back.
     """
     root = (out_dir or scratch_path(spark, "validated_trips")).rstrip("/")
     cols = raw_yellow(spark, data_dir).columns
@@ -202,6 +202,7 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str, out_dir: str |
     tagged = spark.read.parquet(f"{root}/tagged")
     clean = tagged.where(F.col("reject_reason").isNull()).select(*cols)
     write_table(enrich_trips(clean), f"{root}/prepared", mode=mode)
+    write_table(reject_counts(tagged).coalesce(1), f"{root}/reject_counts", mode=mode)
     return tagged.where(F.col("reject_reason").isNotNull()).select(*cols, "reject_reason")
 
 
