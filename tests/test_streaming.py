@@ -146,3 +146,18 @@ def test_watermarked_hours_follow_the_wall_clock(spark, scratch_dir):
     got = {(r.hour_start, r.pulocationid): r.pickups for r in jobs.pickup_counts_table(spark, out).collect()}
     assert got == {(dt.datetime(2024, 5, 6, 8, 0), 132): 1, (dt.datetime(2024, 5, 6, 9, 0), 132): 1,
                    (dt.datetime(2024, 5, 6, 17, 0), 48): 1}
+
+
+def test_compaction_keeps_the_current_counts(spark, scratch_dir):
+    src = landing(spark, scratch_dir, 2)
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    run(jobs.run_hourly_pickups(spark, src, out, ckpt, max_files_per_trigger=1))
+    before = {(r.hour_start, r.pulocationid): r.pickups for r in jobs.pickup_counts_table(spark, out).collect()}
+    upto = jobs.compact_pickup_counts(spark, out)
+    assert upto is not None
+    assert {(r.hour_start, r.pulocationid): r.pickups for r in jobs.pickup_counts_table(spark, out).collect()} == before
+    landing(spark, scratch_dir, 3)
+    run(jobs.run_hourly_pickups(spark, src, out, ckpt, max_files_per_trigger=1))
+    got = {(r.hour_start, r.pulocationid): r.pickups for r in jobs.pickup_counts_table(spark, out).collect()}
+    assert got[(dt.datetime(2024, 5, 6, 8, 0), 132)] == 3 and sum(got.values()) == 9
+    assert jobs.compact_pickup_counts(spark, out) > upto

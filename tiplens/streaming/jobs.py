@@ -21,6 +21,7 @@ from tiplens.streaming import trips as st
 RIDE_TIME_PAYMENT = ("category_ride_time", "payment_type")
 SUMMARY_VALUES = ("avg_tip", "trip_count", "std_dev_tip_amt", "avg_trip_dist")
 RAW_COLUMNS = tuple(YELLOW_TRIPS.fieldNames())
+PICKUP_KEYS = ("hour_start", "pulocationid")
 
 
 def _finish(query) -> None:
@@ -89,13 +90,18 @@ def quarantine_table(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def tip_summary_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    changes = spark.read.parquet(f"{out_dir.rstrip('/')}/changes")
-    return st.latest_per_key(changes, RIDE_TIME_PAYMENT, SUMMARY_VALUES)
+    """The current ride-time by payment tip summary a ``run_tip_summary`` stream keeps."""
+    return st.current_table(spark, out_dir, RIDE_TIME_PAYMENT, SUMMARY_VALUES)
 
 
 def pickup_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
-    changes = spark.read.parquet(f"{out_dir.rstrip('/')}/changes")
-    return st.latest_per_key(changes, ("hour_start", "pulocationid"), ("pickups",))
+    """The current pickups per hour and zone an hourly-pickups stream keeps."""
+    return st.current_table(spark, out_dir, PICKUP_KEYS, ("pickups",))
+
+
+def compact_pickup_counts(spark: SparkSession, out_dir: str) -> int | None:
+    """Snapshot the hourly pickup counts so later reads skip older changes."""
+    return st.compact_changes(spark, out_dir, PICKUP_KEYS, ("pickups",))
 
 
 def arriving_files(data_dir: str, name: str) -> str:

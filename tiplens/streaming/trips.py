@@ -11,8 +11,9 @@ to it:
   appends exactly-once;
 * running aggregates write the rows each batch changed into a change log
   partitioned by ``batch_id``; the current table keeps, per key, the row of
-  the latest batch (``latest_per_key``).  Late rows update their old hour
-  without rewriting the whole table.
+  the latest batch (``current_table``).  Late rows update their old hour
+  without rewriting the whole table, and ``compact_changes`` writes a
+  snapshot so that reads skip the change partitions it covers.
 
 Pickup times come from meters whose clocks are sometimes years off, so an
 event-time watermark on raw pickups would jump ahead and drop good rows.
@@ -67,11 +68,57 @@ def read_batches(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
     return spark.read.parquet(path).select(*columns)
 
 
-def latest_per_key(changes: DataFrame, keys: Sequence[str], values: Sequence[str]) -> DataFrame:
-    """The current value of each key in a change log: the row of the highest
-    batch id.  One aggregation; each key's rows are combined map-side."""
-    latest = F.max_by(F.struct(*values), F.col(BATCH_COL)).alias("_v")
-    return changes.groupBy(*keys).agg(latest).select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values])
+SNAPSHOT_PREFIX = "upto="
+
+
+def _latest_snapshot(spark: SparkSession, out_dir: str) -> tuple[str, int] | None:
+    """The newest snapshot folder under ``<out_dir>/snapshots`` and the last
+    batch id it covers, or None."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/snapshots")
+    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return None
+    done = [st.getPath().getName() for st in fs.listStatus(path)
+            if st.isDirectory() and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
+    ids = [int(n[len(SNAPSHOT_PREFIX):]) for n in done if n.startswith(SNAPSHOT_PREFIX)]
+    if not ids:
+        return None
+    top = max(ids)
+    return f"{out_dir}/snapshots/{SNAPSHOT_PREFIX}{top}", top
+
+
+def current_table(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str],
+                  with_batch: bool = False) -> DataFrame:
+    """The current value per key of a running aggregate: the latest snapshot
+    (if any) plus the change-log partitions written after it, which
+    partition pruning reads alone."""
+    out = out_dir.rstrip("/")
+    changes = spark.read.parquet(f"{out}/changes").select(*keys, *values, BATCH_COL)
+    snap = _latest_snapshot(spark, out)
+    if snap is not None:
+        snap_path, upto = snap
+        changes = spark.read.parquet(snap_path).select(*keys, *values, BATCH_COL).unionByName(
+            changes.where(F.col(BATCH_COL) > F.lit(upto)))
+    latest = F.max_by(F.struct(*values, BATCH_COL), F.col(BATCH_COL)).alias("_v")
+    picked = changes.groupBy(*keys).agg(latest)
+    extra = [F.col(f"_v.{BATCH_COL}").alias(BATCH_COL)] if with_batch else []
+    return picked.select(*keys, *[F.col(f"_v.{v}").alias(v) for v in values], *extra)
+
+
+def compact_changes(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str]) -> int | None:
+    """Write the current table as a new snapshot folder named for the last
+    batch it covers, so later reads skip the change-log partitions before it.
+    Nothing is deleted; returns that batch id (None when there is nothing)."""
+    out = out_dir.rstrip("/")
+    current = current_table(spark, out, keys, values, with_batch=True)
+    top = current.agg(F.max(BATCH_COL)).first()[0]
+    if top is None:
+        return None
+    snap = _latest_snapshot(spark, out)
+    if snap is not None and snap[1] >= top:
+        return snap[1]
+    current.write.mode("errorifexists").parquet(f"{out}/snapshots/{SNAPSHOT_PREFIX}{int(top)}")
+    return int(top)
 
 
 def _start(df: DataFrame, checkpoint: str, handler: Callable[[DataFrame, int], None], mode: str,
