@@ -123,6 +123,18 @@ def airport_zone_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     return _summary(trips.withColumn("airport_trip", flag), "airport_trip")
 
 
+def tips_by_surcharges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Tip summary of clean trips by whether they paid the congestion
+    surcharge and whether they paid any extra (rush-hour and overnight
+    extras): do riders facing surcharges tip less?  NULL charges count as
+    not paid."""
+    clean = clean_yellow(spark, data_dir).withColumns({
+        "paid_congestion": F.coalesce(F.col("congestion_surcharge") > 0, F.lit(False)),
+        "paid_extra": F.coalesce(F.col("extra") > 0, F.lit(False)),
+    })
+    return _summary(clean, "paid_congestion", "paid_extra")
+
+
 def dispute_rate_by_fare(spark: SparkSession, data_dir: str, band_width: float = 10.0) -> DataFrame:
     """Share of trips paid as dispute per fare band."""
     clean = clean_yellow(spark, data_dir)
@@ -470,3 +482,7 @@ AIRPORT_ZONE_TIPS_SQL = f"""WITH a AS (SELECT DISTINCT locationid FROM taxi_zone
 t AS (SELECT c.*, (c.pulocationid IN (SELECT locationid FROM a)) OR (c.dolocationid IN (SELECT locationid FROM a))
         AS airport_trip FROM {q.CLEAN_YELLOW} c)
 {q.summary_sql("t", "airport_trip", tip_share=True)}"""
+
+TIPS_BY_SURCHARGES_SQL = q.summary_sql(
+    q.CLEAN_YELLOW, "coalesce(congestion_surcharge > 0, false) AS paid_congestion",
+    "coalesce(extra > 0, false) AS paid_extra", tip_share=True)
