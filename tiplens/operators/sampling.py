@@ -74,11 +74,24 @@ def size_matched_cohort(df: DataFrame, target: Column, baseline: Column) -> Data
     """Rows matching ``target``, as many as there are rows matching ``baseline``
     (all of them if there are fewer).
 
-    The baseline size is a lazy scalar subquery, so the whole cohort is one
-    plan and nothing passes through the Python driver.
+    One aggregation over the input counts, per partition, both the target
+    rows and the baseline rows; the target counts give each partition's
+    offset and the baseline counts summed give the cohort size, a lazy
+    scalar subquery.  A second pass keeps the target rows whose global
+    position is below that size, so the whole cohort is one plan of two
+    scans and nothing passes through the Python driver.
     """
-    baseline_n = df.agg(F.count_if(baseline)).scalar()
-    return _keep_first(df.where(target), baseline_n)
+    counts = df.select(F.spark_partition_id().alias(_PART), target.alias("_t"), baseline.alias("_b")).groupBy(
+        _PART).agg(F.count_if("_t").alias(_COUNT), F.count_if("_b").alias("_base"))
+    size = counts.agg(F.coalesce(F.sum("_base"), F.lit(0))).scalar()
+    before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = counts.select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
+    if df.rdd.getNumPartitions() <= MAX_BROADCAST_PARTITIONS:
+        offsets = F.broadcast(offsets)
+    positioned = with_partition_position(df.where(target))
+    return (positioned.join(offsets, _PART)
+            .where(F.col(_OFFSET) + F.col(_IDX) < size)
+            .drop(_PART, _IDX, _OFFSET))
 
 
 def sample_trips(df: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
