@@ -7,6 +7,8 @@ import decimal
 
 from pyspark.sql import functions as F
 
+from tests.test_sinks_and_plans import plan_text
+
 from tiplens.functions import (
     clip_upper,
     clock_text,
@@ -106,6 +108,5 @@ def test_labels_never_null(spark):
 
 def test_labels_are_native_expressions(spark):
     df = spark.createDataFrame([(1,)], "payment_type bigint")
-    plan = df.select(payment_label("payment_type"), ride_time_category(F.current_timestamp()))._jdf \
-        .queryExecution().executedPlan().toString()
+    plan = plan_text(df.select(payment_label("payment_type"), ride_time_category(F.current_timestamp())))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan

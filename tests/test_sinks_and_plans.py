@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
 import os
 
 from pyspark.sql import functions as F
@@ -15,7 +17,11 @@ from tiplens.sources.schemas import YELLOW_TRIPS
 
 
 def plan_text(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    """The physical plan as ``explain`` prints it."""
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain()
+    return out.getvalue()
 
 
 def test_load_months_resume_and_reload(spark, sf_small, scratch_dir):

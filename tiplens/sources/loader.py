@@ -2,8 +2,8 @@
 
 Each month is written with dynamic partition overwrite, so loading a month
 again replaces exactly that month's partition and never adds copies.  After
-a month's write commits, a marker file records it in ``<root>/_loaded``; a
-resumed run skips months already marked, and a month interrupted before its
+a month's write commits, a row in the marker table ``<root>/_loaded``
+records it; a resumed run skips months already marked, and a month interrupted before its
 marker is simply loaded again (its partial partition is replaced).  Rows
 whose pickup falls outside the covered span, or is NULL, go to a reject
 table ``<root>/_rejects`` instead, partitioned by pickup year and replaced
@@ -13,6 +13,7 @@ replaced.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -37,23 +38,24 @@ def span_months(start: str = presets.SPAN_START, end: str = presets.SPAN_END) ->
     return out
 
 
-def _marker_dir(spark: SparkSession, root: str) -> str:
+def _marker_path(root: str) -> str:
     return f"{root}/_loaded"
 
 
 def loaded_months(spark: SparkSession, root: str) -> set[str]:
-    """Months whose load has committed (read from the marker folder)."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(_marker_dir(spark, root))
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    """Months whose load has committed, from the marker table (one row per
+    committed month; at most one row per month of the span is read)."""
+    try:
+        rows = spark.read.parquet(_marker_path(root)).select("month").distinct().collect()
+    except AnalysisException:
         return set()
-    return {s.getPath().getName() for s in fs.listStatus(jvm_path)}
+    return {r.month for r in rows}
 
 
-def _mark_loaded(spark: SparkSession, root: str, month: str) -> None:
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(f"{_marker_dir(spark, root)}/{month}")
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    fs.create(jvm_path, True).close()
+def _mark_loaded(spark: SparkSession, root: str, months: list[str]) -> None:
+    """Append the committed months to the marker table."""
+    marks = spark.createDataFrame([(m,) for m in months], "month string")
+    marks.coalesce(1).write.mode("append").parquet(_marker_path(root))
 
 
 def load_month_batch(spark: SparkSession, raw: DataFrame, root: str, months: list[str],
@@ -70,8 +72,7 @@ def load_month_batch(spark: SparkSession, raw: DataFrame, root: str, months: lis
     rows = raw.where(_in_span(pickup) & in_range & month_start(pickup).isin(month_dates))
     write_table(rows.withColumn("pickup_month", month_start(pickup)), root, partition_by=["pickup_month"],
                 mode="overwrite", dynamic=True)
-    for month in months:
-        _mark_loaded(spark, root, month)
+    _mark_loaded(spark, root, months)
 
 
 def load_months(spark: SparkSession, raw: DataFrame, root: str, months: list[str] | None = None,

@@ -25,8 +25,10 @@ the covered span.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -68,23 +70,21 @@ def read_batches(spark: SparkSession, path: str, columns: Sequence[str]) -> Data
     return spark.read.parquet(path).select(*columns)
 
 
-SNAPSHOT_PREFIX = "upto="
+def _snapshot_index(out_dir: str) -> str:
+    return f"{out_dir}/snapshots/_index"
 
 
 def _latest_snapshot(spark: SparkSession, out_dir: str) -> tuple[str, int] | None:
-    """The newest snapshot folder under ``<out_dir>/snapshots`` and the last
-    batch id it covers, or None."""
-    path = spark._jvm.org.apache.hadoop.fs.Path(f"{out_dir}/snapshots")
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(path):
+    """The newest committed snapshot (its folder and the last batch id it
+    covers) from the snapshot index table, or None."""
+    try:
+        index = spark.read.parquet(_snapshot_index(out_dir))
+    except AnalysisException:
         return None
-    done = [st.getPath().getName() for st in fs.listStatus(path)
-            if st.isDirectory() and fs.exists(spark._jvm.org.apache.hadoop.fs.Path(st.getPath(), "_SUCCESS"))]
-    ids = [int(n[len(SNAPSHOT_PREFIX):]) for n in done if n.startswith(SNAPSHOT_PREFIX)]
-    if not ids:
+    row = index.agg(F.max_by("path", "upto").alias("path"), F.max("upto").alias("upto")).first()
+    if row is None or row.upto is None:
         return None
-    top = max(ids)
-    return f"{out_dir}/snapshots/{SNAPSHOT_PREFIX}{top}", top
+    return row.path, int(row.upto)
 
 
 def current_table(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str],
@@ -106,9 +106,11 @@ def current_table(spark: SparkSession, out_dir: str, keys: Sequence[str], values
 
 
 def compact_changes(spark: SparkSession, out_dir: str, keys: Sequence[str], values: Sequence[str]) -> int | None:
-    """Write the current table as a new snapshot folder named for the last
-    batch it covers, so later reads skip the change-log partitions before it.
-    Nothing is deleted; returns that batch id (None when there is nothing)."""
+    """Write the current table as a new snapshot folder and record it in the
+    snapshot index, so later reads skip the change-log partitions it covers.
+    A snapshot counts only once indexed, so an interrupted compaction is
+    simply ignored.  Nothing is deleted; returns the last batch id covered
+    (None when there is nothing)."""
     out = out_dir.rstrip("/")
     current = current_table(spark, out, keys, values, with_batch=True)
     top = current.agg(F.max(BATCH_COL)).first()[0]
@@ -117,7 +119,10 @@ def compact_changes(spark: SparkSession, out_dir: str, keys: Sequence[str], valu
     snap = _latest_snapshot(spark, out)
     if snap is not None and snap[1] >= top:
         return snap[1]
-    current.write.mode("errorifexists").parquet(f"{out}/snapshots/{SNAPSHOT_PREFIX}{int(top)}")
+    path = f"{out}/snapshots/upto={int(top)}-{uuid.uuid4().hex}"
+    current.write.mode("errorifexists").parquet(path)
+    entry = spark.createDataFrame([(int(top), path)], "upto bigint, path string")
+    entry.coalesce(1).write.mode("append").parquet(_snapshot_index(out))
     return int(top)
 
 
