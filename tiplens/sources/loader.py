@@ -3,8 +3,9 @@
 Each month is written with dynamic partition overwrite, so loading a month
 again replaces exactly that month's partition and never adds copies.  After
 a month's write commits, a row in the marker table ``<root>/_loaded``
-records it; a resumed run skips months already marked, and a month interrupted before its
-marker is simply loaded again (its partial partition is replaced).  Rows
+records it; a resumed run skips months already marked, and a month
+interrupted before its marker is simply loaded again (its partial partition
+is replaced).  Rows
 whose pickup falls outside the covered span, or is NULL, go to a reject
 table ``<root>/_rejects`` instead, partitioned by pickup year and replaced
 year by year in the same way.  Only partitions this loader wrote are ever
