@@ -161,3 +161,26 @@ def test_compaction_keeps_the_current_counts(spark, scratch_dir):
     got = {(r.hour_start, r.pulocationid): r.pickups for r in jobs.pickup_counts_table(spark, out).collect()}
     assert got[(dt.datetime(2024, 5, 6, 8, 0), 132)] == 3 and sum(got.values()) == 9
     assert jobs.compact_pickup_counts(spark, out) > upto
+
+
+def test_merging_batches_keeps_the_rows(spark, scratch_dir):
+    src = landing(spark, scratch_dir, 2)
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    run(jobs.run_prepare(spark, src, out, ckpt, max_files_per_trigger=1))
+    before = spark_rows(jobs.prepared_table(spark, out))
+    merged = jobs.compact_routed_trips(spark, out)
+    assert merged == {"clean": 1, "quarantine": 1}
+    assert_same(spark_rows(jobs.prepared_table(spark, out)), before)
+    # A merge left unfinished (folder written, never indexed) is not read.
+    spark.read.parquet(f"{out}/clean").write.parquet(f"{out}/clean/_merged/upto=9-unfinished")
+    assert_same(spark_rows(jobs.prepared_table(spark, out)), before)
+    landing(spark, scratch_dir, 3)
+    run(jobs.run_prepare(spark, src, out, ckpt, max_files_per_trigger=1))
+    raw = all_rows(spark, scratch_dir)
+    assert_same(spark_rows(jobs.prepared_table(spark, out)), spark_rows(enrich_trips(clean_trips(raw))))
+    assert_same(spark_rows(jobs.quarantine_table(spark, out)), spark_rows(quarantine(raw)))
+    # The third batch has no failing rows, so it wrote no quarantine partition.
+    assert jobs.compact_routed_trips(spark, out) == {"clean": 2, "quarantine": 1}
+    assert jobs.compact_routed_trips(spark, out) == {"clean": 2, "quarantine": 1}
+    assert_same(spark_rows(jobs.prepared_table(spark, out)), spark_rows(enrich_trips(clean_trips(raw))))
+    assert jobs.prepared_table(spark, out).count() + jobs.quarantine_table(spark, out).count() == raw.count()

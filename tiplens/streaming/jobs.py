@@ -99,6 +99,13 @@ def pickup_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return st.current_table(spark, out_dir, PICKUP_KEYS, ("pickups",))
 
 
+def compact_routed_trips(spark: SparkSession, out_dir: str, upto: int | None = None) -> dict[str, int | None]:
+    """Merge the small per-batch files of a prepare or validate stream's
+    clean and quarantine tables; returns the last batch merged of each."""
+    out = out_dir.rstrip("/")
+    return {part: st.compact_batches(spark, f"{out}/{part}", upto) for part in ("clean", "quarantine")}
+
+
 def compact_pickup_counts(spark: SparkSession, out_dir: str) -> int | None:
     """Snapshot the hourly pickup counts so later reads skip older changes."""
     return st.compact_changes(spark, out_dir, PICKUP_KEYS, ("pickups",))

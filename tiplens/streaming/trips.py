@@ -7,6 +7,8 @@ to it:
 
 * row outputs (prepared, clean, quarantined trips) are partitioned by
   ``batch_id`` and each batch overwrites only its own partition;
+  ``compact_batches`` merges the small files of past batches into larger
+  ones that reads take instead;
 * the de-duplicated trips use Spark's file sink, whose commit log makes
   appends exactly-once;
 * running aggregates write the rows each batch changed into a change log
@@ -65,9 +67,62 @@ def write_batch_partition(df: DataFrame, path: str, batch_id: int) -> None:
      .partitionBy(BATCH_COL).parquet(path))
 
 
+def _merge_index(path: str) -> str:
+    # Names starting with "_" are skipped by partition discovery, so merged
+    # folders never show up as rows of the batch-partitioned table itself.
+    return f"{path}/_merged/_index"
+
+
+def _merged_parts(spark: SparkSession, path: str) -> tuple[list[str], int]:
+    """The committed merged folders of a row output and the last batch id
+    they cover (-1 when there are none).  The index has one row per merge
+    run, not per batch or row, so it is small enough to read on the driver."""
+    try:
+        entries = spark.read.parquet(_merge_index(path)).select("path", "upto").collect()
+    except AnalysisException:
+        return [], -1
+    return [e.path for e in entries], max((int(e.upto) for e in entries), default=-1)
+
+
 def read_batches(spark: SparkSession, path: str, columns: Sequence[str]) -> DataFrame:
-    """All rows written by ``write_batch_partition`` (without the batch id)."""
-    return spark.read.parquet(path).select(*columns)
+    """All rows written by ``write_batch_partition`` (without the batch id):
+    the merged folders of ``compact_batches`` plus the batch partitions after
+    them, which partition pruning reads alone."""
+    path = path.rstrip("/")
+    merged, upto = _merged_parts(spark, path)
+    rows = spark.read.parquet(path)
+    if not merged:
+        return rows.select(*columns)
+    later = rows.where(F.col(BATCH_COL) > F.lit(upto)).select(*columns)
+    return spark.read.parquet(*merged).select(*columns).unionByName(later)
+
+
+def compact_batches(spark: SparkSession, path: str, upto: int | None = None) -> int | None:
+    """Merge the batch partitions written since the last merge (up to batch
+    ``upto``, default all) into one new folder of larger files, and record it
+    in the merge index so that reads take it instead of those partitions.
+
+    A long-running stream writes a few small files per micro-batch; reading
+    them back pays one file open each.  The merge is one scan and one write
+    with no shuffle: the scan packs small files into read partitions of up
+    to ``spark.sql.files.maxPartitionBytes``, and each becomes one output
+    file.  A merged folder counts only once indexed, so an interrupted merge
+    is ignored.  Nothing is deleted.  While the stream runs, pass an
+    ``upto`` below the batch it is writing.  Returns the last batch id
+    merged (None when nothing has been written)."""
+    path = path.rstrip("/")
+    _, done = _merged_parts(spark, path)
+    pending = spark.read.parquet(path).where(F.col(BATCH_COL) > F.lit(done))
+    if upto is not None:
+        pending = pending.where(F.col(BATCH_COL) <= F.lit(int(upto)))
+    top = pending.agg(F.max(BATCH_COL)).first()[0]
+    if top is None:
+        return done if done >= 0 else None
+    target = f"{path}/_merged/upto={int(top)}-{uuid.uuid4().hex}"
+    pending.where(F.col(BATCH_COL) <= F.lit(int(top))).write.mode("errorifexists").parquet(target)
+    entry = spark.createDataFrame([(done, int(top), target)], "after bigint, upto bigint, path string")
+    entry.coalesce(1).write.mode("append").parquet(_merge_index(path))
+    return int(top)
 
 
 def _snapshot_index(out_dir: str) -> str:
