@@ -15,6 +15,7 @@ from tests.conftest import duck_for
 from tiplens.functions import ride_time_category
 from tiplens.plans import insights, tip_summaries
 from tiplens.plans.common import raw_yellow
+from tiplens.sizing import SHUFFLE_BYTES, apply_scale_settings, scale_settings, shuffle_partitions
 from tests.test_functions import rush_hour_by_rule
 
 CASES = [
@@ -65,3 +66,35 @@ def test_cap_rows_takes_distinct_input_rows(spark, sf_small):
         assert left[key] > 0
         left[key] -= 1
     assert tip_summaries.cap_raw_rows(spark, sf_small).count() == raw.count()
+
+
+def test_shuffle_partitions_follow_the_input():
+    assert shuffle_partitions(0, 8) == 16
+    assert shuffle_partitions(10 * SHUFFLE_BYTES, 8) == 16
+    assert shuffle_partitions(17 * SHUFFLE_BYTES, 8) == 24
+    # 100 TB on 8,000 slots: one partition per 256 MiB, in whole waves.
+    parts = shuffle_partitions(100 * 10**12, 8000)
+    assert parts % 8000 == 0 and parts * SHUFFLE_BYTES >= 100 * 10**12 > (parts - 8000) * SHUFFLE_BYTES
+    settings_100tb = scale_settings(100 * 10**12, 8000)
+    assert settings_100tb["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == str(parts)
+    assert settings_100tb["spark.sql.adaptive.skewJoin.enabled"] == "true"
+
+
+def test_scale_settings_keep_launch_settings_and_results(spark, sf_small):
+    keys = scale_settings(1, 1).keys()
+    before = {k: spark.conf.get(k, None) for k in keys}
+    try:
+        applied = apply_scale_settings(spark, 50 * SHUFFLE_BYTES, cores=4)
+        # The test session was launched with its own shuffle partition count.
+        assert "spark.sql.shuffle.partitions" not in applied
+        assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+        assert applied["spark.sql.adaptive.coalescePartitions.initialPartitionNum"] == "52"
+        con = duck_for(sf_small)
+        job, sql = CASES[0]
+        assert_same(spark_rows(job(spark, sf_small)), duck_rows(con, sql))
+    finally:
+        for k, v in before.items():
+            if v is None:
+                spark.conf.unset(k)
+            else:
+                spark.conf.set(k, v)
