@@ -184,3 +184,16 @@ def test_merging_batches_keeps_the_rows(spark, scratch_dir):
     assert jobs.compact_routed_trips(spark, out) == {"clean": 2, "quarantine": 1}
     assert_same(spark_rows(jobs.prepared_table(spark, out)), spark_rows(enrich_trips(clean_trips(raw))))
     assert jobs.prepared_table(spark, out).count() + jobs.quarantine_table(spark, out).count() == raw.count()
+
+
+def test_merging_follows_the_stream_progress(spark, scratch_dir):
+    src = landing(spark, scratch_dir, 3)
+    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
+    query = jobs.run_prepare(spark, src, out, ckpt, max_files_per_trigger=2)
+    run(query)
+    done = jobs.finished_batch(query)
+    assert done >= 1
+    merged = jobs.compact_routed_trips(spark, out, query=query)
+    assert merged["clean"] == done
+    raw = all_rows(spark, scratch_dir)
+    assert_same(spark_rows(jobs.prepared_table(spark, out)), spark_rows(enrich_trips(clean_trips(raw))))

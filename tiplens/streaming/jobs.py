@@ -99,9 +99,23 @@ def pickup_counts_table(spark: SparkSession, out_dir: str) -> DataFrame:
     return st.current_table(spark, out_dir, PICKUP_KEYS, ("pickups",))
 
 
-def compact_routed_trips(spark: SparkSession, out_dir: str, upto: int | None = None) -> dict[str, int | None]:
+def finished_batch(query) -> int:
+    """The last micro-batch ``query`` has completed (-1 before the first).
+    A stream reports progress only after a batch's output is written, so
+    batches up to this one are safe to merge while the stream runs."""
+    progress = query.lastProgress
+    return -1 if progress is None else int(progress["batchId"])
+
+
+def compact_routed_trips(spark: SparkSession, out_dir: str, upto: int | None = None,
+                         query=None) -> dict[str, int | None]:
     """Merge the small per-batch files of a prepare or validate stream's
-    clean and quarantine tables; returns the last batch merged of each."""
+    clean and quarantine tables; returns the last batch merged of each.
+    Pass the running ``query`` (or an ``upto``) to merge only the batches it
+    has finished."""
+    if query is not None:
+        done = finished_batch(query)
+        upto = done if upto is None else min(upto, done)
     out = out_dir.rstrip("/")
     return {part: st.compact_batches(spark, f"{out}/{part}", upto) for part in ("clean", "quarantine")}
 

@@ -107,8 +107,8 @@ def compact_batches(spark: SparkSession, path: str, upto: int | None = None) ->
     with no shuffle: the scan packs small files into read partitions of up
     to ``spark.sql.files.maxPartitionBytes``, and each becomes one output
     file.  A merged folder counts only once indexed, so an interrupted merge
-    is ignored.  Nothing is deleted.  While the stream runs, pass an
-    ``upto`` below the batch it is writing.  Returns the last batch id
+    is ignored.  Nothing is deleted.  While the stream runs, pass the last
+    batch it has finished as ``upto`` (``jobs.finished_batch``).  Returns the last batch id
     merged (None when nothing has been written)."""
     path = path.rstrip("/")
     _, done = _merged_parts(spark, path)
