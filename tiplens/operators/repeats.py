@@ -1,0 +1,65 @@
+"""Exact repeat detection without shuffling every row at full width.
+
+Grouping on every column finds exact copies, but when most rows are unique
+the partial aggregation cannot combine anything and the shuffle carries
+every row whole.  A hash pass first: each row's 64-bit hash is shuffled
+(16 bytes per row with its count), and a row whose hash occurs once is
+certainly unique.  Only rows whose hash repeats (true copies and the rare
+collision) need the exact comparison on all columns.
+
+Equal rows always get equal hashes: grouping treats NULL as NULL, NaN as
+NaN and -0.0 as 0.0, and the hashed values are normalised the same way.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, FloatType
+
+from tiplens.operators.lookups import BROADCAST_MAX_ROWS
+from tiplens.sources.workspace import scratch_path
+
+HASH_COL = "_row_hash"
+REPEAT_COL = "_repeated"
+
+
+def row_hash(df: DataFrame) -> Column:
+    """64-bit hash of every column of ``df``; equal rows hash equally."""
+    parts = []
+    for field in df.schema.fields:
+        c = df[field.name]
+        if isinstance(field.dataType, (DoubleType, FloatType)):
+            c = F.when(c == F.lit(0.0), F.lit(0.0).cast(field.dataType)).otherwise(c)
+        parts.append(c)
+    return F.xxhash64(*parts)
+
+
+def flag_repeat_candidates(spark: SparkSession, df: DataFrame,
+                           max_repeated: int = BROADCAST_MAX_ROWS) -> DataFrame | None:
+    """``df`` with a boolean ``_repeated`` column: True for rows whose hash
+    occurs more than once (every copy of a repeated row, plus collisions),
+    False for rows that are certainly unique.
+
+    The repeated hashes are written once under the session's checkpoint
+    folder, which cuts the lineage, and are broadcast when there are at most
+    ``max_repeated`` of them.  Returns None above that bound; the caller then
+    groups on all columns directly."""
+    hashed = df.withColumn(HASH_COL, row_hash(df))
+    repeated = (hashed.groupBy(HASH_COL).agg(F.count(F.lit(1)).alias("_k"))
+                .where(F.col("_k") > 1).select(HASH_COL))
+    path = scratch_path(spark, "repeated_row_hashes")
+    repeated.write.mode("errorifexists").parquet(path)
+    stored = spark.read.parquet(path)
+    if stored.count() > max_repeated:
+        return None
+    marks = F.broadcast(stored.withColumn(REPEAT_COL, F.lit(True)))
+    return (hashed.join(marks, HASH_COL, "left")
+            .withColumn(REPEAT_COL, F.coalesce(F.col(REPEAT_COL), F.lit(False))).drop(HASH_COL))
+
+
+def copy_group(columns) -> Column:
+    """Grouping key that is the whole row for repeat candidates and NULL for
+    unique rows, so unique rows combine map-side and only candidates are
+    shuffled whole."""
+    return F.when(F.col(REPEAT_COL), F.struct(*[F.col(c) for c in columns]))

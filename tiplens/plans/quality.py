@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tiplens import presets
 from tiplens.functions.clock import hour_start, month_start
 from tiplens.operators.cleaning import has_passengers, non_negative
+from tiplens.operators.repeats import copy_group, flag_repeat_candidates
 from tiplens.plans import sql_text as q
 from tiplens.plans.common import raw_yellow
 from tiplens.sources.sinks import write_mode, write_table
@@ -32,9 +33,12 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts of raw rows breaking each rule (a row counts in every
     rule it breaks) plus exact repeats.
 
-    Repeats are counted by grouping on all columns first (partial
-    aggregation keeps that cheap; a group is one distinct row), then rolled
-    up per month together with the rule counts: two aggregations in total.
+    Repeats are exact.  A hash pass marks the rows whose hash repeats; one
+    more scan then groups by month and, for those rows only, the whole row.
+    Unique rows combine map-side into one partial row per month, so only
+    candidate copies are shuffled whole.  Above the bound on repeated hashes
+    the job groups every row on all columns instead.  A month's roll-up
+    adds the rule counts and the copies beyond the first of each row.
     """
     raw = raw_yellow(spark, data_dir)
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
@@ -51,14 +55,24 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "bad_duration": ~F.coalesce(dropoff > pickup, F.lit(False)),
         "total_mismatch": F.coalesce(F.abs(F.col("total_amount") - parts) > F.lit(0.005), F.lit(False)),
     }
-    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
-    per_row = distinct_rows.select(
-        month_start("tpep_pickup_datetime").alias("month"), "_n",
-        *[F.coalesce(v, F.lit(False)).alias(k) for k, v in flags.items()])
-    return per_row.groupBy("month").agg(
+    month = month_start("tpep_pickup_datetime").alias("month")
+    marked = flag_repeat_candidates(spark, raw)
+    if marked is None:
+        distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+        groups = distinct_rows.select(
+            month, "_n", (F.col("_n") - 1).alias("_extra"),
+            *[F.when(F.coalesce(v, F.lit(False)), F.col("_n")).otherwise(F.lit(0)).alias(k)
+              for k, v in flags.items()])
+    else:
+        groups = marked.groupBy(month, copy_group(raw.columns).alias("_row")).agg(
+            F.count(F.lit(1)).alias("_n"),
+            *[F.count_if(F.coalesce(v, F.lit(False))).alias(k) for k, v in flags.items()])
+        groups = groups.withColumn(
+            "_extra", F.when(F.col("_row").isNotNull(), F.col("_n") - 1).otherwise(F.lit(0)))
+    return groups.groupBy("month").agg(
         F.sum("_n").alias("raw_rows"),
-        F.sum(F.col("_n") - 1).alias("repeated_rows"),
-        *[F.sum(F.when(F.col(k), F.col("_n")).otherwise(F.lit(0))).alias(k) for k in flags],
+        F.sum("_extra").alias("repeated_rows"),
+        *[F.sum(k).alias(k) for k in flags],
     )
 
 
