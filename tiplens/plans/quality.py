@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from tiplens import presets
 from tiplens.functions.clock import hour_start, month_start
 from tiplens.operators.cleaning import has_passengers, non_negative
-from tiplens.operators.repeats import copy_group, flag_repeat_candidates
+from tiplens.operators.repeats import REPEAT_COL, copy_group, flag_repeat_candidates
 from tiplens.plans import sql_text as q
 from tiplens.plans.common import raw_yellow
 from tiplens.sources.sinks import write_mode, write_table
@@ -80,11 +80,21 @@ def dedupe_trips(spark: SparkSession, data_dir: str, out_path: str | None = None
                  replace: bool = False) -> DataFrame:
     """One row per distinct raw row with its number of copies, written as a table.
 
-    Grouping on every column treats NULL as equal to NULL and NaN as equal
-    to NaN.  Each group is one distinct row, so no group is large even when
-    many rows repeat."""
+    Rows are compared on every column, NULL equal to NULL and NaN equal to
+    NaN.  A hash pass marks the rows whose hash repeats: the others are
+    unique and pass straight to the output with one copy, and only the
+    candidates are grouped on all columns, so the shuffle carries copies,
+    not the whole table.  Above the bound on repeated hashes every row is
+    grouped instead.  Each group is one distinct row, so no group is large
+    even when many rows repeat."""
     raw = raw_yellow(spark, data_dir)
-    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+    marked = flag_repeat_candidates(spark, raw)
+    if marked is None:
+        distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+    else:
+        unique = marked.where(~F.col(REPEAT_COL)).select(*raw.columns, F.lit(1).cast("bigint").alias("n_copies"))
+        copies = marked.where(F.col(REPEAT_COL)).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n_copies"))
+        distinct_rows = unique.unionByName(copies)
     path = out_path or scratch_path(spark, "deduplicated_yellow_trips")
     write_table(distinct_rows, path, mode=write_mode(replace))
     return spark.read.parquet(path)
