@@ -9,6 +9,7 @@ import os
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, spark_rows
+from tests.conftest import data_root
 from tiplens.plans import quality, tip_summaries
 from tiplens.plans.common import prepared_yellow, raw_yellow
 from tiplens.sources.loader import load_months
@@ -110,3 +111,13 @@ def test_collect_result_refuses_large_results(spark):
         assert "more than 10 rows" in str(e)
     else:
         raise AssertionError("large result collected")
+
+
+def test_repeat_jobs_agree_above_the_hash_bound(spark, scratch_dir):
+    odd = os.path.join(data_root(), "odd")
+    report = quality.data_quality_report(spark, odd)
+    assert report.agg(F.sum("repeated_rows")).first()[0] > 0
+    # A bound of zero repeated hashes sends both jobs down the all-column grouping.
+    assert_same(spark_rows(quality.data_quality_report(spark, odd, max_repeated=0)), spark_rows(report))
+    assert_same(spark_rows(quality.dedupe_trips(spark, odd, f"{scratch_dir}/full", max_repeated=0)),
+                spark_rows(quality.dedupe_trips(spark, odd, f"{scratch_dir}/hashed")))

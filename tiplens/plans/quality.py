@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tiplens import presets
 from tiplens.functions.clock import hour_start, month_start
 from tiplens.operators.cleaning import has_passengers, non_negative
+from tiplens.operators.lookups import BROADCAST_MAX_ROWS
 from tiplens.operators.repeats import REPEAT_COL, copy_group, flag_repeat_candidates
 from tiplens.plans import sql_text as q
 from tiplens.plans.common import raw_yellow
@@ -29,7 +30,7 @@ def over_cap(caps=presets.CLEANING_CAPS):
     return F.coalesce(cond, F.lit(False))
 
 
-def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+def data_quality_report(spark: SparkSession, data_dir: str, max_repeated: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """Monthly counts of raw rows breaking each rule (a row counts in every
     rule it breaks) plus exact repeats.
 
@@ -56,7 +57,7 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
         "total_mismatch": F.coalesce(F.abs(F.col("total_amount") - parts) > F.lit(0.005), F.lit(False)),
     }
     month = month_start("tpep_pickup_datetime").alias("month")
-    marked = flag_repeat_candidates(spark, raw)
+    marked = flag_repeat_candidates(spark, raw, max_repeated)
     if marked is None:
         distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
         groups = distinct_rows.select(
@@ -77,7 +78,7 @@ def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def dedupe_trips(spark: SparkSession, data_dir: str, out_path: str | None = None,
-                 replace: bool = False) -> DataFrame:
+                 replace: bool = False, max_repeated: int = BROADCAST_MAX_ROWS) -> DataFrame:
     """One row per distinct raw row with its number of copies, written as a table.
 
     Rows are compared on every column, NULL equal to NULL and NaN equal to
@@ -88,7 +89,7 @@ def dedupe_trips(spark: SparkSession, data_dir: str, out_path: str | None = None
     grouped instead.  Each group is one distinct row, so no group is large
     even when many rows repeat."""
     raw = raw_yellow(spark, data_dir)
-    marked = flag_repeat_candidates(spark, raw)
+    marked = flag_repeat_candidates(spark, raw, max_repeated)
     if marked is None:
         distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n_copies"))
     else:
