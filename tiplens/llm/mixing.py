@@ -74,32 +74,38 @@ def mix_documents(docs: DataFrame, levels: Mapping[str, Column], weights: Mappin
     """Choose documents so that each source fills its part of the token budget.
 
     ``docs`` needs ``doc_id`` and ``text``; ``levels`` names the tree's levels
-    from the root down and how each is read from a row.  Returns a row per
-    document and epoch: ``doc_id``, the levels, ``tokens`` (words of the whole
-    text) and ``epoch`` from 0.
+    from the root down and how each is read from a row.  Returns the chosen rows
+    with all their columns and ``epoch``, once for each epoch from 0 on that
+    they are taken in.  Tokens are counted as words of the whole text.
 
     A null level value counts as an empty string.  Documents without words
     (null or empty text) cost nothing and come with every whole or begun pass.
-    Rows with the same ``doc_id`` are taken or left together.  An empty table
-    gives no rows.
+    Rows with the same ``doc_id``, null too, are taken or left together.  A
+    column already called ``epoch`` is replaced.  An empty table gives no rows.
     """
-    names = list(levels)
-    digest = docs.select("doc_id", *[F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in levels.items()],
-                         F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long").alias("tokens"))
-    digest = stored(digest.withColumn("leaf", F.to_json(F.struct(*names))), "mixing-digest")
-    leaves = digest.groupBy("leaf", *names).agg(F.sum("tokens").alias("held"))
+    names, docs = list(levels), docs.drop("epoch")
+    leaf = F.to_json(F.struct(*[F.coalesce(c.cast("string"), F.lit("")).alias(n) for n, c in levels.items()]))
+    tokens = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long")
+    digest = stored(docs.select("doc_id", leaf.alias("leaf"), tokens.alias("tokens")), "mixing-digest")
+    leaves = (digest.groupBy("leaf").agg(F.sum("tokens").alias("held"))
+              .select(F.from_json("leaf", ", ".join(f"`{n}` string" for n in names)).alias("node"), "held").select("node.*", "held"))
     budgets = leaf_budgets(leaves, names, weights, share, max_epochs).withColumn("leaf", F.to_json(F.struct(*names)))
     plan = stored(budgets.select(
         "leaf", F.coalesce(F.expr("budget div nullif(held, 0)"), F.lit(1)).alias("passes"),
         F.coalesce(F.expr("budget % nullif(held, 0)"), F.lit(0)).alias("rest")), "mixing-plan")
-    keyed = digest.join(plan, "leaf").withColumn("key", order_key(F.lit(seed), F.col("passes"), F.col("doc_id")))
-    cuts = prefix_cuts(keyed, plan, "leaf", "key", "tokens", "rest").select("leaf", "cut")
-    last = F.col("passes") - F.when(F.col("key") <= F.col("cut"), 0).otherwise(1)
-    return (keyed.join(cuts, "leaf").where(last >= 0)
-            .select("doc_id", *names, "tokens", F.explode(F.sequence(F.lit(0), last.cast("int"))).alias("epoch")))
+    keyed = digest.join(plan.select("leaf", "passes"), "leaf").withColumn("key", order_key(F.lit(seed), F.col("passes"), F.col("doc_id")))
+    cuts = stored(prefix_cuts(keyed, plan, "leaf", "key", "tokens", "rest").select(F.struct("leaf", "passes", "cut").alias("_plan")), "mixing-cuts")
+    begun = order_key(F.lit(seed), F.col("_plan.passes"), F.col("doc_id")) <= F.col("_plan.cut")
+    last = (F.col("_plan.passes") - F.when(begun, 0).otherwise(1)).cast("int")
+    return (docs.join(cuts, leaf == F.col("_plan.leaf")).withColumn("_last", last).where("_last >= 0")
+            .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.col("_last")))).drop("_plan", "_last"))
+
+
+def source_levels() -> dict[str, Column]:
+    return {"domain": domain_of(F.col("text")), "lang": F.col("lang"), "source": F.col("source")}
 
 
 def mixed_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The corpus mixed to the target weights by domain, language and source."""
-    docs = table(spark, folder, "documents")
-    return mix_documents(docs, {"domain": domain_of(F.col("text")), "lang": F.col("lang"), "source": F.col("source")}, TARGET_WEIGHTS)
+    mixed = mix_documents(table(spark, folder, "documents"), source_levels(), TARGET_WEIGHTS)
+    return mixed.select("doc_id", domain_of(F.col("text")).alias("domain"), "lang", "source", "epoch")
