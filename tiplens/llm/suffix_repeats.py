@@ -6,7 +6,8 @@ brought together with its copies by an anchor: the 32 bytes in it whose hash is
 smallest.  Neighbouring strings mostly share their anchor, so they travel as
 one window of text.
 
-Windows that met at an anchor are indexed by a run-compressed Burrows-Wheeler
+Most anchors occur once, so they are counted first, and only windows at the
+others travel.  Those that meet are indexed by a run-compressed Burrows-Wheeler
 transform.  At the first suffix of each run, its match with the suffix sorted
 before it is measured; walking through the text from these samples gives the
 match lengths of all other suffixes, each one shorter than the last.  Suffixes
@@ -25,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiplens.llm.frames import order_key, shuffle_partitions, stored, table
+from tiplens.llm.frames import order_key, shuffle_partitions, table
 from tiplens.llm.text_hashes import SpanHashes, mix, text_chunks
 
 MATCH = 100
@@ -149,8 +150,57 @@ def shared_anchors(docs: DataFrame) -> np.ndarray:
     return np.sort(rows["anchor"].to_numpy(np.int64).view(np.uint64))
 
 
+def _by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket in use and the indices of its rows, in their order."""
+    order = np.argsort(bucket, kind="stable")
+    used, first = np.unique(bucket[order], return_index=True)
+    yield from zip(used.tolist(), np.split(order, first[1:]))
+
+
+def _met_windows(docs: DataFrame, buckets: int) -> DataFrame:
+    """``id``, ``version`` and the ``starts`` of those windows of each text whose anchor occurs more than once.
+
+    Only four bytes of an anchor's hash travel, once for all its places in the texts at hand.
+    """
+    def ask(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        from zstandard import ZstdCompressor
+
+        packer = ZstdCompressor(level=1)
+        for batch in batches:
+            ids, versions = batch["id"].to_numpy(np.int64), batch["version"].to_numpy(np.int64)
+            for row, data, bounds in text_chunks(batch["text"].tolist()):
+                hashes = SpanHashes(data)
+                start, _, anchor = windows_of(data, bounds, hashes)
+                text = np.searchsorted(bounds, start, side="right") - 1
+                own_id, version, place = ids[row + text], versions[row + text], (start - bounds[text]).astype(np.int32)
+                value, first, same, times = np.unique(hashes.of(anchor, anchor + ANCHOR), return_index=True, return_inverse=True, return_counts=True)
+                known = np.flatnonzero(times[same] > 1)
+                told = dict(_by_bucket((mix(own_id[known]) % np.uint64(buckets)).astype(np.int64)))
+                packets = []
+                for bucket, asked in _by_bucket((value % np.uint64(buckets)).astype(np.int64)):
+                    asked = asked[np.argsort(first[asked])]
+                    at, own = first[asked], known[told.pop(bucket, np.zeros(0, np.int64))]
+                    packets.append((bucket, ((value[asked] // np.uint64(buckets)).astype(np.uint32), times[asked] > 1, own_id[at], version[at], place[at], own_id[own], version[own], place[own])))
+                for bucket, own in told.items():
+                    none = np.zeros(0, np.int64)
+                    packets.append((bucket, (none.astype(np.uint32), none > 0, none, none, none, own_id[known[own]], version[known[own]], place[known[own]])))
+                yield pd.DataFrame({"bucket": [b for b, _ in packets], "packet": [packer.compress(pickle.dumps(p)) for _, p in packets]})
+
+    def answer(packets: pd.DataFrame) -> pd.DataFrame:
+        from zstandard import ZstdDecompressor
+
+        parts = [pickle.loads(ZstdDecompressor().decompress(p)) for p in packets["packet"]]
+        value, told, own_id, version, place, *known = (np.concatenate([p[i] for p in parts]) for i in range(8))
+        _, same, times = np.unique(value, return_inverse=True, return_counts=True)
+        met = ~told & ((times[same] > 1) | (np.bincount(same[told], minlength=len(times))[same] > 0))
+        return pd.DataFrame({n: np.concatenate([x[met], y]) for n, x, y in zip(("id", "version", "start"), (own_id, version, place), known)})
+
+    return (docs.mapInPandas(ask, "bucket int, packet binary").groupBy("bucket").applyInPandas(answer, "id long, version long, start int")
+            .groupBy("id", "version").agg(F.collect_list("start").alias("starts")))
+
+
 def _windows(docs: DataFrame, buckets: int, shared: np.ndarray) -> DataFrame:
-    """Packets of windows by the bucket of their anchor.
+    """Packets of windows, those at ``starts``, by the bucket of their anchor.
 
     Of equal windows in the texts at hand only the earliest sends its bytes; the
     others are repeats already.  Strings at an anchor that very many documents
@@ -165,6 +215,8 @@ def _windows(docs: DataFrame, buckets: int, shared: np.ndarray) -> DataFrame:
             for row, data, bounds in text_chunks(batch["text"].tolist()):
                 hashes = SpanHashes(data)
                 start, count, anchor = windows_of(data, bounds, hashes)
+                met = np.isin(start, np.concatenate([begin + own for begin, own in zip(bounds[:-1], batch["starts"].iloc[row:row + len(bounds) - 1])]))
+                start, count, anchor = start[met], count[met], anchor[met]
                 group = hashes.of(anchor, anchor + ANCHOR)
                 if len(shared) and (often := shared[np.minimum(np.searchsorted(shared, group), len(shared) - 1)] == group).any():
                     single = np.repeat(start[often] - np.cumsum(count[often]) + count[often], count[often]) + np.arange(count[often].sum())
@@ -180,13 +232,11 @@ def _windows(docs: DataFrame, buckets: int, shared: np.ndarray) -> DataFrame:
                 later = (own_id[order] != own_id[first]) | (version[order] != version[first]) | (place[order] != place[first])
                 order, fresh = order[fresh | later], fresh[fresh | later]
                 bucket = (group[order] % np.uint64(buckets)).astype(np.int64)
-                order, fresh, bucket = (x[np.argsort(bucket, kind="stable")] for x in (order, fresh, bucket))
-                cuts = np.searchsorted(bucket, np.unique(bucket))
                 packets = []
-                for begin, end in zip(cuts, np.append(cuts[1:], len(order))):
-                    new, old = order[begin:end][fresh[begin:end]], order[begin:end][~fresh[begin:end]]
+                for number, own in _by_bucket(bucket):
+                    new, old = order[own][fresh[own]], order[own][~fresh[own]]
                     rows = np.concatenate([new, old])
-                    packets.append((int(bucket[begin]), packer.compress(pickle.dumps((
+                    packets.append((number, packer.compress(pickle.dumps((
                         len(new), own_id[rows], version[rows], place[rows].astype(np.int32), count[rows].astype(np.uint8),
                         group[new], slices(data, start[new], count[new] + MATCH - 1))))))
                 yield pd.DataFrame(packets, columns=["bucket", "packet"])
@@ -262,7 +312,9 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     spark, new = docs.sparkSession, ("n_bytes", "n_removed", "n_spans", "kept_sha256")
     docs = docs.drop(*[c for c in docs.columns if c.lower() in new])
     keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("id"), F.xxhash64("text").alias("version"), "text")
-    packets = _windows(keyed, 4 * shuffle_partitions(spark), shared_anchors(keyed))
+    buckets = 4 * shuffle_partitions(spark)
+    met = keyed.join(_met_windows(keyed, buckets), ["id", "version"]).select("id", "version", "text", "starts")
+    packets = _windows(met, buckets, shared_anchors(keyed))
     marks = (packets.groupBy("bucket").applyInPandas(_marks, "id long, version long, run long")
              .groupBy("id", "version").agg(F.collect_list("run").alias("runs")))
     whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("rest"), "text",
