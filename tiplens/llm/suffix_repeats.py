@@ -203,7 +203,7 @@ def _windows(docs: DataFrame, buckets: int, shared: np.ndarray) -> DataFrame:
     """Packets of windows, those at ``starts``, by the bucket of their anchor.
 
     Of equal windows in the texts at hand only the earliest sends its bytes; the
-    others are repeats already.  Strings at an anchor that very many documents
+    others are repeats already and send only their place.  Strings at an anchor that very many documents
     share are sent one by one, by their own hash, so that no bucket gets them all.
     """
     def windows(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -231,14 +231,19 @@ def _windows(docs: DataFrame, buckets: int, shared: np.ndarray) -> DataFrame:
                 # A row that is there twice is one document: neither copy of it is the earlier one.
                 later = (own_id[order] != own_id[first]) | (version[order] != version[first]) | (place[order] != place[first])
                 order, fresh = order[fresh | later], fresh[fresh | later]
-                bucket = (group[order] % np.uint64(buckets)).astype(np.int64)
-                packets = []
-                for number, own in _by_bucket(bucket):
-                    new, old = order[own][fresh[own]], order[own][~fresh[own]]
-                    rows = np.concatenate([new, old])
-                    packets.append((number, packer.compress(pickle.dumps((
-                        len(new), own_id[rows], version[rows], place[rows].astype(np.int32), count[rows].astype(np.uint8),
-                        group[new], slices(data, start[new], count[new] + MATCH - 1))))))
+                old, new = np.sort(order[~fresh]), order[fresh]
+                old = old[np.argsort(start[old], kind="stable")]
+                begun = np.flatnonzero((np.diff(start[old], prepend=-1) != np.roll(count[old], 1)) | (np.arange(len(old)) % 64 == 0) | (count[old] > 1))
+                runs, length = old[begun], np.add.reduceat(count[old], begun) if len(old) else old
+                told = dict(_by_bucket((mix(own_id[runs]) % np.uint64(buckets)).astype(np.int64)))
+                packets, none = [], np.zeros(0, np.int64)
+                met = dict(_by_bucket((group[new] % np.uint64(buckets)).astype(np.int64)))
+                for bucket in met.keys() | told.keys():
+                    own, run = new[met.get(bucket, none)], told.get(bucket, none)
+                    rows = np.concatenate([own, runs[run]])
+                    packets.append((bucket, packer.compress(pickle.dumps((
+                        len(own), own_id[rows], version[rows], place[rows].astype(np.int32), np.concatenate([count[own], length[run]]).astype(np.uint8),
+                        group[own], slices(data, start[own], count[own] + MATCH - 1))))))
                 yield pd.DataFrame(packets, columns=["bucket", "packet"])
 
     return docs.mapInPandas(windows, "bucket int, packet binary")
@@ -311,14 +316,15 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     """
     spark, new = docs.sparkSession, ("n_bytes", "n_removed", "n_spans", "kept_sha256")
     docs = docs.drop(*[c for c in docs.columns if c.lower() in new])
-    keyed = docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("id"), F.xxhash64("text").alias("version"), "text")
+    # Both joins below take these very columns, so Spark shuffles the texts once.
+    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("rest"), "text",
+                        F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("id"), F.xxhash64("text").alias("version"))
+    keyed = whole.drop("rest")
     buckets = 4 * shuffle_partitions(spark)
-    met = keyed.join(_met_windows(keyed, buckets), ["id", "version"]).select("id", "version", "text", "starts")
+    met = whole.join(_met_windows(keyed, buckets), ["id", "version"])
     packets = _windows(met, buckets, shared_anchors(keyed))
     marks = (packets.groupBy("bucket").applyInPandas(_marks, "id long, version long, run long")
              .groupBy("id", "version").agg(F.collect_list("run").alias("runs")))
-    whole = docs.select(F.struct(*[F.col(f"`{c}`") for c in docs.columns if c != "text"]).alias("rest"), "text",
-                        F.coalesce(F.col("doc_id").cast("long"), F.lit(-2**63)).alias("id"), F.xxhash64("text").alias("version"))
 
     @F.pandas_udf("text string, n_bytes long, n_removed long, n_spans long, kept_sha256 string")
     def cut(texts: pd.Series, runs: pd.Series) -> pd.DataFrame:
@@ -342,4 +348,4 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, folder: str) -> DataFrame:
     """What of each document is left once all passages seen earlier in the corpus are removed."""
-    return remove_repeats(table(spark, folder, "documents")).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
+    return remove_repeats(table(spark, folder, "documents").select("doc_id", "text")).select("doc_id", "n_bytes", "n_removed", "n_spans", "kept_sha256")
