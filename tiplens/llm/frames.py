@@ -3,8 +3,9 @@ numbering rows of groups of any size, and taking a prefix of each group."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import numpy as np
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -33,6 +34,13 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    """Each bucket in use and the indices of its rows, in their order."""
+    order = np.argsort(bucket, kind="stable")
+    used, first = np.unique(bucket[order], return_index=True)
+    yield from zip(used.tolist(), np.split(order, first[1:]))
+
+
 def numbered(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
     """``rows`` with a column ``name``: the row's position in its group, gapless from 0.
 

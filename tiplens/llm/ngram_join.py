@@ -15,6 +15,7 @@ documents that are still in different groups are compared.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Iterator
 
 import numpy as np
@@ -23,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiplens.llm.components import smallest_reachable
-from tiplens.llm.frames import stored, table
+from tiplens.llm.frames import by_bucket, shuffle_partitions, stored, table
 from tiplens.llm.text_hashes import BASE, IS_SPACE, LOWER, SpanHashes, mix, runs, text_chunks, word_runs
 
 SHINGLE_WORDS = 5
@@ -33,6 +34,8 @@ LEAST_SHARED, LEAST_OF = 80, 100
 CELL_BITS = 17
 #: Parity bits kept of each set, in 64-bit words.
 PARITY_WORDS = 16
+#: Hash cells by which texts that need not be looked at again are told.
+WANTED_CELLS = 1 << 20
 PARITY = [f"parity{i}" for i in range(PARITY_WORDS)]
 
 
@@ -59,10 +62,15 @@ def set_hash(shingles: np.ndarray) -> int:
     return int((mix(shingles ^ np.uint64(BASE)).sum(dtype=np.uint64) + np.uint64(len(shingles))).astype(np.int64))
 
 
-def parity_words(shingles: np.ndarray) -> np.ndarray:
-    """Each shingle flips one bit.  Two sets differ in at least as many shingles as bits."""
-    odd = np.bincount((shingles >> np.uint64(7)).astype(np.int64) & (64 * PARITY_WORDS - 1), minlength=64 * PARITY_WORDS) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+def outline(shingles: np.ndarray) -> np.ndarray:
+    """Parity bits, at least four per shingle, as bytes: each shingle flips one.  Two sets differ in at least as many shingles as bits."""
+    size = 1 << max(64 * PARITY_WORDS - 1, 4 * len(shingles) - 1).bit_length()
+    return np.packbits((np.bincount((shingles >> np.uint64(7)).astype(np.int64) & (size - 1), minlength=size) & 1).astype(np.uint8))
+
+
+def folded(parity: np.ndarray, size: int) -> np.ndarray:
+    """The outline of the same set with only ``size`` bytes."""
+    return np.bitwise_xor.reduce(parity.reshape(-1, size), axis=0)
 
 
 def cells_of(shingles: np.ndarray) -> np.ndarray:
@@ -114,53 +122,85 @@ def index_keys(shingles: np.ndarray, loads: np.ndarray, frequent_load: float) ->
 
 
 def describe_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """(``doc_id``, ``n_shingles``, ``set_id`` and parity words per row; sets per cell of shingles)."""
+    """(``doc_id``, ``n_shingles``, ``set_id``, ``outline`` and parity words per row; sets per cell of shingles)."""
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         loads, seen = np.zeros(1 << CELL_BITS, np.int64), set()
         for batch in batches:
             found = []
             for shingles in shingle_sets(batch["text"]):
-                found.append((len(shingles), set_hash(shingles), *parity_words(shingles)))
+                parity = outline(shingles)
+                found.append((len(shingles), set_hash(shingles), parity.tobytes(), *folded(parity, 8 * PARITY_WORDS).view(np.int64)))
                 if found[-1][1] not in seen:
                     seen.add(found[-1][1])
                     loads += np.bincount(cells_of(shingles), minlength=len(loads)) if len(shingles) > 5000 else 0
                     if len(shingles) <= 5000:
                         np.add.at(loads, cells_of(shingles), 1)
-            out = pd.DataFrame(found, columns=["n_shingles", "set_id", *PARITY])
+            out = pd.DataFrame(found, columns=["n_shingles", "set_id", "outline", *PARITY])
             out.insert(0, "doc_id", batch["doc_id"].astype("Int64").array)
             yield out.assign(cell=pd.array([None] * len(out), dtype="Int32"))
         filled = np.flatnonzero(loads)
-        yield pd.DataFrame({"doc_id": pd.array([None] * len(filled), dtype="Int64"), "n_shingles": loads[filled], "set_id": 0} | {p: 0 for p in PARITY} | {"cell": filled})
+        yield pd.DataFrame({"doc_id": pd.array([None] * len(filled), dtype="Int64"), "n_shingles": loads[filled], "set_id": 0, "outline": None} | {p: 0 for p in PARITY} | {"cell": filled})
 
-    schema = "doc_id long, n_shingles long, set_id long, " + ", ".join(f"{p} long" for p in PARITY) + ", cell int"
+    schema = "doc_id long, n_shingles long, set_id long, outline binary, " + ", ".join(f"{p} long" for p in PARITY) + ", cell int"
     both = stored(docs.select("doc_id", "text").mapInPandas(describe, schema), "shingle-sets")
     loads = both.where("cell is not null").groupBy("cell").agg(F.sum("n_shingles").alias("load"))
     return both.where("cell is null").drop("cell"), loads
 
 
-def index_sets(docs: DataFrame, loads: np.ndarray) -> DataFrame:
-    """``key``, ``place``, ``set_id`` and ``n_shingles`` for each key of each set."""
-    filled = loads[loads > 0]
+def meet_sets(docs: DataFrame, loads: np.ndarray) -> DataFrame:
+    """``key``, ``set_id`` and ``centre`` for each key that more than one set has.
+
+    The centre is a set with few rarer shingles.  Sets of one batch of texts that
+    share a key get a centre among themselves, and only that one goes on to look
+    for a centre in the rest of the corpus.  So a key of very many sets sends
+    little to any one task.
+    """
+    filled, buckets = loads[loads > 0], 4 * shuffle_partitions(docs.sparkSession)
     frequent_load = 2 * filled.mean() + 8 if len(filled) else 8.0
 
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        seen = set()
-        for batch in batches:
-            keys, places, names, sizes = [np.zeros(0, np.uint64)], [np.zeros(0, np.int64)], [], []
-            for shingles in shingle_sets(batch["text"]):
-                name = set_hash(shingles)
-                if name not in seen:
-                    seen.add(name)
-                    own, place = index_keys(shingles, loads, frequent_load)
-                    keys.append(own)
-                    places.append(place)
-                    names.append(name)
-                    sizes.append((len(own), len(shingles)))
-            counts = np.array(sizes, np.int64).reshape(-1, 2)
-            yield pd.DataFrame({"key": np.concatenate(keys).view(np.int64), "place": np.concatenate(places).astype(np.int32),
-                                "set_id": np.repeat(np.array(names, np.int64), counts[:, 0]), "n_shingles": np.repeat(counts[:, 1], counts[:, 0]).astype(np.int32)})
+        from zstandard import ZstdCompressor
 
-    return docs.select("text").mapInPandas(index, "key long, place int, set_id long, n_shingles int")
+        packer = ZstdCompressor(level=1)
+        for batch in batches:
+            own = {set_hash(x): index_keys(x, loads, frequent_load) for x in shingle_sets(batch["text"])}
+            names, sizes = np.array(list(own), np.int64), [len(k) for k, _ in own.values()]
+            if not sum(sizes):
+                continue
+            key, place = (np.concatenate([x[i] for x in own.values()]) for i in (0, 1))
+            owner = np.repeat(np.arange(len(names)), sizes)
+            order = np.lexsort((names[owner], place, key))
+            key, place, owner = key[order], place[order], owner[order]
+            first = np.flatnonzero(np.diff(key, prepend=~key[:1]))
+            times = np.diff(np.append(first, len(key)))
+            centre = np.repeat(owner[first], times)
+            rest = np.ones(len(key), bool)
+            rest[first] = False
+            rest = np.flatnonzero(rest)
+            asked = dict(by_bucket((key[first] % np.uint64(buckets)).astype(np.int64)))
+            told = dict(by_bucket((mix(names[owner[rest]]) % np.uint64(buckets)).astype(np.int64)))
+            packets, none = [], np.zeros(0, np.int64)
+            for bucket in asked.keys() | told.keys():
+                ask, tell = asked.get(bucket, none), rest[told.get(bucket, none)]
+                at = first[ask]
+                packets.append((bucket, packer.compress(pickle.dumps((
+                    key[at], place[at].astype(np.int32), names[owner[at]], times[ask] > 1, key[tell], names[owner[tell]], names[centre[tell]])))))
+            yield pd.DataFrame(packets, columns=["bucket", "packet"])
+
+    def meet(packets: pd.DataFrame) -> pd.DataFrame:
+        from zstandard import ZstdDecompressor
+
+        parts = [pickle.loads(ZstdDecompressor().decompress(p)) for p in packets["packet"]]
+        key, place, name, met, *told = (np.concatenate([p[i] for p in parts]) for i in range(7))
+        order = np.lexsort((name, place, key))
+        key, name, met = key[order], name[order], met[order]
+        first = np.flatnonzero(np.diff(key, prepend=~key[:1]))
+        times = np.diff(np.append(first, len(key)))
+        met |= np.repeat(times > 1, times)
+        centre = np.repeat(name[first], times)
+        return pd.DataFrame({n: np.concatenate([x[met].view(np.int64), y.view(np.int64)]) for n, x, y in zip(("key", "set_id", "centre"), (key, name, centre), told)})
+
+    return docs.select("text").mapInPandas(index, "bucket int, packet binary").groupBy("bucket").applyInPandas(meet, "key long, set_id long, centre long")
 
 
 def _may_link(a: str, b: str) -> Column:
@@ -171,9 +211,34 @@ def _may_link(a: str, b: str) -> Column:
     return apart * (LEAST_OF + LEAST_SHARED) <= sizes * (LEAST_OF - LEAST_SHARED)
 
 
-def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose shingle sets really are similar enough."""
-    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _shingles(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
+    """``set_id`` and all ``shingles`` of the sets in ``pairs``, computed again from their texts."""
+    def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            own = list(shingle_sets(batch["text"]))
+            yield pd.DataFrame({"set_id": [set_hash(x) for x in own], "shingles": [x.tobytes() for x in own]})
+
+    wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
+    wanted = stored(sets.join(wanted, "set_id", "left_semi").select("doc_id").distinct(), "wanted-documents")
+    # Most texts are not wanted.  A table of hash cells, bounded whatever the corpus, spares them the shuffle.
+    cell = F.pmod(F.xxhash64("doc_id"), F.lit(WANTED_CELLS))
+    near = docs.join(F.broadcast(wanted.select(cell.alias("cell")).distinct()), cell == F.col("cell"), "left_semi")
+    return stored(near.join(wanted, "doc_id", "left_semi").select("text").mapInPandas(compute, "set_id long, shingles binary"), "shingles")
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``) whose shingle sets are similar enough: by their outlines first, then for certain."""
+    def likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            kept = []
+            for one, other, size in zip(batch["one"], batch["other"], batch["size"]):
+                one, other = np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)
+                bits = min(len(one), len(other))
+                apart = int(np.bitwise_count(folded(one, bits) ^ folded(other, bits)).sum())
+                kept.append(apart * (LEAST_OF + LEAST_SHARED) <= size * (LEAST_OF - LEAST_SHARED))
+            yield batch.loc[kept, ["a", "b"]]
+
+    def certain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             kept = []
             for one, other in zip(batch["one"], batch["other"]):
@@ -182,8 +247,13 @@ def _similar(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
                 kept.append(LEAST_OF * shared >= LEAST_SHARED * (len(both) - shared))
             yield batch.loc[kept, ["a", "b"]]
 
-    return (pairs.join(shingles.toDF("a", "one"), "a").join(shingles.toDF("b", "other"), "b")
-            .mapInPandas(compare, "a long, b long").distinct())
+    outlines = sets.select("set_id", "outline", "n_shingles")
+    close = (pairs.join(outlines.toDF("a", "one", "size_a"), "a").join(outlines.toDF("b", "other", "size_b"), "b")
+             .select("a", "b", "one", "other", (F.col("size_a") + F.col("size_b")).alias("size")).mapInPandas(likely, "a long, b long"))
+    close = stored(close, "likely-links")
+    shingles = _shingles(docs, sets, close)
+    return (close.join(shingles.toDF("a", "one"), "a").join(shingles.toDF("b", "other"), "b")
+            .mapInPandas(certain, "a long, b long").distinct())
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -201,30 +271,18 @@ def link_documents(docs: DataFrame) -> DataFrame:
     held = cells.toPandas()  # a row per cell
     loads[held["cell"].to_numpy(np.int64)] = held["load"]
     worded = described.where("n_shingles > 0 and doc_id is not null")
-    sets = stored(worded.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"), *[F.first(p).alias(p) for p in PARITY]), "distinct-sets")
-
-    entries = stored(index_sets(docs.where("doc_id is not null"), loads), "shingle-index")
-    centre = F.min(F.struct("place", "set_id"))
-    meeting = (entries.groupBy("key").agg(centre.alias("centre"), F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-               .where("low <> high").select("key", F.col("centre.set_id").alias("centre")))
-    met = stored(entries.join(meeting, "key").select("key", "set_id", "centre").distinct(), "shingle-meetings")
+    sets = stored(worded.groupBy("set_id").agg(F.min("doc_id").alias("doc_id"), F.first("n_shingles").alias("n_shingles"),
+                                                    F.first("outline").alias("outline"), *[F.first(p).alias(p) for p in PARITY]), "distinct-sets")
 
+    met = stored(meet_sets(docs.where("doc_id is not null"), loads), "shingle-meetings")
     facts = sets.select("set_id", F.struct("n_shingles", *PARITY).alias("facts"))
-    known = sets.join(met.select("set_id").distinct(), "set_id", "left_semi").select("doc_id").distinct()
-
-    def shingles_of(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            own = list(shingle_sets(batch["text"]))
-            yield pd.DataFrame({"set_id": [set_hash(x) for x in own], "shingles": [x.tobytes() for x in own]})
-
-    shingles = stored(docs.join(known, "doc_id", "left_semi").select("text").mapInPandas(shingles_of, "set_id long, shingles binary"), "shingles")
     starred = (met.where("set_id <> centre").select(F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b")).distinct()
                .join(facts.toDF("a", "facts_a"), "a").join(facts.toDF("b", "facts_b"), "b").where(_may_link("facts_a", "facts_b")).select("a", "b"))
-    links = stored(_similar(starred, shingles), "shingle-links")
+    links = stored(_similar(starred, sets, docs), "shingle-links")
 
     # Sets that met but are still in different groups: at each key, those outside its largest group against all others.
     groups = smallest_reachable(links)
-    placed = met.join(groups.toDF("set_id", "root"), "set_id", "left").select("key", "set_id", F.coalesce("root", "set_id").alias("root"))
+    placed = met.select("key", "set_id").distinct().join(groups.toDF("set_id", "root"), "set_id", "left").select("key", "set_id", F.coalesce("root", "set_id").alias("root"))
     largest = (placed.groupBy("key", "root").count().groupBy("key")
                .agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("groups")).where("groups > 1").drop("groups"))
     apart = stored(placed.join(largest, "key").join(facts, "set_id"), "sets-apart")
@@ -232,7 +290,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
     rest = apart.select("key", F.col("set_id").alias("b"), F.col("root").alias("root_b"), F.col("facts").alias("facts_b"), "largest")
     unmet = (stray.join(rest, "key").where((F.col("root_a") != F.col("root_b")) & ((F.col("root_b") == F.col("largest")) | (F.col("a") < F.col("b"))) & _may_link("facts_a", "facts_b"))
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = links.unionByName(_similar(unmet, shingles))
+    links = links.unionByName(_similar(unmet, sets, docs))
 
     # From sets to documents; a document with several texts links their sets.
     named = sets.select("set_id", F.col("doc_id").alias("name"))

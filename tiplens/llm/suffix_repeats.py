@@ -26,7 +26,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tiplens.llm.frames import order_key, shuffle_partitions, table
+from tiplens.llm.frames import by_bucket, order_key, shuffle_partitions, table
 from tiplens.llm.text_hashes import SpanHashes, mix, text_chunks
 
 MATCH = 100
@@ -150,13 +150,6 @@ def shared_anchors(docs: DataFrame) -> np.ndarray:
     return np.sort(rows["anchor"].to_numpy(np.int64).view(np.uint64))
 
 
-def _by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each bucket in use and the indices of its rows, in their order."""
-    order = np.argsort(bucket, kind="stable")
-    used, first = np.unique(bucket[order], return_index=True)
-    yield from zip(used.tolist(), np.split(order, first[1:]))
-
-
 def _met_windows(docs: DataFrame, buckets: int) -> DataFrame:
     """``id``, ``version`` and the ``starts`` of those windows of each text whose anchor occurs more than once.
 
@@ -175,9 +168,9 @@ def _met_windows(docs: DataFrame, buckets: int) -> DataFrame:
                 own_id, version, place = ids[row + text], versions[row + text], (start - bounds[text]).astype(np.int32)
                 value, first, same, times = np.unique(hashes.of(anchor, anchor + ANCHOR), return_index=True, return_inverse=True, return_counts=True)
                 known = np.flatnonzero(times[same] > 1)
-                told = dict(_by_bucket((mix(own_id[known]) % np.uint64(buckets)).astype(np.int64)))
+                told = dict(by_bucket((mix(own_id[known]) % np.uint64(buckets)).astype(np.int64)))
                 packets = []
-                for bucket, asked in _by_bucket((value % np.uint64(buckets)).astype(np.int64)):
+                for bucket, asked in by_bucket((value % np.uint64(buckets)).astype(np.int64)):
                     asked = asked[np.argsort(first[asked])]
                     at, own = first[asked], known[told.pop(bucket, np.zeros(0, np.int64))]
                     packets.append((bucket, ((value[asked] // np.uint64(buckets)).astype(np.uint32), times[asked] > 1, own_id[at], version[at], place[at], own_id[own], version[own], place[own])))
@@ -235,9 +228,9 @@ def _windows(docs: DataFrame, buckets: int, shared: np.ndarray) -> DataFrame:
                 old = old[np.argsort(start[old], kind="stable")]
                 begun = np.flatnonzero((np.diff(start[old], prepend=-1) != np.roll(count[old], 1)) | (np.arange(len(old)) % 64 == 0) | (count[old] > 1))
                 runs, length = old[begun], np.add.reduceat(count[old], begun) if len(old) else old
-                told = dict(_by_bucket((mix(own_id[runs]) % np.uint64(buckets)).astype(np.int64)))
+                told = dict(by_bucket((mix(own_id[runs]) % np.uint64(buckets)).astype(np.int64)))
                 packets, none = [], np.zeros(0, np.int64)
-                met = dict(_by_bucket((group[new] % np.uint64(buckets)).astype(np.int64)))
+                met = dict(by_bucket((group[new] % np.uint64(buckets)).astype(np.int64)))
                 for bucket in met.keys() | told.keys():
                     own, run = new[met.get(bucket, none)], told.get(bucket, none)
                     rows = np.concatenate([own, runs[run]])
