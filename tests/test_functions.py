@@ -110,3 +110,8 @@ def test_labels_are_native_expressions(spark):
     df = spark.createDataFrame([(1,)], "payment_type bigint")
     plan = plan_text(df.select(payment_label("payment_type"), ride_time_category(F.current_timestamp())))
     assert "BatchEvalPython" not in plan and "ArrowEvalPython" not in plan
+
+
+def test_null_time_gives_null_clock_text(spark):
+    df = spark.sql("SELECT CAST(NULL AS TIMESTAMP_NTZ) AS ts")
+    assert df.select(clock_text("ts")).first()[0] is None

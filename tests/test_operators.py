@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from tiplens.operators.cleaning import clean_trips, lowercase_columns, quarantine
 from tiplens.operators.distributions import box_outliers, box_stats, clip_at_quantile, tip_quantile
-from tiplens.operators.repeats import REPEAT_COL, copy_group, flag_repeat_candidates
 from tiplens.operators.sampling import cap_rows, sample_trips, size_matched_cohort, split_train_test
 from tiplens.operators.summaries import standard_summaries, tip_summary
 
@@ -68,11 +67,19 @@ def test_size_matched_cohort_counts(spark):
     assert size_matched_cohort(df, pay == 1, pay == 9).count() == 0
 
 
-def test_sample_is_repeatable(spark):
-    df = spark.range(0, 20000, numPartitions=4)
-    a = sorted(r.id for r in sample_trips(df, 0.1, 42).collect())
-    b = sorted(r.id for r in sample_trips(df, 0.1, 42).collect())
-    assert a == b and abs(len(a) - 2000) < 4 * (20000 * 0.09) ** 0.5
+def test_sample_does_not_depend_on_the_scan(spark, scratch_dir):
+    spark.range(0, 20000, numPartitions=3).write.parquet(f"{scratch_dir}/ids")
+    before, found, splits = spark.conf.get("spark.sql.files.maxPartitionBytes"), [], []
+    try:
+        for size in ("128m", "8k"):
+            spark.conf.set("spark.sql.files.maxPartitionBytes", size)
+            df = spark.read.parquet(f"{scratch_dir}/ids")
+            splits.append(df.rdd.getNumPartitions())
+            found.append(sorted(r.id for r in sample_trips(df.where("id >= 0"), 0.1, 42).collect()))
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+    assert splits[0] != splits[1] and found[0] == found[1]
+    assert abs(len(found[0]) - 2000) < 4 * (20000 * 0.09) ** 0.5
 
 
 def test_split_share_is_exact_and_disjoint(spark):
@@ -138,20 +145,3 @@ def test_timestamps_stay_wall_clock(spark):
         assert r.t == "02:30 AM" and r.c == "other"
     finally:
         spark.conf.set("spark.sql.session.timeZone", prev)
-
-
-def test_repeat_candidates_cover_every_copy(spark):
-    # Made-up rows: copies that differ only in NULLs, NaN or the sign of zero, and unique rows.
-    rows = [(1, 0.0, "a"), (1, -0.0, "a"), (None, float("nan"), None), (None, float("nan"), None),
-            (2, 1.5, "b"), (3, None, "c"), (3, None, "c"), (3, None, "c"), (4, 2.5, None)]
-    df = spark.createDataFrame(rows, "k int, x double, s string")
-    exact = df.groupBy(*df.columns).count()
-    marked = flag_repeat_candidates(spark, df)
-    assert marked.count() == len(rows)
-    copies = exact.where("count > 1").agg(F.sum("count")).first()[0]
-    assert marked.where(F.col(REPEAT_COL)).count() >= copies == 7
-    groups = marked.groupBy(copy_group(df.columns).alias("_row")).agg(F.count(F.lit(1)).alias("n"))
-    unique = groups.where(F.col("_row").isNull()).agg(F.sum("n")).first()[0] or 0
-    distinct = unique + groups.where(F.col("_row").isNotNull()).count()
-    assert distinct == exact.count() == 5
-    assert flag_repeat_candidates(spark, df, max_repeated=0) is None

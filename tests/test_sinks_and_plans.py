@@ -12,7 +12,7 @@ from tests.compare import assert_same, spark_rows
 from tests.conftest import data_root
 from tiplens.plans import quality, tip_summaries
 from tiplens.plans.common import prepared_yellow, raw_yellow
-from tiplens.sources.loader import load_months
+from tiplens.sources.loader import load_months, loaded_rows, rejected_rows
 from tiplens.sources.readers import read_with_schema
 from tiplens.sources.schemas import YELLOW_TRIPS
 
@@ -29,15 +29,26 @@ def test_load_months_resume_and_reload(spark, sf_small, scratch_dir):
     raw = raw_yellow(spark, sf_small)
     root = f"{scratch_dir}/by_month"
     load_months(spark, raw, root, months=["2021-03-01", "2020-01-01"])
-    first = spark.read.parquet(root).count()
+    first = loaded_rows(spark, root).count()
     loaded = load_months(spark, raw, root).count()
     again = load_months(spark, raw, root, months=["2020-01-01"], reload=True)
     expected = raw.where((F.col("tpep_pickup_datetime") >= F.lit("2020-01-01").cast("timestamp_ntz"))
                          & (F.col("tpep_pickup_datetime") < F.lit("2025-01-01").cast("timestamp_ntz")))
     assert 0 < first < loaded
     assert_same(spark_rows(again.drop("pickup_month")), spark_rows(expected))
-    rejects = spark.read.parquet(f"{root}/_rejects")
-    assert rejects.count() + again.count() == raw.count()
+    assert rejected_rows(spark, root).count() + again.count() == raw.count()
+
+
+def test_load_months_again_from_changed_data(spark, sf_small, scratch_dir):
+    raw, root = raw_yellow(spark, sf_small), f"{scratch_dir}/by_month"
+    months = ["2021-03-01", "2021-04-01"]
+    march = F.month("tpep_pickup_datetime") == 3
+    load_months(spark, raw, root, months)
+    doubled = raw.unionByName(raw).where(~march | F.isnull("tpep_pickup_datetime"))
+    got = load_months(spark, doubled, root, months, reload=True)
+    april = raw.where(F.trunc("tpep_pickup_datetime", "month") == "2021-04-01")
+    assert_same(spark_rows(got.drop("pickup_month")), spark_rows(april.unionByName(april)))
+    assert rejected_rows(spark, root).count() % 2 == 0
 
 
 def test_export_writes_each_summary(spark, sf_small, scratch_dir):
@@ -111,13 +122,3 @@ def test_collect_result_refuses_large_results(spark):
         assert "more than 10 rows" in str(e)
     else:
         raise AssertionError("large result collected")
-
-
-def test_repeat_jobs_agree_above_the_hash_bound(spark, scratch_dir):
-    odd = os.path.join(data_root(), "odd")
-    report = quality.data_quality_report(spark, odd)
-    assert report.agg(F.sum("repeated_rows")).first()[0] > 0
-    # A bound of zero repeated hashes sends both jobs down the all-column grouping.
-    assert_same(spark_rows(quality.data_quality_report(spark, odd, max_repeated=0)), spark_rows(report))
-    assert_same(spark_rows(quality.dedupe_trips(spark, odd, f"{scratch_dir}/full", max_repeated=0)),
-                spark_rows(quality.dedupe_trips(spark, odd, f"{scratch_dir}/hashed")))

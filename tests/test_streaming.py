@@ -197,3 +197,13 @@ def test_merging_follows_the_stream_progress(spark, scratch_dir):
     assert merged["clean"] == done
     raw = all_rows(spark, scratch_dir)
     assert_same(spark_rows(jobs.prepared_table(spark, out)), spark_rows(enrich_trips(clean_trips(raw))))
+
+
+def test_trips_outside_the_span_are_kept_as_rejects(spark, scratch_dir):
+    src, out = landing(spark, scratch_dir, 3), f"{scratch_dir}/out"
+    span = ("2024-05-06", "2024-05-07")
+    run(jobs.run_windowed_pickups(spark, src, out, f"{scratch_dir}/ckpt", span=span))
+    run(jobs.run_out_of_span(spark, src, out, f"{scratch_dir}/ckpt-rejects", span=span))
+    counted = sum(r.pickups for r in jobs.pickup_counts_table(spark, out).collect())
+    rejected = jobs.out_of_span_table(spark, out).count()
+    assert counted > 0 and rejected > 0 and counted + rejected == all_rows(spark, scratch_dir).count()

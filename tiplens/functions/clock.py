@@ -33,7 +33,7 @@ def clock_text(ts: Column | str) -> Column:
     h = F.hour(t)
     h12 = ((h + 11) % 12) + 1
     meridiem = F.when(h < 12, F.lit("AM")).otherwise(F.lit("PM"))
-    return F.format_string("%02d:%02d %s", h12, F.minute(t), meridiem)
+    return F.when(t.isNotNull(), F.format_string("%02d:%02d %s", h12, F.minute(t), meridiem))
 
 
 def parse_clock_time(text: Column | str) -> Column:

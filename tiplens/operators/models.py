@@ -33,8 +33,8 @@ MAX_FEATURE_DURATION_MIN = 180.0
 def trip_features(df: DataFrame, pickup_col: str = "tpep_pickup_datetime",
                   dropoff_col: str = "tpep_dropoff_datetime") -> DataFrame:
     """Append plain feature columns computed from a trip row:
-    ``f_duration`` (minutes, clamped to [0, 180]), ``f_hour`` (0-23),
-    ``f_weekday`` (0 Monday .. 6 Sunday), ``f_rate`` (rate code, NULL as 0),
+    ``f_duration`` (minutes, clamped to [0, 180]), ``f_hour`` (0-23, 24 for NULL),
+    ``f_weekday`` (0 Monday .. 6 Sunday, 7 for NULL), ``f_rate`` (rate code, NULL as 0),
     ``f_pu``/``f_do`` (zone ids, NULL as 0), ``f_payment`` (payment code,
     NULL as 0), ``f_passengers`` (NULL as 0) and ``f_fare_band`` (ten-dollar
     fare band, 0-25)."""
@@ -44,8 +44,8 @@ def trip_features(df: DataFrame, pickup_col: str = "tpep_pickup_datetime",
     fare_band = F.floor(F.col("fare_amount") / F.lit(10.0))
     return df.withColumns({
         "f_duration": F.coalesce(clamp, F.lit(0.0)),
-        "f_hour": F.hour(pickup_col).cast("double"),
-        "f_weekday": F.weekday(pickup_col).cast("double"),
+        "f_hour": F.coalesce(F.hour(pickup_col), F.lit(24)).cast("double"),
+        "f_weekday": F.coalesce(F.weekday(pickup_col), F.lit(7)).cast("double"),
         "f_rate": F.coalesce(F.col("ratecodeid"), F.lit(0)).cast("double"),
         "f_pu": F.coalesce(F.col("pulocationid"), F.lit(0)).cast("double"),
         "f_do": F.coalesce(F.col("dolocationid"), F.lit(0)).cast("double"),

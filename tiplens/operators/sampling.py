@@ -17,6 +17,8 @@ comes out of a shuffle before using these operators on it.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -25,9 +27,9 @@ _IDX = "_tl_idx"
 _OFFSET = "_tl_offset"
 _COUNT = "_tl_count"
 
-# The offsets table has one row (two longs) per input partition; broadcast
-# it up to this many partitions (about 30 MB), join it normally beyond.
-MAX_BROADCAST_PARTITIONS = 2_000_000
+# What tells the rows of files apart, and the steps in which a sample's share is counted.
+FILE_PLACE = ("_metadata.file_name", "_metadata.row_index")
+SAMPLE_STEPS = 1_000_000
 
 
 def with_partition_position(df: DataFrame) -> DataFrame:
@@ -50,9 +52,7 @@ def with_global_position(df: DataFrame) -> DataFrame:
     """Append ``_tl_pos``, a dense 0-based row number in partition order,
     without moving rows between partitions."""
     positioned = with_partition_position(df)
-    offsets = _partition_offsets(positioned)
-    if df.rdd.getNumPartitions() <= MAX_BROADCAST_PARTITIONS:
-        offsets = F.broadcast(offsets)
+    offsets = F.broadcast(_partition_offsets(positioned))  # 16 bytes per input partition
     return (positioned.join(offsets, _PART)
             .withColumn("_tl_pos", F.col(_OFFSET) + F.col(_IDX))
             .drop(_PART, _IDX, _OFFSET))
@@ -86,21 +86,21 @@ def size_matched_cohort(df: DataFrame, target: Column, baseline: Column) -> Data
     size = counts.agg(F.coalesce(F.sum("_base"), F.lit(0))).scalar()
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
     offsets = counts.select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
-    if df.rdd.getNumPartitions() <= MAX_BROADCAST_PARTITIONS:
-        offsets = F.broadcast(offsets)
     positioned = with_partition_position(df.where(target))
-    return (positioned.join(offsets, _PART)
+    return (positioned.join(F.broadcast(offsets), _PART)
             .where(F.col(_OFFSET) + F.col(_IDX) < size)
             .drop(_PART, _IDX, _OFFSET))
 
 
-def sample_trips(df: DataFrame, fraction: float = 0.1, seed: int = 42) -> DataFrame:
-    """Bernoulli sample: each row kept independently with ``fraction``.
+def sample_trips(df: DataFrame, fraction: float = 0.1, seed: int = 42, row_id: Sequence[str] = FILE_PLACE) -> DataFrame:
+    """Bernoulli sample: each row is kept with probability ``fraction``.
 
-    Repeatable for the same input and partitioning (each partition draws from
-    its own seeded generator, so a recomputed partition draws the same rows).
+    A seeded hash of ``row_id`` decides.  By default that is the row's file and
+    its place there, so the same files and seed give the same rows however the
+    scan is split.  ``df`` must then come from files with no shuffle in between.
     """
-    return df.sample(withReplacement=False, fraction=fraction, seed=seed)
+    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in row_id]), F.lit(SAMPLE_STEPS))
+    return df.where(draw < F.lit(round(fraction * SAMPLE_STEPS)))
 
 
 def split_train_test(df: DataFrame, test_share: float = 0.2) -> tuple[DataFrame, DataFrame]:

@@ -8,8 +8,6 @@ from pyspark.sql import functions as F
 from tiplens import presets
 from tiplens.functions.clock import hour_start, month_start
 from tiplens.operators.cleaning import has_passengers, non_negative
-from tiplens.operators.lookups import BROADCAST_MAX_ROWS
-from tiplens.operators.repeats import REPEAT_COL, copy_group, flag_repeat_candidates
 from tiplens.plans import sql_text as q
 from tiplens.plans.common import raw_yellow
 from tiplens.sources.sinks import write_mode, write_table
@@ -30,16 +28,12 @@ def over_cap(caps=presets.CLEANING_CAPS):
     return F.coalesce(cond, F.lit(False))
 
 
-def data_quality_report(spark: SparkSession, data_dir: str, max_repeated: int = BROADCAST_MAX_ROWS) -> DataFrame:
+def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly counts of raw rows breaking each rule (a row counts in every
     rule it breaks) plus exact repeats.
 
-    Repeats are exact.  A hash pass marks the rows whose hash repeats; one
-    more scan then groups by month and, for those rows only, the whole row.
-    Unique rows combine map-side into one partial row per month, so only
-    candidate copies are shuffled whole.  Above the bound on repeated hashes
-    the job groups every row on all columns instead.  A month's roll-up
-    adds the rule counts and the copies beyond the first of each row.
+    Every row is grouped on all its columns once, which tells exact repeats
+    for certain; the rules are then judged once per distinct row.
     """
     raw = raw_yellow(spark, data_dir)
     pickup, dropoff = F.col("tpep_pickup_datetime"), F.col("tpep_dropoff_datetime")
@@ -57,19 +51,11 @@ def data_quality_report(spark: SparkSession, data_dir: str, max_repeated: int =
         "total_mismatch": F.coalesce(F.abs(F.col("total_amount") - parts) > F.lit(0.005), F.lit(False)),
     }
     month = month_start("tpep_pickup_datetime").alias("month")
-    marked = flag_repeat_candidates(spark, raw, max_repeated)
-    if marked is None:
-        distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
-        groups = distinct_rows.select(
-            month, "_n", (F.col("_n") - 1).alias("_extra"),
-            *[F.when(F.coalesce(v, F.lit(False)), F.col("_n")).otherwise(F.lit(0)).alias(k)
-              for k, v in flags.items()])
-    else:
-        groups = marked.groupBy(month, copy_group(raw.columns).alias("_row")).agg(
-            F.count(F.lit(1)).alias("_n"),
-            *[F.count_if(F.coalesce(v, F.lit(False))).alias(k) for k, v in flags.items()])
-        groups = groups.withColumn(
-            "_extra", F.when(F.col("_row").isNotNull(), F.col("_n") - 1).otherwise(F.lit(0)))
+    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("_n"))
+    groups = distinct_rows.select(
+        month, "_n", (F.col("_n") - 1).alias("_extra"),
+        *[F.when(F.coalesce(v, F.lit(False)), F.col("_n")).otherwise(F.lit(0)).alias(k)
+          for k, v in flags.items()])
     return groups.groupBy("month").agg(
         F.sum("_n").alias("raw_rows"),
         F.sum("_extra").alias("repeated_rows"),
@@ -78,24 +64,14 @@ def data_quality_report(spark: SparkSession, data_dir: str, max_repeated: int =
 
 
 def dedupe_trips(spark: SparkSession, data_dir: str, out_path: str | None = None,
-                 replace: bool = False, max_repeated: int = BROADCAST_MAX_ROWS) -> DataFrame:
+                 replace: bool = False) -> DataFrame:
     """One row per distinct raw row with its number of copies, written as a table.
 
     Rows are compared on every column, NULL equal to NULL and NaN equal to
-    NaN.  A hash pass marks the rows whose hash repeats: the others are
-    unique and pass straight to the output with one copy, and only the
-    candidates are grouped on all columns, so the shuffle carries copies,
-    not the whole table.  Above the bound on repeated hashes every row is
-    grouped instead.  Each group is one distinct row, so no group is large
-    even when many rows repeat."""
+    NaN.  Each group is one distinct row, so no group is large even when many
+    rows repeat, and copies read by one task are combined before the shuffle."""
     raw = raw_yellow(spark, data_dir)
-    marked = flag_repeat_candidates(spark, raw, max_repeated)
-    if marked is None:
-        distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n_copies"))
-    else:
-        unique = marked.where(~F.col(REPEAT_COL)).select(*raw.columns, F.lit(1).cast("bigint").alias("n_copies"))
-        copies = marked.where(F.col(REPEAT_COL)).groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n_copies"))
-        distinct_rows = unique.unionByName(copies)
+    distinct_rows = raw.groupBy(*raw.columns).agg(F.count(F.lit(1)).alias("n_copies"))
     path = out_path or scratch_path(spark, "deduplicated_yellow_trips")
     write_table(distinct_rows, path, mode=write_mode(replace))
     return spark.read.parquet(path)
@@ -125,11 +101,14 @@ def busiest_hours_by_zone(spark: SparkSession, data_dir: str, top: int = 3) -> D
 def load_yellow_months(spark: SparkSession, data_dir: str, table_path: str | None = None,
                        months: list[str] | None = None) -> DataFrame:
     """Load yellow trips month by month into a table partitioned by
-    ``pickup_month``; see ``tiplens.sources.loader``."""
+    ``pickup_month``; see ``tiplens.sources.loader``.
+
+    Months named in ``months`` are loaded again; otherwise only those not yet
+    loaded are."""
     from tiplens.sources.loader import load_months
 
     root = table_path or scratch_path(spark, "yellow_trips_by_month")
-    return load_months(spark, raw_yellow(spark, data_dir), root, months)
+    return load_months(spark, raw_yellow(spark, data_dir), root, months, reload=months is not None)
 
 
 # DuckDB SQL stating what the jobs above return, over the same tables.

@@ -1,15 +1,16 @@
 """Idempotent, resumable month-by-month loads into a month-partitioned table.
 
-Each month is written with dynamic partition overwrite, so loading a month
-again replaces exactly that month's partition and never adds copies.  After
-a month's write commits, a row in the marker table ``<root>/_loaded``
-records it; a resumed run skips months already marked, and a month
-interrupted before its marker is simply loaded again (its partial partition
-is replaced).  Rows
-whose pickup falls outside the covered span, or is NULL, go to a reject
-table ``<root>/_rejects`` instead, partitioned by pickup year and replaced
-year by year in the same way.  Only partitions this loader wrote are ever
-replaced.
+All pending months are written in one scan with dynamic partition overwrite,
+so loading a month again replaces exactly that month's partition and never adds
+copies.  Every written month also gets a row of nulls, so that a month which
+has become empty replaces its old partition too; ``loaded_rows`` leaves those
+rows out.  After the write commits, the marker table ``<root>/_loaded`` records
+the months; a resumed run skips months already marked, and months interrupted
+before their markers are simply loaded again.
+
+Rows whose pickup falls outside the covered span, or is NULL, go to a reject
+table instead, under ``<root>/_rejects``: each load writes all of them to a
+folder of its own, and ``rejected_rows`` reads the latest.
 """
 
 from __future__ import annotations
@@ -59,39 +60,43 @@ def _mark_loaded(spark: SparkSession, root: str, months: list[str]) -> None:
     marks.coalesce(1).write.mode("append").parquet(_marker_path(root))
 
 
-def load_month_batch(spark: SparkSession, raw: DataFrame, root: str, months: list[str],
-                     pickup: str = "tpep_pickup_datetime") -> None:
-    """(Re)load ``months`` in one job: replace their partitions, then mark
-    each loaded.  A failure before the markers leaves them pending, and the
-    next run replaces whatever partial partitions the failed run left."""
-    if not months:
-        return
-    month_dates = [F.lit(m).cast("date") for m in months]
-    lo = F.lit(min(months)).cast("timestamp_ntz")
-    hi = F.add_months(F.lit(max(months)).cast("date"), 1).cast("timestamp_ntz")
-    in_range = (F.col(pickup) >= lo) & (F.col(pickup) < hi)
-    rows = raw.where(_in_span(pickup) & in_range & month_start(pickup).isin(month_dates))
-    write_table(rows.withColumn("pickup_month", month_start(pickup)), root, partition_by=["pickup_month"],
-                mode="overwrite", dynamic=True)
-    _mark_loaded(spark, root, months)
+def loaded_rows(spark: SparkSession, root: str, pickup: str = "tpep_pickup_datetime") -> DataFrame:
+    """The loaded trips with ``pickup_month``."""
+    return spark.read.parquet(root).where(F.col(pickup).isNotNull()).withColumn("pickup_month", F.col("pickup_month").cast("date"))
+
+
+def _reject_loads(spark: SparkSession, root: str) -> int:
+    try:
+        return (spark.read.parquet(f"{root}/_rejects").agg(F.max("load")).first()[0] or 0)
+    except AnalysisException:
+        return 0
+
+
+def rejected_rows(spark: SparkSession, root: str) -> DataFrame:
+    """Rows outside the covered span or without a pickup time, as of the latest load."""
+    kept = spark.read.parquet(f"{root}/_rejects").where(F.col("load") == _reject_loads(spark, root))
+    return kept.where("not is_header").drop("load", "is_header")
 
 
 def load_months(spark: SparkSession, raw: DataFrame, root: str, months: list[str] | None = None,
-                pickup: str = "tpep_pickup_datetime", reload: bool = False,
-                months_per_job: int = 12) -> DataFrame:
-    """Load ``months`` (default: every month of the span) not yet loaded,
-    write the out-of-span rejects, and return the loaded table.
-
-    Pending months are loaded ``months_per_job`` at a time, each group in
-    one scan; the time-range predicate is pushed into the Parquet scan, so
-    row groups outside the group's months are skipped by their statistics.
+                pickup: str = "tpep_pickup_datetime", reload: bool = False) -> DataFrame:
+    """Load ``months`` (default: every month of the span) and return the loaded table.
+
+    Months loaded before are skipped unless ``reload`` is set.  One scan writes
+    all pending months and one more the rejects.
     """
     root = root.rstrip("/")
     wanted = span_months() if months is None else list(months)
     done = set() if reload else loaded_months(spark, root)
     pending = [m for m in wanted if m not in done]
-    for i in range(0, len(pending), months_per_job):
-        load_month_batch(spark, raw, root, pending[i:i + months_per_job], pickup)
-    rejects = raw.where(~F.coalesce(_in_span(pickup), F.lit(False))).withColumn("pickup_year", F.year(pickup))
-    write_table(rejects, f"{root}/_rejects", partition_by=["pickup_year"], mode="overwrite", dynamic=True)
-    return spark.read.parquet(root).select(*raw.columns, F.col("pickup_month").cast("date").alias("pickup_month"))
+    if pending:
+        month = month_start(pickup)
+        rows = raw.where(_in_span(pickup) & month.isin([F.lit(m).cast("date") for m in pending])).withColumn("pickup_month", month)
+        headers = spark.createDataFrame([(m,) for m in pending], "month string").select(F.col("month").cast("date").alias("pickup_month"))
+        write_table(rows.unionByName(headers, allowMissingColumns=True), root, partition_by=["pickup_month"], mode="overwrite", dynamic=True)
+        _mark_loaded(spark, root, pending)
+    rejects = raw.where(~F.coalesce(_in_span(pickup), F.lit(False))).withColumn("is_header", F.lit(False))
+    header = spark.createDataFrame([(True,)], "is_header boolean")
+    write_table(rejects.unionByName(header, allowMissingColumns=True).withColumn("load", F.lit(_reject_loads(spark, root) + 1)),
+                f"{root}/_rejects", partition_by=["load"], mode="append")
+    return loaded_rows(spark, root, pickup).select(*raw.columns, "pickup_month")

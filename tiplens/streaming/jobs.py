@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tiplens import presets
 from tiplens.plans import sql_text as _q
 from tiplens.sources.schemas import YELLOW_TRIPS
 from tiplens.sources.workspace import scratch_path
@@ -67,12 +68,24 @@ def run_dedupe(spark: SparkSession, source: str, out_path: str, checkpoint: str,
 
 def run_windowed_pickups(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
                          watermark: str = "1 day", trigger_once: bool = True,
-                         max_files_per_trigger: int | None = None):
+                         max_files_per_trigger: int | None = None,
+                         span: tuple[str, str] = (presets.SPAN_START, presets.SPAN_END)):
+    """Hourly pickups per zone of trips within ``span``; give a live stream a span that reaches past today."""
     trips = st.read_trip_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    return st.windowed_counts(st.windowed_pickups(trips, watermark), out_dir, checkpoint,
+    return st.windowed_counts(st.windowed_pickups(trips, watermark, span=span), out_dir, checkpoint,
                               trigger_once=trigger_once)
 
 
+def run_out_of_span(spark: SparkSession, source: str, out_dir: str, checkpoint: str, trigger_once: bool = True,
+                    span: tuple[str, str] = (presets.SPAN_START, presets.SPAN_END)):
+    """The trips that ``run_windowed_pickups`` leaves out, to ``<out_dir>/rejects``."""
+    return st.write_rejects(st.read_trip_stream(spark, source), out_dir, checkpoint, span, trigger_once=trigger_once)
+
+
+def out_of_span_table(spark: SparkSession, out_dir: str) -> DataFrame:
+    return st.read_batches(spark, f"{out_dir.rstrip('/')}/rejects", RAW_COLUMNS)
+
+
 def prepared_table(spark: SparkSession, out_dir: str) -> DataFrame:
     """The prepared trips a ``run_prepare`` stream has written."""
     from tiplens.operators.enrich import enrich_trips
@@ -175,9 +188,11 @@ def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def stream_windowed_pickups_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly pickups per zone from a stream with a one-day watermark."""
+    """Hourly pickups per zone from a stream with a one-day watermark; trips outside the span go to a reject table."""
     out, ckpt = _folders(spark, "stream_windowed_pickups")
-    _finish(run_windowed_pickups(spark, arriving_files(data_dir, "yellow_trips"), out, ckpt))
+    source = arriving_files(data_dir, "yellow_trips")
+    _finish(run_windowed_pickups(spark, source, out, ckpt))
+    _finish(run_out_of_span(spark, source, out, f"{ckpt}-rejects"))
     return pickup_counts_table(spark, out)
 
 

@@ -264,9 +264,9 @@ def dedupe_stream(trips: DataFrame, out_path: str, checkpoint: str, trigger_once
     return writer.trigger(availableNow=True).start() if trigger_once else writer.start()
 
 
-def in_span(pickup: str = YELLOW_PICKUP) -> F.Column:
+def in_span(pickup: str = YELLOW_PICKUP, span: tuple[str, str] = (presets.SPAN_START, presets.SPAN_END)) -> F.Column:
     p = F.col(pickup)
-    return (p >= F.lit(presets.SPAN_START).cast("timestamp_ntz")) & (p < F.lit(presets.SPAN_END).cast("timestamp_ntz"))
+    return F.coalesce((p >= F.lit(span[0]).cast("timestamp_ntz")) & (p < F.lit(span[1]).cast("timestamp_ntz")), F.lit(False))
 
 
 def hourly_pickups(trips: DataFrame, pickup: str = YELLOW_PICKUP) -> DataFrame:
@@ -274,7 +274,8 @@ def hourly_pickups(trips: DataFrame, pickup: str = YELLOW_PICKUP) -> DataFrame:
     return trips.select(hour_start(pickup).alias("hour_start"), "pulocationid")
 
 
-def windowed_pickups(trips: DataFrame, watermark: str = "1 day", pickup: str = YELLOW_PICKUP) -> DataFrame:
+def windowed_pickups(trips: DataFrame, watermark: str = "1 day", pickup: str = YELLOW_PICKUP,
+                     span: tuple[str, str] = (presets.SPAN_START, presets.SPAN_END)) -> DataFrame:
     """Hourly pickups per zone with an event-time watermark.
 
     Every row less late than ``watermark`` (behind the latest pickup seen)
@@ -284,14 +285,14 @@ def windowed_pickups(trips: DataFrame, watermark: str = "1 day", pickup: str = Y
     may still be counted while their hour is in the state, and are dropped
     once it has left.
 
-    Pickups outside the covered span are removed first, as one wrong-year
-    clock would otherwise move the watermark years ahead."""
+    Pickups outside ``span`` are left out, as one wrong-year clock would
+    otherwise move the watermark years ahead; ``write_rejects`` keeps them."""
     # Watermarks need a zoned timestamp: read the wall-clock pickup as UTC,
     # so its hour windows are the wall-clock hours whatever the session zone.
     # The zone-less hour is carried along as the output key; it never splits
     # a window, as both name the same hour.
     event_time = F.timestamp_seconds(F.unix_timestamp(F.col(pickup)))
-    timed = trips.where(in_span(pickup)).select(event_time.alias("event_time"), hour_start(pickup).alias("hour_start"),
+    timed = trips.where(in_span(pickup, span)).select(event_time.alias("event_time"), hour_start(pickup).alias("hour_start"),
                                                 "pulocationid")
     windows = timed.withWatermark("event_time", watermark).groupBy(
         F.window("event_time", "1 hour").alias("w"), "hour_start", "pulocationid").agg(
@@ -308,6 +309,17 @@ def windowed_counts(windows: DataFrame, out_dir: str, checkpoint: str, trigger_o
     return _start(windows, checkpoint, handle, "update", trigger_once, None)
 
 
+def write_rejects(trips: DataFrame, out_dir: str, checkpoint: str, span: tuple[str, str],
+                  pickup: str = YELLOW_PICKUP, trigger_once: bool = True) -> StreamingQuery:
+    """Arriving trips whose pickup is NULL or outside ``span``, to ``<out_dir>/rejects``."""
+    rejects = f"{out_dir.rstrip('/')}/rejects"
+
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        write_batch_partition(batch, rejects, batch_id)
+
+    return _start(trips.where(~in_span(pickup, span)), checkpoint, handle, "append", trigger_once, None)
+
+
 def prepared_stream(trips: DataFrame) -> DataFrame:
     """Clean, labelled and enriched trips, row by row (no state)."""
     from tiplens.operators.cleaning import clean_trips
