@@ -19,11 +19,11 @@ from tiplens.llm.frames import order_key, table
 from tiplens.llm.text_hashes import LOWER, SpanHashes, runs, text_chunks
 
 #: Words and their beginnings of these many bytes are hashed to this many cells.
-BEGINNINGS, CELLS = (4, 5, 6), 1 << 22
+BEGINNINGS, CELLS = (3, 4, 5, 6, 8), 1 << 22
 #: Cells that the classifier looks at: those that tell toxic from unlabelled texts best.
 CHOSEN_CELLS = 2048
 #: Standard errors by which a cell's share of toxic texts must exceed that of all texts.
-LEAST_TELLING = 4.0
+LEAST_TELLING = 2.0
 STEPS, RATE, DECAY = 400, 0.05, 1e-3
 IS_LETTER = np.array([b >= 128 or chr(b).isalnum() for b in range(256)])
 
@@ -130,7 +130,7 @@ def train_model(docs: DataFrame, labels: DataFrame, fit_rows: int = 4000, seed:
     picked = toxic.unionByName(unlabelled)  # at most three times fit_rows ids
     rows = docs.select("doc_id", "text").join(F.broadcast(picked), "doc_id").select("text", "toxic").mapInPandas(cells_of, "toxic boolean, cells binary").toPandas()
     rows = rows.sort_values("cells", ignore_index=True)
-    own = [np.frombuffer(x, "<i4").astype(np.int64) for x in rows["cells"]]
+    own = [np.frombuffer(x, "<i4") for x in rows["cells"]]
     return fit_model([x for x, t in zip(own, rows["toxic"]) if t], [x for x, t in zip(own, rows["toxic"]) if not t], prior)
 
 
