@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiplens.llm.frames import numbered, order_key, stored, table
-from tiplens.llm.tokens import TextEncoder
+from tiplens.llm.tokens import shared_encoder
 
 #: A window is planned in so many steps of length.
 STEPS = 128
@@ -90,7 +90,7 @@ def cut_documents(docs: DataFrame, tokenizer: str, end_id: int, window: int) ->
     """Encode whole texts, append ``end_id`` and cut at full windows: ``doc_id``, ``start``, ``length``,
     ``ids_crc32`` and ``doc_tokens`` per piece."""
     def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = TextEncoder(tokenizer), np.uint32(end_id).tobytes()
+        encoder, end = shared_encoder(tokenizer), np.uint32(end_id).tobytes()
         for batch in batches:
             found = []
             for row, ids in enumerate(encoder.encode(batch["text"])):

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiplens.llm.frames import shuffle_partitions, table
-from tiplens.llm.tokens import TextEncoder
+from tiplens.llm.tokens import shared_encoder
 from tiplens.sources.workspace import scratch_path
 
 BLOCK = 256
@@ -82,7 +82,7 @@ def write_token_file(docs: DataFrame, path: str, tokenizer: str, end_id: int) ->
     file.  ``tokenizer`` is a file that every worker can read.
     """
     def pages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder, end = TextEncoder(tokenizer), np.uint32(end_id).tobytes()
+        encoder, end = shared_encoder(tokenizer), np.uint32(end_id).tobytes()
         segment, first, names, held = TaskContext.get().partitionId(), 0, [], []
 
         def page() -> pd.DataFrame:

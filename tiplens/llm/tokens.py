@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import os
 from collections.abc import Iterable, Iterator
+from functools import lru_cache
+from itertools import chain, filterfalse
 
 #: Characters of text taken at a time, and characters of distinct words remembered per process.
 TEXT_CHARS = 1 << 20
@@ -45,9 +47,9 @@ class TextEncoder:
             self.known, self.room = {}, WORD_CHARS
         cut = [text.split(" ") for text in texts]
         heads = [words.pop(0) for words in cut]
-        self._learn(set().union(*cut).difference(self.known))
+        self._learn(set(filterfalse(self.known.__contains__, chain.from_iterable(cut))))
         for text, head, first, words in zip(texts, heads, self._ids(heads), cut):
-            found = [self.known[w] for w in words]
+            found = list(map(self.known.__getitem__, words))
             if None in found or words and head[-1:].isspace():
                 yield next(self._ids([text]))
             else:
@@ -64,3 +66,9 @@ class TextEncoder:
                 some, size = [], 0
         if some:
             yield from self._encode_some(some)
+
+
+@lru_cache(maxsize=2)
+def shared_encoder(path: str) -> TextEncoder:
+    """One encoder per process, so that the tasks a worker runs share the words already known."""
+    return TextEncoder(path)
