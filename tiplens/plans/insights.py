@@ -173,14 +173,15 @@ def tips_by_season(spark: SparkSession, data_dir: str) -> DataFrame:
 def monthly_tip_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly tip level with the change from the same month a year earlier.
 
-    The monthly table is tiny (one row per month), so the year-over-year
-    self-join runs on aggregates, never on trips.
+    The trips are read once.  Last year's value comes from a window over the
+    monthly rows, of which there is one per month.
     """
     clean = clean_yellow(spark, data_dir)
     monthly = clean.groupBy(month_start("tpep_pickup_datetime").alias("month")).agg(
         F.count(F.lit(1)).alias("trip_count"), F.avg("tip_amount").alias("avg_tip"), tip_share_of_fare())
-    prior = monthly.select(F.add_months("month", 12).alias("month"), F.col("avg_tip").alias("prior_year_avg_tip"))
-    return monthly.join(prior, "month", "left").select(
+    year_before = Window.orderBy(F.year("month") * 12 + F.month("month")).rangeBetween(-12, -12)
+    prior = F.when(F.col("month").isNotNull(), F.max("avg_tip").over(year_before))
+    return monthly.withColumn("prior_year_avg_tip", prior).select(
         "month", "trip_count", "avg_tip", "avg_tip_pct", "prior_year_avg_tip",
         (F.col("avg_tip") - F.col("prior_year_avg_tip")).alias("yoy_change"))
 
