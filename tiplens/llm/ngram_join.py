@@ -226,34 +226,56 @@ def _shingles(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     return stored(near.join(wanted, "doc_id", "left_semi").select("text").mapInPandas(compute, "set_id long, shingles binary"), "shingles")
 
 
-def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of ``pairs`` (``a``, ``b``) whose shingle sets are similar enough: by their outlines first, then for certain."""
-    def likely(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``, ``bond``) whose outlines leave room for a link, with ``gap``, the share in which they differ."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            kept = []
+            gaps = []
             for one, other, size in zip(batch["one"], batch["other"], batch["size"]):
                 one, other = np.frombuffer(one, np.uint8), np.frombuffer(other, np.uint8)
                 bits = min(len(one), len(other))
                 apart = int(np.bitwise_count(folded(one, bits) ^ folded(other, bits)).sum())
-                kept.append(apart * (LEAST_OF + LEAST_SHARED) <= size * (LEAST_OF - LEAST_SHARED))
-            yield batch.loc[kept, ["a", "b"]]
+                gaps.append(apart / size if apart * (LEAST_OF + LEAST_SHARED) <= size * (LEAST_OF - LEAST_SHARED) else None)
+            yield batch[["a", "b", "bond"]].assign(gap=np.array(gaps, float)).dropna()
 
-    def certain(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    outlines = sets.select("set_id", "outline", "n_shingles")
+    close = (pairs.join(outlines.toDF("a", "one", "size_a"), "a").join(outlines.toDF("b", "other", "size_b"), "b")
+             .select("a", "b", "bond", "one", "other", (F.col("size_a") + F.col("size_b")).alias("size"))
+             .mapInPandas(compare, "a long, b long, bond long, gap double"))
+    return stored(close, "likely-links")
+
+
+def _certain(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
+    """Those of ``pairs`` (``a``, ``b``, ``bond``) whose shingle sets are similar enough."""
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             kept = []
             for one, other in zip(batch["one"], batch["other"]):
                 both = np.sort(np.concatenate([np.frombuffer(one, np.uint64), np.frombuffer(other, np.uint64)]))
                 shared = int((both[1:] == both[:-1]).sum())
                 kept.append(LEAST_OF * shared >= LEAST_SHARED * (len(both) - shared))
-            yield batch.loc[kept, ["a", "b"]]
+            yield batch.loc[kept, ["a", "b", "bond"]]
 
-    outlines = sets.select("set_id", "outline", "n_shingles")
-    close = (pairs.join(outlines.toDF("a", "one", "size_a"), "a").join(outlines.toDF("b", "other", "size_b"), "b")
-             .select("a", "b", "one", "other", (F.col("size_a") + F.col("size_b")).alias("size")).mapInPandas(likely, "a long, b long"))
-    close = stored(close, "likely-links")
+    others = shingles.toDF("b", "other").join(pairs.select("b").distinct(), "b", "left_semi")
+    return (pairs.select("a", "b", "bond").join(shingles.toDF("a", "one"), "a").join(others, "b")
+            .mapInPandas(compare, "a long, b long, bond long").distinct())
+
+
+def _similar(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
+    """Links among ``pairs`` (``a``, ``b``, ``bond``) that connect all that their links connect.
+
+    Pairs of one ``bond`` join the same two groups, so one link of it is enough.
+    The pair with the closest outlines is tried first, the others of a bond only
+    if that one is no link.
+    """
+    close = _likely(pairs, sets)
     shingles = _shingles(docs, sets, close)
-    return (close.join(shingles.toDF("a", "one"), "a").join(shingles.toDF("b", "other"), "b")
-            .mapInPandas(certain, "a long, b long").distinct())
+    closest = stored(close.groupBy("bond").agg(F.min_by(F.struct("a", "b"), "gap").alias("pair")).select("pair.*", "bond"), "closest-pairs")
+    links = stored(_certain(closest, shingles), "closest-links")
+    others = stored(close.join(closest, ["a", "b"], "left_anti").join(links, "bond", "left_anti"), "other-pairs")
+    if not others.isEmpty():
+        links = links.unionByName(_certain(others, shingles))
+    return links.select("a", "b")
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
@@ -277,19 +299,22 @@ def link_documents(docs: DataFrame) -> DataFrame:
     met = stored(meet_sets(docs.where("doc_id is not null"), loads), "shingle-meetings")
     facts = sets.select("set_id", F.struct("n_shingles", *PARITY).alias("facts"))
     starred = (met.where("set_id <> centre").select(F.least("set_id", "centre").alias("a"), F.greatest("set_id", "centre").alias("b")).distinct()
-               .join(facts.toDF("a", "facts_a"), "a").join(facts.toDF("b", "facts_b"), "b").where(_may_link("facts_a", "facts_b")).select("a", "b"))
+               .join(facts.toDF("a", "facts_a"), "a").join(facts.toDF("b", "facts_b"), "b").where(_may_link("facts_a", "facts_b"))
+               .select("a", "b", F.xxhash64("a", "b").alias("bond")))
     links = stored(_similar(starred, sets, docs), "shingle-links")
 
     # Sets that met but are still in different groups: at each key, those outside its largest group against all others.
     groups = smallest_reachable(links)
-    placed = met.select("key", "set_id").distinct().join(groups.toDF("set_id", "root"), "set_id", "left").select("key", "set_id", F.coalesce("root", "set_id").alias("root"))
+    placed = stored(met.select("key", "set_id").join(groups.toDF("set_id", "root"), "set_id", "left")
+                    .select("key", "set_id", F.coalesce("root", "set_id").alias("root")), "sets-placed")
     largest = (placed.groupBy("key", "root").count().groupBy("key")
                .agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("groups")).where("groups > 1").drop("groups"))
-    apart = stored(placed.join(largest, "key").join(facts, "set_id"), "sets-apart")
+    apart = stored(placed.join(largest, "key").distinct().join(facts, "set_id"), "sets-apart")
     stray = apart.where("root <> largest").select("key", F.col("set_id").alias("a"), F.col("root").alias("root_a"), F.col("facts").alias("facts_a"))
     rest = apart.select("key", F.col("set_id").alias("b"), F.col("root").alias("root_b"), F.col("facts").alias("facts_b"), "largest")
     unmet = (stray.join(rest, "key").where((F.col("root_a") != F.col("root_b")) & ((F.col("root_b") == F.col("largest")) | (F.col("a") < F.col("b"))) & _may_link("facts_a", "facts_b"))
-             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+             .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
+                     F.xxhash64(F.least("root_a", "root_b"), F.greatest("root_a", "root_b")).alias("bond")).distinct())
     links = links.unionByName(_similar(unmet, sets, docs))
 
     # From sets to documents; a document with several texts links their sets.
