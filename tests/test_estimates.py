@@ -7,8 +7,11 @@ from __future__ import annotations
 import bisect
 import math
 
+import numpy as np
+
 from tests.conftest import duck_for
-from tiplens.plans import estimates, fleets, tip_models, tip_summaries
+from tiplens.functions.clock import ride_time_category
+from tiplens.plans import estimates, factors, fleets, tip_models, tip_summaries
 from tiplens.plans.sql_text import CLEAN_YELLOW, YELLOW, payment_label
 
 
@@ -134,3 +137,25 @@ def test_dispute_model_bands(spark, sf_small):
     rows = tip_models.dispute_risk_model(spark, sf_small).collect()
     assert rows and all(0 <= r.predicted_rate <= 1 for r in rows)
     assert len({r.auc for r in rows}) == 1
+
+
+def test_adjusted_tip_effects_match_least_squares(spark, sf_small):
+    """The same fit, made by numpy from the joined trips themselves."""
+    got = {r.factor: r for r in factors.adjusted_tip_effects(spark, sf_small).collect()}
+    wet = duck_for(sf_small).execute("""SELECT date_trunc('hour', obs_time), max(precip_in) > 0 FROM weather_hourly
+        WHERE station_id = 'WX01' AND precip_in IS NOT NULL GROUP BY 1""").fetchall()
+    wet = dict(wet)
+    rows = []
+    for t in factors.trip_context_table(spark, sf_small).withColumn("rush", ride_time_category("tpep_pickup_datetime") != "other").where("payment_type = 1").collect():
+        rain = wet.get(t.tpep_pickup_datetime.replace(minute=0, second=0, microsecond=0))
+        if None not in (rain, t.pickup_income, t.ratecodeid):
+            rows.append((t.tip_amount, 1, t.fare_amount, t.trip_distance, t.passenger_count, t.ratecodeid in (2, 3), t.rush,
+                         t.holiday_name is not None, rain, t.pickup_income / 10_000))
+    data = np.array(rows, float)
+    y, x = data[:, 0], data[:, 1:]
+    effects = np.linalg.lstsq(x, y, rcond=None)[0]
+    noise = ((y - x @ effects) ** 2).sum() / (len(y) - x.shape[1])
+    errors = np.sqrt(noise * np.diag(np.linalg.inv(x.T @ x)))
+    assert got["intercept"].n == len(y)
+    assert np.allclose([got[f].effect for f in ("intercept", *factors.FACTORS)], effects, rtol=1e-6)
+    assert np.allclose([got[f].std_error for f in ("intercept", *factors.FACTORS)], errors, rtol=1e-6)

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tiplens.operators.cleaning import clean_trips, lowercase_columns, quarantine
 from tiplens.operators.distributions import box_outliers, box_stats, clip_at_quantile, tip_quantile
-from tiplens.operators.sampling import cap_rows, sample_trips, size_matched_cohort, split_train_test
+from tiplens.operators.sampling import cap_file_rows, cap_rows, sample_trips, size_matched_cohort, split_train_test
 from tiplens.operators.summaries import standard_summaries, tip_summary
 
 SCHEMA = "passenger_count bigint, tip_amount double, fare_amount double, trip_distance double, total_amount double"
@@ -145,3 +145,17 @@ def test_timestamps_stay_wall_clock(spark):
         assert r.t == "02:30 AM" and r.c == "other"
     finally:
         spark.conf.set("spark.sql.session.timeZone", prev)
+
+
+def test_cap_reads_only_the_files_it_needs(spark, scratch_dir):
+    spark.range(1000).repartition(10).write.parquet(f"{scratch_dir}/parts")
+    table = spark.read.parquet(f"{scratch_dir}/parts")
+    capped = cap_file_rows(table, 250)
+    rows = [r.id for r in capped.collect()]
+    assert len(rows) == len(set(rows)) == 250
+    assert cap_file_rows(table, 5000).count() == 1000 and cap_file_rows(table, 0).count() == 0
+    plan = capped._jdf.queryExecution().executedPlan()
+    scan = plan.collectLeaves().head()
+    while "AdaptiveSparkPlan" in scan.nodeName():
+        scan = scan.executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numFiles").value() <= 4

@@ -100,9 +100,15 @@ def quarantine(df: DataFrame, caps: Mapping[str, float] = presets.CLEANING_CAPS)
     return with_reject_reason(df, caps).where(F.col("reject_reason").isNotNull())
 
 
-def filter_payment_cohort(df: DataFrame, label: str, column: str = "payment_type") -> DataFrame:
-    """Keep one payment label, e.g. 'Cash' or 'Credit card'."""
-    return df.where(F.col(column) == F.lit(label))
+def filter_payment_cohort(df: DataFrame, label: str, column: str = "payment_type",
+                          labels: Mapping[int, str] = presets.PAYMENT_LABELS) -> DataFrame:
+    """Keep the trips whose payment code has one label, e.g. 'Cash' or 'Credit card'.
+
+    ``df`` still holds the codes, so the rule reaches the scan."""
+    code = F.col(column)
+    if label == presets.DEFAULT_LABEL:
+        return df.where(code.isNull() | ~code.isin(list(labels)))
+    return df.where(code.isin([c for c, name in labels.items() if name == label]))
 
 
 def require_columns(df: DataFrame, cols: Sequence[str], what: str = "input") -> None:

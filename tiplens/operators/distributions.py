@@ -15,8 +15,6 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tiplens.functions.ratios import clip_upper
-from tiplens.operators.lookups import BROADCAST_MAX_ROWS, checked_broadcast
-from tiplens.sources.workspace import checkpoint_root
 
 
 def _col(c: Column | str) -> Column:
@@ -48,71 +46,48 @@ def clip_at_quantile(df: DataFrame, col: str = "tip_amount", q: float = 0.99) ->
     return df.withColumn(col, clip_upper(col, cap))
 
 
-def box_fences(df: DataFrame, group: str, value: Column, whisker: float = 1.5) -> DataFrame:
-    """Per group: n_trips, q1, median, q3 and the Tukey fences."""
-    qs = df.groupBy(group).agg(
-        F.count(F.lit(1)).alias("n_trips"),
-        F.percentile(value, [0.25, 0.5, 0.75]).alias("_q"),
-    )
-    iqr = F.col("_q")[2] - F.col("_q")[0]
-    return qs.select(
-        group, "n_trips",
-        F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
-        (F.col("_q")[0] - F.lit(whisker) * iqr).alias("_low_fence"),
-        (F.col("_q")[2] + F.lit(whisker) * iqr).alias("_high_fence"),
-    )
+def _fenced_values(df: DataFrame, group: str, value: Column, whisker: float) -> DataFrame:
+    """Each distinct value ``_v`` of a group with its rows ``_n`` and the group's quartiles ``_q`` and fences.
 
-
-def _fences_for_join(fences: DataFrame, group: str, groups_bound: int | None) -> DataFrame:
-    """The fences, broadcast when their number of groups is proven small.
-
-    ``groups_bound`` is the caller's proof (for a code label, the size of the
-    lookup plus the default).  Without it the fences are checkpointed to the
-    session's shared checkpoint folder (one pass, then reused) and counted.
-    """
-    cols = fences.select(group, "_low_fence", "_high_fence")
-    if groups_bound is not None and groups_bound <= BROADCAST_MAX_ROWS:
-        return F.broadcast(cols)
-    checkpoint_root(fences.sparkSession)
-    return checked_broadcast(cols.checkpoint())
+    The rows are counted per group and value first; the window then runs over
+    those counts, as many as the group has distinct values."""
+    counts = df.groupBy(group, value.alias("_v")).agg(F.count(F.lit(1)).alias("_n"))
+    quartiles = F.percentile("_v", [0.25, 0.5, 0.75], F.col("_n")).over(Window.partitionBy(group))
+    reach = F.lit(whisker) * (F.col("_q")[2] - F.col("_q")[0])
+    return counts.withColumn("_q", quartiles).withColumns({"_low": F.col("_q")[0] - reach, "_high": F.col("_q")[2] + reach})
 
 
 def box_stats(df: DataFrame, group: str, value_col: str, cap: float | None = None,
-              whisker: float = 1.5, groups_bound: int | None = None) -> DataFrame:
-    """Box-plot numbers per group: quartiles, whiskers and counts.
+              whisker: float = 1.5) -> DataFrame:
+    """Box-plot numbers per group: quartiles, whiskers and counts, in one pass over the rows.
 
     Whiskers reach the furthest values within ``whisker`` x IQR of the box and
     never end inside it.  A value is an outlier exactly when it lies outside
-    the whiskers, so outliers are counted in the same pass that finds the
-    whiskers.  The fences table has one row per group and is broadcast (see
-    ``_fences_for_join``), so a group holding most rows is never shuffled.
+    the whiskers.
     """
     c = clip_upper(value_col, cap) if cap is not None else F.col(value_col)
-    valued = df.select(group, c.alias("_v"))
-    fences = box_fences(valued, group, F.col("_v"), whisker)
-    inner = valued.join(_fences_for_join(fences, group, groups_bound), group)
-    reach = inner.groupBy(group).agg(
-        F.min(F.when(F.col("_v") >= F.col("_low_fence"), F.col("_v"))).alias("_lo"),
-        F.max(F.when(F.col("_v") <= F.col("_high_fence"), F.col("_v"))).alias("_hi"),
-        F.count_if((F.col("_v") < F.col("_low_fence")) | (F.col("_v") > F.col("_high_fence"))).alias("n_outliers"),
-    )
-    return fences.join(reach, group).select(
-        group, "n_trips", "q1", "median", "q3",
-        F.least(F.col("_lo"), F.col("q1")).alias("lower_whisker"),
-        F.greatest(F.col("_hi"), F.col("q3")).alias("upper_whisker"),
+    v, low, high = F.col("_v"), F.col("_low"), F.col("_high")
+    return _fenced_values(df, group, c, whisker).groupBy(group).agg(
+        F.sum("_n").alias("n_trips"), F.first("_q").alias("_q"),
+        F.min(F.when(v >= low, v)).alias("_lo"), F.max(F.when(v <= high, v)).alias("_hi"),
+        F.sum(F.when((v < low) | (v > high), F.col("_n")).otherwise(0)).alias("n_outliers"),
+    ).select(
+        group, "n_trips", F.col("_q")[0].alias("q1"), F.col("_q")[1].alias("median"), F.col("_q")[2].alias("q3"),
+        F.least(F.col("_lo"), F.col("_q")[0]).alias("lower_whisker"),
+        F.greatest(F.col("_hi"), F.col("_q")[2]).alias("upper_whisker"),
         "n_outliers",
     )
 
 
 def box_outliers(df: DataFrame, group: str, value_col: str, cap: float | None = None,
-                 whisker: float = 1.5, groups_bound: int | None = None) -> DataFrame:
-    """The rows drawn beyond the whiskers, with the (capped) value."""
+                 whisker: float = 1.5) -> DataFrame:
+    """The rows drawn beyond the whiskers, with the (capped) value.
+
+    Rows with the same value are alike here, so each distinct value is repeated
+    as often as it was counted."""
     c = clip_upper(value_col, cap) if cap is not None else F.col(value_col)
-    valued = df.select(group, c.alias(value_col))
-    fences = box_fences(valued, group, F.col(value_col), whisker)
-    return (valued.join(_fences_for_join(fences, group, groups_bound), group)
-            .where((F.col(value_col) < F.col("_low_fence")) | (F.col(value_col) > F.col("_high_fence")))
-            .select(group, value_col))
+    return (_fenced_values(df, group, c, whisker).where((F.col("_v") < F.col("_low")) | (F.col("_v") > F.col("_high")))
+            .select(group, F.col("_v").alias(value_col), F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy")).drop("_copy"))
 
 
 def capped_histogram(df: DataFrame, group: str, value_col: str, top: float = 15.0) -> DataFrame:

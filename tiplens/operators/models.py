@@ -25,25 +25,25 @@ from pyspark.storagelevel import StorageLevel
 
 from tiplens.functions.stats import minutes_between
 
-# Upper bound of the trip duration used as a feature (minutes); clock errors
-# produce day-long or negative durations that would otherwise dominate a fit.
-MAX_FEATURE_DURATION_MIN = 180.0
+# Trips of no time or of so many minutes are flagged: most come from clock errors.
+LONG_TRIP_MIN = 180.0
 
 
 def trip_features(df: DataFrame, pickup_col: str = "tpep_pickup_datetime",
                   dropoff_col: str = "tpep_dropoff_datetime") -> DataFrame:
     """Append plain feature columns computed from a trip row:
-    ``f_duration`` (minutes, clamped to [0, 180]), ``f_hour`` (0-23, 24 for NULL),
+    ``f_duration`` (log of 1 + minutes, so that day-long trips do not rule a fit;
+    0 for negative or NULL), ``f_odd_duration`` (1 for none or very long, else 0), ``f_hour`` (0-23, 24 for NULL),
     ``f_weekday`` (0 Monday .. 6 Sunday, 7 for NULL), ``f_rate`` (rate code, NULL as 0),
     ``f_pu``/``f_do`` (zone ids, NULL as 0), ``f_payment`` (payment code,
     NULL as 0), ``f_passengers`` (NULL as 0) and ``f_fare_band`` (ten-dollar
     fare band, 0-25)."""
     dur = minutes_between(pickup_col, dropoff_col)
-    clamp = F.when(dur < 0, F.lit(0.0)).when(dur > MAX_FEATURE_DURATION_MIN,
-                                             F.lit(MAX_FEATURE_DURATION_MIN)).otherwise(dur)
+    odd = F.coalesce((dur <= 0) | (dur >= LONG_TRIP_MIN), F.lit(True))
     fare_band = F.floor(F.col("fare_amount") / F.lit(10.0))
     return df.withColumns({
-        "f_duration": F.coalesce(clamp, F.lit(0.0)),
+        "f_duration": F.coalesce(F.log1p(F.greatest(dur, F.lit(0.0))), F.lit(0.0)),
+        "f_odd_duration": odd.cast("double"),
         "f_hour": F.coalesce(F.hour(pickup_col), F.lit(24)).cast("double"),
         "f_weekday": F.coalesce(F.weekday(pickup_col), F.lit(7)).cast("double"),
         "f_rate": F.coalesce(F.col("ratecodeid"), F.lit(0)).cast("double"),

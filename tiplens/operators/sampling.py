@@ -70,26 +70,41 @@ def cap_rows(df: DataFrame, n: int) -> DataFrame:
     return _keep_first(df, n)
 
 
+def cap_file_rows(table: DataFrame, n: int) -> DataFrame:
+    """At most ``n`` rows of a table as read from files, taken file by file in the order of their paths.
+
+    Rows are first counted per file, which reads no column.  Files that are not
+    needed are then left out of the scan, and the last one is cut by row index.
+    """
+    if n <= 0:
+        return table.limit(0)
+    path, before = F.col("_metadata.file_path"), Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    files = table.groupBy(path.alias("path")).agg(F.count(F.lit(1)).alias("rows"))
+    last = (files.select("path", (F.lit(n) - F.coalesce(F.sum("rows").over(before), F.lit(0))).alias("left"))
+            .where("left > 0").orderBy(F.desc("path")).first())
+    if last is None:
+        return table
+    return table.where((path <= last.path) & ((path < last.path) | (F.col("_metadata.row_index") < last.left)))
+
+
 def size_matched_cohort(df: DataFrame, target: Column, baseline: Column) -> DataFrame:
     """Rows matching ``target``, as many as there are rows matching ``baseline``
     (all of them if there are fewer).
 
     One aggregation over the input counts, per partition, both the target
-    rows and the baseline rows; the target counts give each partition's
-    offset and the baseline counts summed give the cohort size, a lazy
-    scalar subquery.  A second pass keeps the target rows whose global
-    position is below that size, so the whole cohort is one plan of two
-    scans and nothing passes through the Python driver.
+    rows and the baseline rows; windows over these counts give each partition's
+    offset and the size of the cohort.  A second pass keeps the target rows
+    whose global position is below that size.
     """
     counts = df.select(F.spark_partition_id().alias(_PART), target.alias("_t"), baseline.alias("_b")).groupBy(
         _PART).agg(F.count_if("_t").alias(_COUNT), F.count_if("_b").alias("_base"))
-    size = counts.agg(F.coalesce(F.sum("_base"), F.lit(0))).scalar()
     before = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = counts.select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET))
+    everywhere = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    offsets = counts.select(_PART, F.coalesce(F.sum(_COUNT).over(before), F.lit(0)).alias(_OFFSET), F.sum("_base").over(everywhere).alias("_size"))
     positioned = with_partition_position(df.where(target))
     return (positioned.join(F.broadcast(offsets), _PART)
-            .where(F.col(_OFFSET) + F.col(_IDX) < size)
-            .drop(_PART, _IDX, _OFFSET))
+            .where(F.col(_OFFSET) + F.col(_IDX) < F.col("_size"))
+            .drop(_PART, _IDX, _OFFSET, "_size"))
 
 
 def sample_trips(df: DataFrame, fraction: float = 0.1, seed: int = 42, row_id: Sequence[str] = FILE_PLACE) -> DataFrame:
@@ -103,15 +118,18 @@ def sample_trips(df: DataFrame, fraction: float = 0.1, seed: int = 42, row_id: S
     return df.where(draw < F.lit(round(fraction * SAMPLE_STEPS)))
 
 
-def split_train_test(df: DataFrame, test_share: float = 0.2) -> tuple[DataFrame, DataFrame]:
-    """Split rows into train and test by systematic selection in row order.
+def flag_test_rows(df: DataFrame, test_share: float = 0.2) -> DataFrame:
+    """Append ``is_test``: systematic selection in row order.
 
     Row ``i`` goes to test when ``floor((i+1)*share) > floor(i*share)``, so the
     test share is exact to within one row and the choice never looks at any
     column's value (in particular not at a label).
     """
-    pos = with_global_position(df)
-    step = F.floor((F.col("_tl_pos") + 1) * F.lit(test_share)) > F.floor(F.col("_tl_pos") * F.lit(test_share))
-    flagged = pos.withColumn("_tl_test", step).drop("_tl_pos")
-    return (flagged.where(~F.col("_tl_test")).drop("_tl_test"),
-            flagged.where(F.col("_tl_test")).drop("_tl_test"))
+    at, share = F.col("_tl_pos"), F.lit(test_share)
+    return with_global_position(df).withColumn("is_test", F.floor((at + 1) * share) > F.floor(at * share)).drop("_tl_pos")
+
+
+def split_train_test(df: DataFrame, test_share: float = 0.2) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows, told apart by ``flag_test_rows``."""
+    flagged = flag_test_rows(df, test_share)
+    return flagged.where("not is_test").drop("is_test"), flagged.where("is_test").drop("is_test")

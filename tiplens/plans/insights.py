@@ -3,7 +3,7 @@
 Every job is a chain of native aggregations over the clean yellow trips.
 Side tables (weather hours, holidays, zone income, zones) are first reduced
 to one row per join key, so a lookup can never multiply or drop trips, and
-are broadcast only after a size check (``lookup_join``).
+are broadcast if Spark finds them small enough.
 """
 
 from __future__ import annotations
@@ -117,8 +117,8 @@ def airport_zone_tips(spark: SparkSession, data_dir: str) -> DataFrame:
     ids = airport_zone_ids(zone_table).select("locationid")
     pu = ids.select(F.col("locationid").alias("pulocationid"), F.lit(True).alias("_pu"))
     do = ids.select(F.col("locationid").alias("dolocationid"), F.lit(True).alias("_do"))
-    trips = lookup_join(lookup_join(clean_yellow(spark, data_dir), pu, "pulocationid", bounded_by=zone_table),
-                        do, "dolocationid", bounded_by=zone_table)
+    trips = lookup_join(lookup_join(clean_yellow(spark, data_dir), pu, "pulocationid"),
+                        do, "dolocationid")
     flag = F.coalesce(F.col("_pu"), F.lit(False)) | F.coalesce(F.col("_do"), F.lit(False))
     return _summary(trips.withColumn("airport_trip", flag), "airport_trip")
 
@@ -160,7 +160,7 @@ def tips_by_weather(spark: SparkSession, data_dir: str, station: str = "WX01") -
     clean = clean_yellow(spark, data_dir).withColumn("hour_start", hour_start("tpep_pickup_datetime"))
     weather = read_table(spark, data_dir, "weather_hourly")
     hours = weather_by_hour(weather, station)
-    joined = lookup_join(clean, hours, "hour_start", bounded_by=weather)
+    joined = lookup_join(clean, hours, "hour_start")
     return _summary(joined.withColumn("condition", F.coalesce(F.col("condition"), F.lit("unknown"))), "condition")
 
 
@@ -186,17 +186,19 @@ def monthly_tip_trend(spark: SparkSession, data_dir: str) -> DataFrame:
         (F.col("avg_tip") - F.col("prior_year_avg_tip")).alias("yoy_change"))
 
 
-def income_quintiles(income: DataFrame, n_tiles: int = 5) -> DataFrame:
-    """Zone income quintiles: each zone's latest valid survey value (the
-    higher one when a survey year holds two different values), then
-    ``ntile`` over zones by income (ties by zone id).  The window runs over
-    at most one row per zone, a fixed and small number."""
-    valid = income.where(F.col("median_household_income").isNotNull() & (F.col("median_household_income") >= 0))
-    latest = valid.groupBy("locationid").agg(
+def zone_incomes(income: DataFrame) -> DataFrame:
+    """Each zone's latest valid survey value, the highest one if that year has several."""
+    value = F.col("median_household_income")
+    return income.where((value >= 0) & ~F.isnan(value)).groupBy("locationid").agg(
         F.max(F.struct("survey_year", "median_household_income")).alias("s")
     ).select("locationid", F.col("s.median_household_income").alias("income"))
+
+
+def income_quintiles(income: DataFrame, n_tiles: int = 5) -> DataFrame:
+    """Zone income quintiles: ``ntile`` over zones by income (ties by zone id).  The window runs over
+    at most one row per zone, a fixed and small number."""
     order = Window.orderBy(F.col("income"), F.col("locationid"))
-    return latest.select("locationid", F.ntile(n_tiles).over(order).alias("income_quintile"))
+    return zone_incomes(income).select("locationid", F.ntile(n_tiles).over(order).alias("income_quintile"))
 
 
 def tips_by_zone_income(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -207,8 +209,7 @@ def tips_by_zone_income(spark: SparkSession, data_dir: str) -> DataFrame:
     q = income_quintiles(income)
     pu = q.select(F.col("locationid").alias("pulocationid"), F.col("income_quintile").alias("pu_q"))
     do = q.select(F.col("locationid").alias("dolocationid"), F.col("income_quintile").alias("do_q"))
-    joined = lookup_join(lookup_join(clean, pu, "pulocationid", bounded_by=income), do, "dolocationid",
-                         bounded_by=income)
+    joined = lookup_join(lookup_join(clean, pu, "pulocationid"), do, "dolocationid")
     sided = joined.selectExpr("tip_amount", "fare_amount", "trip_distance",
                               "stack(2, 'pickup', pu_q, 'dropoff', do_q) AS (side, income_quintile)")
     return _summary(sided, "side", "income_quintile")
@@ -233,7 +234,7 @@ def top_bottom_zones(spark: SparkSession, data_dir: str, min_trips: int = 30, k:
     ranked = sides[0].unionByName(sides[1])
     zone_table = read_table(spark, data_dir, "taxi_zones")
     zones = zone_table.groupBy("locationid").agg(F.first("zone").alias("zone"), F.first("borough").alias("borough"))
-    return lookup_join(ranked, zones, "locationid", bounded_by=zone_table).select(
+    return lookup_join(ranked, zones, "locationid").select(
         "side", "rank", "locationid", "zone", "borough", "trip_count", "avg_tip", "avg_tip_pct")
 
 
@@ -254,7 +255,7 @@ def tips_by_holiday(spark: SparkSession, data_dir: str) -> DataFrame:
     clean = clean_yellow(spark, data_dir).withColumn("trip_date", F.to_date("tpep_pickup_datetime"))
     holidays = read_table(spark, data_dir, "holidays")
     days = holidays.groupBy(F.col("holiday_date").alias("trip_date")).agg(F.min("holiday_name").alias("holiday_name"))
-    return _summary(lookup_join(clean, days, "trip_date", bounded_by=holidays), "holiday_name")
+    return _summary(lookup_join(clean, days, "trip_date"), "holiday_name")
 
 
 def tips_by_hour_weekday(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -297,7 +298,7 @@ def payment_mix_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
 def _with_borough(spark: SparkSession, data_dir: str, trips: DataFrame) -> DataFrame:
     zone_table = read_table(spark, data_dir, "taxi_zones")
     zones = zone_boroughs(zone_table).withColumnRenamed("locationid", "pulocationid")
-    return lookup_join(trips, zones, "pulocationid", bounded_by=zone_table)
+    return lookup_join(trips, zones, "pulocationid")
 
 
 def cash_share_by_borough(spark: SparkSession, data_dir: str) -> DataFrame:

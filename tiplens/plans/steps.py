@@ -81,7 +81,7 @@ def filter_within_caps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def filter_payment_cohort(spark: SparkSession, data_dir: str, label: str = "Cash") -> DataFrame:
     """Prepared trips of one payment label (default cash)."""
-    return cleaning.filter_payment_cohort(prepared_yellow(spark, data_dir), label)
+    return enrich.enrich_trips(cleaning.filter_payment_cohort(clean_yellow(spark, data_dir), label))
 
 
 def enrich_trips(spark: SparkSession, data_dir: str) -> DataFrame:

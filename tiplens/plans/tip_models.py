@@ -25,8 +25,9 @@ from tiplens.operators.models import (
     regression_scores,
     trip_features,
 )
-from tiplens.operators.sampling import split_train_test
+from tiplens.operators.sampling import flag_test_rows
 from tiplens.plans.common import clean_yellow
+from tiplens.sources.workspace import scratch_path
 
 TEST_SHARE = 0.2
 
@@ -35,6 +36,7 @@ FACTOR_COLUMNS = {
     "fare_amount": "fare_amount",
     "trip_distance": "trip_distance",
     "f_duration": "duration_min",
+    "f_odd_duration": "odd_duration",
     "f_passengers": "passenger_count",
     "f_hour": "pickup_hour",
     "f_weekday": "pickup_weekday",
@@ -45,6 +47,14 @@ FACTOR_COLUMNS = {
 }
 
 
+def _stored_split(trips: DataFrame, columns: list[str], test_share: float) -> tuple[DataFrame, DataFrame]:
+    """Training and test rows with only ``columns``, split and written once, so that every later step reads a narrow table."""
+    path = scratch_path(trips.sparkSession, "model_rows")
+    flag_test_rows(trips, test_share).select(*columns, "is_test").write.parquet(path)
+    rows = trips.sparkSession.read.parquet(path)
+    return rows.where("not is_test"), rows.where("is_test")
+
+
 def tip_amount_model(spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE) -> DataFrame:
     """Linear model of the recorded tip of card trips (fare > 0) from fare,
     distance, duration, passengers, pickup hour and weekday, rate code and
@@ -56,15 +66,14 @@ def tip_amount_model(spark: SparkSession, data_dir: str, test_share: float = TES
     """
     eligible = trip_features(clean_yellow(spark, data_dir).where(
         (F.col("payment_type") == presets.CARD_CODE) & (F.col("fare_amount") > 0)))
-    train, test = split_train_test(eligible, test_share)
-    numeric = ["fare_amount", "trip_distance", "f_duration", "f_passengers"]
+    numeric = ["fare_amount", "trip_distance", "f_duration", "f_odd_duration", "f_passengers"]
     categorical = ["f_hour", "f_weekday", "f_rate", "f_pu", "f_do"]
+    train, test = _stored_split(eligible, numeric + categorical + ["tip_amount"], test_share)
     stages = encoded_features(numeric, categorical)
     stages.append(LinearRegression(featuresCol="features", labelCol="tip_amount", solver="normal",
                                    regParam=1e-3, elasticNetParam=0.0))
-    model = fit_pipeline(train, stages, keep=numeric + categorical + ["tip_amount"])
-    n_train = train.agg(F.count(F.lit(1))).scalar()
-    train_mean = train.agg(F.avg("tip_amount")).scalar()
+    model = fit_pipeline(train, stages)
+    n_train, train_mean = train.agg(F.count(F.lit(1)), F.avg("tip_amount")).first()
     return regression_scores(model.transform(test), n_train, "tip_amount", train_mean)
 
 
@@ -75,17 +84,17 @@ def tipped_trip_classifier(spark: SparkSession, data_dir: str, test_share: float
     curve (ties counted half)."""
     clean = trip_features(clean_yellow(spark, data_dir)).withColumn(
         "label", (F.col("tip_amount") > 0).cast("double"))
-    train, test = split_train_test(clean, test_share)
-    numeric = ["fare_amount", "trip_distance", "f_duration", "f_passengers"]
+    numeric = ["fare_amount", "trip_distance", "f_duration", "f_odd_duration", "f_passengers"]
     categorical = ["f_payment", "f_hour", "f_weekday", "f_rate", "f_pu", "f_do"]
+    train, test = _stored_split(clean, [*numeric, *categorical, "label"], test_share)
     stages = encoded_features(numeric, categorical)
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-4))
-    model = fit_pipeline(train, stages, keep=numeric + categorical + ["label"])
+    model = fit_pipeline(train, stages)
     scored = model.transform(test).withColumn("score", positive_probability())
     auc = area_under_roc(scored, "label", "score")
-    n_train = train.agg(F.count(F.lit(1))).scalar()
+    n_train = train.count()
     return scored.agg(F.count(F.lit(1)).alias("n_test"), F.avg("label").alias("positive_rate")).select(
-        n_train.cast("bigint").alias("n_train"), "n_test", "positive_rate", F.lit(auc).alias("auc"))
+        F.lit(n_train).cast("bigint").alias("n_train"), "n_test", "positive_rate", F.lit(auc).alias("auc"))
 
 
 def dispute_risk_model(spark: SparkSession, data_dir: str, test_share: float = TEST_SHARE) -> DataFrame:
@@ -101,12 +110,12 @@ def dispute_risk_model(spark: SparkSession, data_dir: str, test_share: float = T
     """
     clean = trip_features(clean_yellow(spark, data_dir)).withColumn(
         "label", (F.coalesce(F.col("payment_type") == presets.DISPUTE_CODE, F.lit(False))).cast("double"))
-    train, test = split_train_test(clean, test_share)
-    numeric = ["trip_distance", "f_duration", "f_passengers"]
+    numeric = ["trip_distance", "f_duration", "f_odd_duration", "f_passengers"]
     categorical = ["f_fare_band", "f_hour", "f_weekday", "f_rate"]
+    train, test = _stored_split(clean, [*numeric, *categorical, "label"], test_share)
     stages = encoded_features(numeric, categorical)
     stages.append(LogisticRegression(featuresCol="features", labelCol="label", maxIter=50, regParam=1e-3))
-    model = fit_pipeline(train, stages, keep=numeric + categorical + ["label"])
+    model = fit_pipeline(train, stages)
     scored = model.transform(test).withColumn("score", positive_probability())
     auc = area_under_roc(scored, "label", "score")
     return scored.groupBy((F.col("f_fare_band") * F.lit(10.0)).alias("fare_band_start")).agg(
@@ -122,6 +131,9 @@ def tip_factor_importance(spark: SparkSession, data_dir: str, num_trees: int = 2
     """Rank the factors behind higher tips by their importance in a random
     forest of tip_amount over all clean trips.
 
+    Cash tips are not recorded, so the payment type ranks high partly because
+    it tells which tips are known at all.
+
     Trees are grown from split histograms aggregated per partition, so the
     fit reads every clean trip without collecting any.  Importances sum to
     1; one row per factor: rank, factor, importance.

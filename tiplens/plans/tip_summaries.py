@@ -17,8 +17,7 @@ from tiplens.functions.clock import clock_text, parse_clock_time
 from tiplens.functions.labels import code_label
 from tiplens.functions.ratios import clip_upper, tip_percentage_decimal
 from tiplens.operators import summaries
-from tiplens.operators.cleaning import with_reject_reason
-from tiplens.operators.enrich import enrich_trips
+from tiplens.operators.cleaning import quarantine
 from tiplens.operators.distributions import (
     box_outliers,
     box_stats,
@@ -27,7 +26,7 @@ from tiplens.operators.distributions import (
     scatter_grid,
     tip_quantile,
 )
-from tiplens.operators.sampling import cap_rows, sample_trips, size_matched_cohort
+from tiplens.operators.sampling import cap_file_rows, sample_trips, size_matched_cohort
 from tiplens.plans import sql_text as q
 from tiplens.plans.common import clean_yellow, prepared_yellow, raw_yellow
 from tiplens.sources.sinks import write_mode, write_table
@@ -99,7 +98,7 @@ def tip_quantile_job(spark: SparkSession, data_dir: str, q: float = 0.99) -> Dat
 
 def cap_raw_rows(spark: SparkSession, data_dir: str, n: int = presets.DEFAULT_ROW_CAP) -> DataFrame:
     """At most ``n`` raw rows, before any cleaning."""
-    return cap_rows(raw_yellow(spark, data_dir), n)
+    return cap_file_rows(raw_yellow(spark, data_dir), n)
 
 
 def clock_time_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,14 +144,12 @@ def distance_fare_tip_points(spark: SparkSession, data_dir: str, fraction: float
 
 def fare_box_stats(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box-plot numbers of fare (capped at 100) per payment label."""
-    return box_stats(prepared_yellow(spark, data_dir), "payment_type", "fare_amount", presets.BOX_FARE_CAP,
-                     groups_bound=len(presets.PAYMENT_LABELS) + 1)
+    return box_stats(prepared_yellow(spark, data_dir), "payment_type", "fare_amount", presets.BOX_FARE_CAP)
 
 
 def fare_box_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean trips beyond their payment label's fare whiskers."""
-    return box_outliers(prepared_yellow(spark, data_dir), "payment_type", "fare_amount", presets.BOX_FARE_CAP,
-                        groups_bound=len(presets.PAYMENT_LABELS) + 1)
+    return box_outliers(prepared_yellow(spark, data_dir), "payment_type", "fare_amount", presets.BOX_FARE_CAP)
 
 
 def tip_amount_histogram(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,22 +185,19 @@ def quarantine_invalid_trips(spark: SparkSession, data_dir: str, out_dir: str |
                              replace: bool = False) -> DataFrame:
     """Split raw trips into a quarantine and the prepared clean table.
 
-    Every row gets its first failing rule (NULL when clean) and the tagged
-    rows are written once, partitioned by ``reject_reason``; the clean
-    partition is then labelled and enriched into ``<out_dir>/prepared``,
+    Rows that fail go to ``<out_dir>/quarantine`` with the first rule each
+    breaks, clean rows are labelled and enriched into ``<out_dir>/prepared``,
     and the rows per reason (NULL: clean) go to ``<out_dir>/reject_counts``.
     Returns the quarantined rows read back.
     """
     root = (out_dir or scratch_path(spark, "validated_trips")).rstrip("/")
-    cols = raw_yellow(spark, data_dir).columns
     mode = write_mode(replace)
-    write_table(with_reject_reason(raw_yellow(spark, data_dir)), f"{root}/tagged", partition_by=["reject_reason"],
-                mode=mode)
-    tagged = spark.read.parquet(f"{root}/tagged")
-    clean = tagged.where(F.col("reject_reason").isNull()).select(*cols)
-    write_table(enrich_trips(clean), f"{root}/prepared", mode=mode)
-    write_table(reject_counts(tagged).coalesce(1), f"{root}/reject_counts", mode=mode)
-    return tagged.where(F.col("reject_reason").isNotNull()).select(*cols, "reject_reason")
+    write_table(quarantine(raw_yellow(spark, data_dir)), f"{root}/quarantine", mode=mode)
+    write_table(prepared_yellow(spark, data_dir), f"{root}/prepared", mode=mode)
+    rejected = spark.read.parquet(f"{root}/quarantine")
+    clean = spark.read.parquet(f"{root}/prepared").select(F.lit(None).cast("string").alias("reject_reason"))
+    write_table(reject_counts(rejected.select("reject_reason").unionByName(clean)).coalesce(1), f"{root}/reject_counts", mode=mode)
+    return rejected
 
 
 def reject_counts(validated: DataFrame) -> DataFrame:
