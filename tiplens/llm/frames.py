@@ -41,14 +41,14 @@ def by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     yield from zip(used.tolist(), np.split(order, first[1:]))
 
 
-def numbered(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:
+def numbered(rows: DataFrame, group: str, order: Sequence[str], name: str, few_groups: bool = True) -> DataFrame:
     """``rows`` with a column ``name``: the row's position in its group, gapless from 0.
 
     Rows are dealt out by ranges of (group, order), so a large group spreads
     over many tasks; a group's first position in each range comes from a table
-    with one row per group and range.  ``group`` must take a bounded number of
-    values, as that table is broadcast, and ``order`` should have few ties.
-    ``rows`` is read twice.
+    with one row per group and range.  That table is broadcast if ``group``
+    takes a bounded number of values (``few_groups``); else Spark joins it by its
+    size.  ``order`` should have few ties.  ``rows`` is read twice.
     """
     ranged = (rows.repartitionByRange(shuffle_partitions(rows.sparkSession), group, *order)
               .sortWithinPartitions(group, *order)
@@ -59,7 +59,7 @@ def numbered(rows: DataFrame, group: str, order: Sequence[str], name: str) -> Da
               .withColumn("_before", F.coalesce(F.sum("_rows").over(before), F.lit(0)))
               .select(F.col(group).alias("_group"), F.col("_range").alias("_part"), "_first", "_before"))
     same = (F.col("_range") == F.col("_part")) & F.col(group).eqNullSafe(F.col("_group"))
-    return (ranged.join(F.broadcast(starts), same)
+    return (ranged.join(F.broadcast(starts) if few_groups else stored(starts, "group-starts"), same)
             .withColumn(name, F.col("_line") - F.col("_first") + F.col("_before"))
             .drop("_line", "_range", "_group", "_part", "_first", "_before"))
 
