@@ -7,7 +7,7 @@ import datetime as dt
 from pyspark.sql import functions as F
 
 from tiplens.operators.cleaning import clean_trips, lowercase_columns, quarantine
-from tiplens.operators.distributions import box_outliers, box_stats, clip_at_quantile, tip_quantile
+from tiplens.operators.distributions import box_outliers, box_stats, clip_at_quantile, repeat_rows, tip_quantile
 from tiplens.operators.sampling import cap_file_rows, cap_rows, sample_trips, size_matched_cohort, split_train_test
 from tiplens.operators.summaries import standard_summaries, tip_summary
 
@@ -159,3 +159,13 @@ def test_cap_reads_only_the_files_it_needs(spark, scratch_dir):
     while "AdaptiveSparkPlan" in scan.nodeName():
         scan = scan.executedPlan().collectLeaves().head()
     assert scan.metrics().apply("numFiles").value() <= 4
+
+
+def test_repeated_rows_are_written_in_chunks(spark):
+    counts = spark.createDataFrame([("a", 7), ("b", 1), ("c", 0), ("d", 3), (None, 6)], "name string, n long")
+    repeated = repeat_rows(counts, "n", chunk=3)
+    assert repeated.columns == ["name"]
+    assert {r["name"]: r["count"] for r in repeated.groupBy("name").count().collect()} == {"a": 7, "b": 1, "d": 3, None: 6}
+    # A value with more copies than an array can hold is still told in full.
+    many = repeat_rows(spark.createDataFrame([(3_000_000_000,)], "n long").withColumn("v", F.lit(1)), "n")
+    assert many.limit(5).count() == 5

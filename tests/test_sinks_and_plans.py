@@ -112,6 +112,29 @@ def test_summary_reads_only_needed_columns(spark, sf_small):
     assert "congestion_surcharge" not in read_schema and "tip_amount" in read_schema
 
 
+def test_preview_prints_the_first_rows_in_order(spark, capsys):
+    from tiplens.sources.sinks import preview_result
+
+    preview_result(spark.range(100, numPartitions=3).withColumn("name", F.concat(F.lit("a long name of trip "), "id")).orderBy(F.desc("id")), ["id"], 4)
+    lines = [line.split("|")[1:3] for line in capsys.readouterr().out.splitlines() if line.startswith("|")]
+    assert [[c.strip() for c in line] for line in lines] == [["id", "name"], *[[str(i), f"a long name of trip {i}"] for i in range(4)]]
+
+
+def test_emptied_month_is_replaced_and_rejects_follow_loads(spark, sf_small, scratch_dir):
+    raw, root = raw_yellow(spark, sf_small), f"{scratch_dir}/by_month"
+    months = ["2021-03-01", "2021-04-01"]
+    load_months(spark, raw, root, months)
+    loads = spark.read.parquet(f"{root}/_rejects").select("load").distinct().count()
+    load_months(spark, raw, root, months)
+    assert spark.read.parquet(f"{root}/_rejects").select("load").distinct().count() == loads
+    # The folder itself holds trips only.
+    assert spark.read.parquet(root).where("tpep_pickup_datetime IS NULL").isEmpty()
+    without_march = raw.where(F.trunc("tpep_pickup_datetime", "month") != "2021-03-01")
+    got = load_months(spark, without_march, root, months, reload=True)
+    assert [str(r[0]) for r in got.select("pickup_month").distinct().collect()] == ["2021-04-01"]
+    assert load_months(spark, raw.limit(0), f"{root}-empty", months).isEmpty()
+
+
 def test_collect_result_refuses_large_results(spark):
     from tiplens.sources.sinks import collect_result
 

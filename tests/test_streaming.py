@@ -111,25 +111,29 @@ def test_dedupe_across_restarts(spark, scratch_dir):
     assert got.count() == 6
 
 
-def test_watermark_counts_timely_rows_and_bounds_state(spark, scratch_dir):
-    src = landing(spark, scratch_dir, 3)
-    out, ckpt = f"{scratch_dir}/out", f"{scratch_dir}/ckpt"
-    query = jobs.run_windowed_pickups(spark, src, out, ckpt, max_files_per_trigger=1)
+def test_watermark_drops_late_rows_and_bounds_state(spark, scratch_dir):
+    day, folder = dt.datetime(2024, 5, 6, 8, 15), f"{scratch_dir}/landing"
+    arriving = [[trip(day, 132, 1, 3.0, 15.0)], [trip(day + dt.timedelta(days=4), 48, 1, 3.0, 15.0)], [trip(day + dt.timedelta(days=5), 48, 1, 3.0, 15.0)],
+                # One trip is five days late, one only half a day.
+                [trip(day + dt.timedelta(minutes=5), 132, 2, 0.0, 9.0), trip(day + dt.timedelta(days=4, hours=12), 48, 2, 0.0, 9.0)]]
+    for i, rows in enumerate(arriving):
+        write_file(spark, rows, folder, f"part{i}")
+    out = f"{scratch_dir}/out"
+    query = jobs.run_windowed_pickups(spark, folder, out, f"{scratch_dir}/ckpt", max_files_per_trigger=1)
     run(query)
     got = {(r.hour_start, r.pulocationid): r.pickups for r in jobs.pickup_counts_table(spark, out).collect()}
-    # Rows within a day of the latest pickup are all counted.
-    assert got[(dt.datetime(2024, 5, 7, 8, 0), 48)] >= 2
-    assert got[(dt.datetime(2024, 5, 6, 17, 0), 48)] == 1
-    # Late rows never count more than once each.
-    assert got[(dt.datetime(2024, 5, 6, 8, 0), 132)] <= 3
-    watermarks = [p["eventTime"].get("watermark") for p in query.recentProgress if "eventTime" in p]
-    assert watermarks and max(watermarks) >= "2024-05-06T10:15"
+    hour = dt.datetime(2024, 5, 6, 8)
+    assert got == {(hour, 132): 1, (hour + dt.timedelta(days=4), 48): 1, (hour + dt.timedelta(days=4, hours=12), 48): 1, (hour + dt.timedelta(days=5), 48): 1}
+    assert query.recentProgress[-1]["stateOperators"][0]["numRowsTotal"] <= 3
 
 
-def test_dedupe_with_bounded_memory(spark, scratch_dir):
-    src = landing(spark, scratch_dir, 3)
-    out, ckpt = f"{scratch_dir}/deduped", f"{scratch_dir}/ckpt"
-    run(jobs.run_dedupe(spark, src, out, ckpt, max_files_per_trigger=1, keep_seen_for="30 days"))
+def test_dedupe_keeps_no_state_and_replays_safely(spark, scratch_dir):
+    src, out = landing(spark, scratch_dir, 3), f"{scratch_dir}/deduped"
+    query = jobs.run_dedupe(spark, src, out, f"{scratch_dir}/ckpt", max_files_per_trigger=1)
+    run(query)
+    assert all(not p["stateOperators"] for p in query.recentProgress)
+    # A stream that lost its progress sends the same batches again.
+    run(jobs.run_dedupe(spark, src, out, f"{scratch_dir}/new-ckpt", max_files_per_trigger=1))
     raw = all_rows(spark, scratch_dir)
     assert_same(spark_rows(spark.read.parquet(out).select(*raw.columns)), spark_rows(raw.distinct()))
 

@@ -95,3 +95,10 @@ def hour_start(ts: Column | str) -> Column:
     """A zone-less timestamp truncated to its clock hour (stays timestamp_ntz)."""
     t = _col(ts)
     return F.make_timestamp_ntz(F.year(t), F.month(t), F.dayofmonth(t), F.hour(t), F.lit(0), F.lit(0))
+
+
+def wall_micros(ts: Column | str) -> Column:
+    """Microseconds since 1970 on the clock that wrote a zone-less time."""
+    t = _col(ts)
+    minutes = F.unix_date(F.to_date(t)).cast("long") * 1440 + minute_of_day(t)
+    return minutes * 60_000_000 + (F.extract(F.lit("SECOND"), t) * 1_000_000).cast("long")

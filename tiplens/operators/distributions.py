@@ -16,6 +16,9 @@ from pyspark.sql import functions as F
 
 from tiplens.functions.ratios import clip_upper
 
+#: Copies of a counted value that are written out at a time.
+COPY_CHUNK = 1_000_000
+
 
 def _col(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
@@ -79,6 +82,17 @@ def box_stats(df: DataFrame, group: str, value_col: str, cap: float | None = Non
     )
 
 
+def repeat_rows(counts: DataFrame, count_col: str, chunk: int = COPY_CHUNK) -> DataFrame:
+    """Each row of ``counts`` as often as ``count_col`` says, without that column.
+
+    A count is first cut into chunks, which are dealt out over all tasks, so
+    neither an array nor a task grows with the copies of one value."""
+    n, first = F.col(count_col), F.col("_first")
+    chunks = counts.where(n > 0).withColumn("_first", F.explode(F.sequence(F.lit(1).cast("long"), n, F.lit(chunk).cast("long"))))
+    spread = chunks.repartition(int(counts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    return spread.withColumn("_copy", F.explode(F.sequence(first, F.least(n, first + (chunk - 1))))).drop(count_col, "_first", "_copy")
+
+
 def box_outliers(df: DataFrame, group: str, value_col: str, cap: float | None = None,
                  whisker: float = 1.5) -> DataFrame:
     """The rows drawn beyond the whiskers, with the (capped) value.
@@ -86,8 +100,8 @@ def box_outliers(df: DataFrame, group: str, value_col: str, cap: float | None =
     Rows with the same value are alike here, so each distinct value is repeated
     as often as it was counted."""
     c = clip_upper(value_col, cap) if cap is not None else F.col(value_col)
-    return (_fenced_values(df, group, c, whisker).where((F.col("_v") < F.col("_low")) | (F.col("_v") > F.col("_high")))
-            .select(group, F.col("_v").alias(value_col), F.explode(F.sequence(F.lit(1), F.col("_n"))).alias("_copy")).drop("_copy"))
+    beyond = _fenced_values(df, group, c, whisker).where((F.col("_v") < F.col("_low")) | (F.col("_v") > F.col("_high")))
+    return repeat_rows(beyond.select(group, F.col("_v").alias(value_col), "_n"), "_n")
 
 
 def capped_histogram(df: DataFrame, group: str, value_col: str, top: float = 15.0) -> DataFrame:

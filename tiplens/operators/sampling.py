@@ -28,7 +28,8 @@ _OFFSET = "_tl_offset"
 _COUNT = "_tl_count"
 
 # What tells the rows of files apart, and the steps in which a sample's share is counted.
-FILE_PLACE = ("_metadata.file_name", "_metadata.row_index")
+# The folder's name is part of it, as monthly folders often hold files of the same name.
+FILE_PLACE = ("substring_index(_metadata.file_path, '/', -2)", "_metadata.row_index")
 SAMPLE_STEPS = 1_000_000
 
 
@@ -87,6 +88,26 @@ def cap_file_rows(table: DataFrame, n: int) -> DataFrame:
     return table.where((path <= last.path) & ((path < last.path) | (F.col("_metadata.row_index") < last.left)))
 
 
+def file_pieces(table: DataFrame, pieces: int) -> list[DataFrame]:
+    """A table as read from files, cut into consecutive pieces of about the same number of rows.
+
+    Files follow each other by path.  Each piece is a range of (path, row
+    index), so reading it skips the files outside.
+    """
+    path, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
+    everywhere = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    before = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, -1)
+    files = table.groupBy(path.alias("path")).agg(F.count(F.lit(1)).alias("rows")).select(
+        "path", "rows", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("before"), F.sum("rows").over(everywhere).alias("all"))
+    starts = (files.withColumn("piece", F.explode(F.sequence(F.lit(0), F.lit(pieces - 1)))).withColumn("at", F.expr(f"all * piece div {pieces}") - F.col("before"))
+              .where("at >= 0 AND at < rows").orderBy("piece").select("path", "at").collect())
+
+    def up_to(place) -> Column:
+        return (path < place.path) | ((path == place.path) & (row < place.at))
+
+    return [table.where(~up_to(start) if end is None else ~up_to(start) & up_to(end)) for start, end in zip(starts, [*starts[1:], None])]
+
+
 def size_matched_cohort(df: DataFrame, target: Column, baseline: Column) -> DataFrame:
     """Rows matching ``target``, as many as there are rows matching ``baseline``
     (all of them if there are fewer).
@@ -110,11 +131,11 @@ def size_matched_cohort(df: DataFrame, target: Column, baseline: Column) -> Data
 def sample_trips(df: DataFrame, fraction: float = 0.1, seed: int = 42, row_id: Sequence[str] = FILE_PLACE) -> DataFrame:
     """Bernoulli sample: each row is kept with probability ``fraction``.
 
-    A seeded hash of ``row_id`` decides.  By default that is the row's file and
-    its place there, so the same files and seed give the same rows however the
+    A seeded hash of ``row_id`` decides.  By default that is the row's file with its
+    folder, and its place there, so the same files and seed give the same rows however the
     scan is split.  ``df`` must then come from files with no shuffle in between.
     """
-    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.col(c) for c in row_id]), F.lit(SAMPLE_STEPS))
+    draw = F.pmod(F.xxhash64(F.lit(seed), *[F.expr(c) for c in row_id]), F.lit(SAMPLE_STEPS))
     return df.where(draw < F.lit(round(fraction * SAMPLE_STEPS)))
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tiplens import presets
-from tiplens.functions.clock import month_start
+from tiplens.functions.clock import month_start, ride_time_category
 from tiplens.functions.stats import guarded_corr, minutes_between
 from tiplens.operators import summaries
 from tiplens.operators.cleaning import clean_trips
@@ -259,8 +259,42 @@ def borough_of(zones: DataFrame, id_col: str) -> DataFrame:
     return zones.select(F.col("locationid").alias(id_col), clean_borough("borough").alias("borough"))
 
 
+def cab_app_price_gap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What riders pay in yellow cabs and in app cars for like trips, per ride-time category, tips left out.
+
+    Trips are alike if they share pickup zone, drop-off zone and ride-time
+    category.  Each cab trip is compared with the mean price of its like app
+    trips.  Both fleets are summed up per such group first, so the join never
+    meets single trips.
+    """
+    like = ("pulocationid", "dolocationid", "category_ride_time")
+
+    def per_route(trips: DataFrame, pickup: str, price: Column) -> DataFrame:
+        return trips.groupBy("pulocationid", "dolocationid", ride_time_category(pickup).alias("category_ride_time")).agg(
+            F.count(F.lit(1)).alias("trips"), F.avg(price).alias("price"))
+
+    fare = F.col("base_passenger_fare")
+    parts = [F.coalesce(F.nanvl(F.col(c), F.lit(0.0)), F.lit(0.0)) for c in ("tolls", "bcf", "sales_tax", "congestion_surcharge", "airport_fee")]
+    app = per_route(read_fleet(spark, data_dir, "hvfhv").where(fare.between(0, presets.CLEANING_CAPS["fare_amount"])), PICKUP_COLUMN["hvfhv"], sum(parts, fare))
+    cab = per_route(clean_trips(raw_yellow(spark, data_dir)), PICKUP_COLUMN["yellow"], F.col("total_amount") - F.col("tip_amount"))
+    matched = F.when(F.col("app_price").isNotNull(), F.col("trips"))
+    sums = cab.join(app.select(*like, F.col("price").alias("app_price")), list(like), "left").groupBy("category_ride_time").agg(
+        F.sum("trips").alias("yellow_trips"), F.coalesce(F.sum(matched), F.lit(0)).alias("matched_trips"),
+        (F.sum(matched * F.col("price")) / F.sum(matched)).alias("avg_yellow_price"), (F.sum(matched * F.col("app_price")) / F.sum(matched)).alias("avg_app_price"))
+    return sums.withColumn("price_gap", F.col("avg_yellow_price") - F.col("avg_app_price"))
+
+
 # DuckDB SQL stating what the jobs above return, over the same tables.
 
+CAB_APP_PRICE_GAP_SQL = f"""WITH a AS (SELECT PULocationID AS pu, DOLocationID AS dropoff, {q.ride_time("pickup_datetime")} AS category_ride_time,
+    avg(base_passenger_fare + {" + ".join(f"CASE WHEN {c} IS NULL OR isnan({c}) THEN 0 ELSE {c} END" for c in
+        ("tolls", "bcf", "sales_tax", "congestion_surcharge", "airport_fee"))}) AS app_price
+    FROM hvfhv_trips WHERE base_passenger_fare BETWEEN 0 AND 250 GROUP BY ALL),
+y AS (SELECT pulocationid AS pu, dolocationid AS dropoff, {q.ride_time()} AS category_ride_time, total_amount - tip_amount AS price FROM {q.CLEAN_YELLOW})
+SELECT category_ride_time, count(*) AS yellow_trips, count(app_price) AS matched_trips, avg(price) FILTER (app_price IS NOT NULL) AS avg_yellow_price,
+    avg(app_price) AS avg_app_price, avg(price - app_price) AS price_gap
+FROM y LEFT JOIN a USING (pu, dropoff, category_ride_time) GROUP BY ALL"""
+
 _UNION = """SELECT 'yellow' AS fleet, tpep_pickup_datetime AS pickup_datetime, tpep_dropoff_datetime AS dropoff_datetime,
         CAST(PULocationID AS BIGINT) AS pu_location_id, CAST(DOLocationID AS BIGINT) AS do_location_id,
         passenger_count, trip_distance, fare_amount, tip_amount, total_amount, payment_type FROM yellow_trips

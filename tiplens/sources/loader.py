@@ -2,9 +2,8 @@
 
 All pending months are written in one scan with dynamic partition overwrite,
 so loading a month again replaces exactly that month's partition and never adds
-copies.  Every written month also gets a row of nulls, so that a month which
-has become empty replaces its old partition too; ``loaded_rows`` leaves those
-rows out.  After the write commits, the marker table ``<root>/_loaded`` records
+copies.  A month that has become empty is replaced by an empty partition.
+After the write commits, the marker table ``<root>/_loaded`` records
 the months; a resumed run skips months already marked, and months interrupted
 before their markers are simply loaded again.
 
@@ -18,6 +17,7 @@ from __future__ import annotations
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, StructField, StructType
 
 from tiplens import presets
 from tiplens.functions.clock import month_start
@@ -60,9 +60,9 @@ def _mark_loaded(spark: SparkSession, root: str, months: list[str]) -> None:
     marks.coalesce(1).write.mode("append").parquet(_marker_path(root))
 
 
-def loaded_rows(spark: SparkSession, root: str, pickup: str = "tpep_pickup_datetime") -> DataFrame:
+def loaded_rows(spark: SparkSession, root: str) -> DataFrame:
     """The loaded trips with ``pickup_month``."""
-    return spark.read.parquet(root).where(F.col(pickup).isNotNull()).withColumn("pickup_month", F.col("pickup_month").cast("date"))
+    return spark.read.parquet(root).withColumn("pickup_month", F.col("pickup_month").cast("date"))
 
 
 def _reject_loads(spark: SparkSession, root: str) -> int:
@@ -92,11 +92,16 @@ def load_months(spark: SparkSession, raw: DataFrame, root: str, months: list[str
     if pending:
         month = month_start(pickup)
         rows = raw.where(_in_span(pickup) & month.isin([F.lit(m).cast("date") for m in pending])).withColumn("pickup_month", month)
-        headers = spark.createDataFrame([(m,) for m in pending], "month string").select(F.col("month").cast("date").alias("pickup_month"))
-        write_table(rows.unionByName(headers, allowMissingColumns=True), root, partition_by=["pickup_month"], mode="overwrite", dynamic=True)
+        write_table(rows, root, partition_by=["pickup_month"], mode="overwrite", dynamic=True)
+        emptied = set(pending) & loaded_months(spark, root)
+        if emptied:
+            emptied -= {str(r.pickup_month) for r in rows.select("pickup_month").distinct().collect()}
+        for m in sorted(emptied):
+            write_table(raw.limit(0), f"{root}/pickup_month={m}", mode="overwrite")
+        rejects = raw.where(~F.coalesce(_in_span(pickup), F.lit(False))).withColumn("is_header", F.lit(False))
+        header = spark.createDataFrame([(True,)], "is_header boolean")
+        write_table(rejects.unionByName(header, allowMissingColumns=True).withColumn("load", F.lit(_reject_loads(spark, root) + 1)),
+                    f"{root}/_rejects", partition_by=["load"], mode="append")
         _mark_loaded(spark, root, pending)
-    rejects = raw.where(~F.coalesce(_in_span(pickup), F.lit(False))).withColumn("is_header", F.lit(False))
-    header = spark.createDataFrame([(True,)], "is_header boolean")
-    write_table(rejects.unionByName(header, allowMissingColumns=True).withColumn("load", F.lit(_reject_loads(spark, root) + 1)),
-                f"{root}/_rejects", partition_by=["load"], mode="append")
-    return loaded_rows(spark, root, pickup).select(*raw.columns, "pickup_month")
+    schema = StructType([*raw.schema.fields, StructField("pickup_month", DateType())])
+    return spark.read.schema(schema).parquet(root)

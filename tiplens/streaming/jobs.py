@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tiplens import presets
 from tiplens.plans import sql_text as _q
+from tiplens.sources.arrivals import batch_schema, rows_so_far
 from tiplens.sources.schemas import YELLOW_TRIPS
 from tiplens.sources.workspace import scratch_path
 from tiplens.streaming import trips as st
@@ -60,10 +61,10 @@ def run_hourly_pickups(spark: SparkSession, source: str, out_dir: str, checkpoin
 
 
 def run_dedupe(spark: SparkSession, source: str, out_path: str, checkpoint: str, trigger_once: bool = True,
-               max_files_per_trigger: int | None = None, keep_seen_for: str | None = None):
+               max_files_per_trigger: int | None = None):
     """Each distinct row once to ``out_path``; see ``trips.dedupe_stream``."""
     trips = st.read_trip_stream(spark, source, max_files_per_trigger=max_files_per_trigger)
-    return st.dedupe_stream(trips, out_path, checkpoint, trigger_once=trigger_once, keep_seen_for=keep_seen_for)
+    return st.dedupe_stream(trips, out_path, checkpoint, trigger_once=trigger_once)
 
 
 def run_windowed_pickups(spark: SparkSession, source: str, out_dir: str, checkpoint: str,
@@ -184,14 +185,16 @@ def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each distinct yellow trip row once, as passed on by the dedupe stream."""
     out, ckpt = _folders(spark, "stream_deduplicated_trips")
     _finish(run_dedupe(spark, arriving_files(data_dir, "yellow_trips"), out, ckpt))
-    return spark.read.parquet(out).select(*RAW_COLUMNS)
+    return rows_so_far(spark, out, batch_schema(YELLOW_TRIPS)).select(*RAW_COLUMNS)
 
 
-def stream_windowed_pickups_with_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Hourly pickups per zone from a stream with a one-day watermark; trips outside the span go to a reject table."""
+def stream_windowed_pickups_with_watermark(spark: SparkSession, source: str) -> DataFrame:
+    """Hourly pickups per zone from a stream over ``source``, a file a batch, with a one-day watermark.
+
+    Trips outside the span go to a reject table.
+    """
     out, ckpt = _folders(spark, "stream_windowed_pickups")
-    source = arriving_files(data_dir, "yellow_trips")
-    _finish(run_windowed_pickups(spark, source, out, ckpt))
+    _finish(run_windowed_pickups(spark, source, out, ckpt, max_files_per_trigger=1))
     _finish(run_out_of_span(spark, source, out, f"{ckpt}-rejects"))
     return pickup_counts_table(spark, out)
 

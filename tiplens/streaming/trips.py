@@ -9,8 +9,8 @@ to it:
   ``batch_id`` and each batch overwrites only its own partition;
   ``compact_batches`` merges the small files of past batches into larger
   ones that reads take instead;
-* the de-duplicated trips use Spark's file sink, whose commit log makes
-  appends exactly-once;
+* the de-duplicated trips are compared with what earlier batches wrote, and
+  each batch overwrites only its own partitions;
 * running aggregates write the rows each batch changed into a change log
   partitioned by ``batch_id``; the current table keeps, per key, the row of
   the latest batch (``current_table``).  Late rows update their old hour
@@ -41,6 +41,7 @@ from tiplens.operators.cleaning import with_reject_reason
 from tiplens.operators.enrich import enrich_trips
 from tiplens.operators.summaries import tip_measures
 from tiplens.sources import schemas
+from tiplens.sources.arrivals import add_new_rows
 
 BATCH_COL = "batch_id"
 
@@ -238,30 +239,17 @@ def running_counts(keyed: DataFrame, keys: Sequence[str], out_dir: str, checkpoi
     return _start(agg, checkpoint, handle, "update", trigger_once, None)
 
 
-def dedupe_stream(trips: DataFrame, out_path: str, checkpoint: str, trigger_once: bool = True,
-                  keep_seen_for: str | None = None) -> StreamingQuery:
+def dedupe_stream(trips: DataFrame, out_path: str, checkpoint: str, trigger_once: bool = True) -> StreamingQuery:
     """Pass each distinct trip row on once, dropping copies however late.
 
-    Every column is part of the key (NULL equals NULL); the keys seen are
-    kept in the state store, spread over the shuffle partitions, and survive
-    restarts through the checkpoint.  The file sink's commit log makes the
-    appends exactly-once.
-
-    By default a row is remembered forever, which is exact but lets the state
-    grow with the number of distinct rows.  ``keep_seen_for`` (for example
-    ``"60 days"``) instead remembers each row for that long after it first
-    arrived (processing time of its micro-batch), which bounds the state to
-    the rows of that period; a copy re-sent later than that passes again.
+    Each batch is compared with the months of the table it belongs to
+    (``arrivals.add_new_rows``), so the stream keeps no state, and what was
+    seen survives restarts because it is the table itself.
     """
-    cols = trips.columns
-    if keep_seen_for is None:
-        first = trips.dropDuplicates(cols)
-    else:
-        arrived = trips.withColumn("_arrived", F.current_timestamp()).withWatermark("_arrived", keep_seen_for)
-        first = arrived.dropDuplicatesWithinWatermark(cols).drop("_arrived")
-    writer = (first.writeStream.outputMode("append").format("parquet")
-              .option("checkpointLocation", checkpoint).option("path", out_path))
-    return writer.trigger(availableNow=True).start() if trigger_once else writer.start()
+    def handle(batch: DataFrame, batch_id: int) -> None:
+        add_new_rows(batch, out_path, batch_id, YELLOW_PICKUP)
+
+    return _start(trips, checkpoint, handle, "append", trigger_once, None)
 
 
 def in_span(pickup: str = YELLOW_PICKUP, span: tuple[str, str] = (presets.SPAN_START, presets.SPAN_END)) -> F.Column:
