@@ -12,6 +12,7 @@ of one more pass in an order of its own.
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -47,15 +48,17 @@ def leaf_budgets(leaves: DataFrame, levels: Sequence[str], weights: Mapping[str,
     """``leaves`` (the levels and ``held`` tokens, a row each) with ``budget`` in tokens.
 
     The root's budget is ``share`` of all tokens.  A node can give at most
-    ``max_epochs`` times the tokens below it.  Values without a weight on a
-    level that has some weigh 1.
+    ``max_epochs`` times the tokens below it, those below a weight of 0 left
+    out.  Values without a weight on a level that has some weigh 1.
     """
+    barred = [_weight(level, weights) <= 0 for level in levels if weights.get(level)]
+    given = F.when(reduce(Column.__or__, barred, F.lit(False)), 0.0).otherwise(F.col("held") * F.lit(float(max_epochs)))
+    leaves = leaves.withColumn("room", given)
     budgets = leaves.agg((F.sum("held") * F.lit(float(share))).alias("budget"))
     for depth in range(1, len(levels) + 1):
         above, here = list(levels[:depth - 1]), list(levels[:depth])
-        nodes = (leaves.groupBy(*here).agg(F.sum("held").cast("double").alias("held"))
-                 .withColumn("weight", _weight(levels[depth - 1], weights))
-                 .withColumn("room", F.when(F.col("weight") > 0, F.col("held") * max_epochs).otherwise(0.0)))
+        nodes = (leaves.groupBy(*here).agg(F.sum("held").cast("double").alias("held"), F.sum("room").alias("room"))
+                 .withColumn("weight", _weight(levels[depth - 1], weights)))
         nodes = nodes.join(budgets, above) if above else nodes.crossJoin(F.broadcast(budgets))
         # Children in the order in which a rising level fills them: the level is the highest that any of them sees.
         by_fill = Window.partitionBy(*above).orderBy(F.try_divide("room", "weight"), levels[depth - 1])
