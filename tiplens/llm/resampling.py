@@ -51,11 +51,13 @@ def cell_counts(docs: DataFrame, target: str) -> tuple[np.ndarray, np.ndarray]:
     return rows["wanted"].to_numpy(), rows["every"].to_numpy()
 
 
-def resample_documents(docs: DataFrame, target_ids: DataFrame, keep: float, sharpness: float = 100.0, seed: int = 0) -> DataFrame:
+def resample_documents(docs: DataFrame, target_ids: DataFrame, keep: float, sharpness: float = 100.0, seed: int = 0,
+                       most_targets: int = 200_000) -> DataFrame:
     """Draw a share ``keep`` of all documents, those like the target texts first.
 
     ``docs`` needs ``doc_id`` and ``text``; ``target_ids`` lists the ``doc_id``
-    of target texts.  A document's log weight is its mean log ratio per word and
+    of target texts, of which at most ``most_targets`` are learnt from, drawn by a
+    hash of their id.  The counts for the corpus cover every text.  A document's log weight is its mean log ratio per word and
     pair times ``sharpness``, so a long text weighs no more than a short one.
     Returns ``doc_id``, ``log_weight`` and ``noisy_weight`` of the drawn ones.
 
@@ -63,8 +65,8 @@ def resample_documents(docs: DataFrame, target_ids: DataFrame, keep: float, shar
     Repeated rows share their noise and are drawn together.  Without target
     texts all weights are equal.  An empty table gives no rows.
     """
-    marks = target_ids.select(F.col("doc_id").alias("_target")).distinct()
-    marked = docs.select("doc_id", "text").join(marks, F.col("doc_id") == F.col("_target"), "left").select("doc_id", "text", F.isnotnull("_target").alias("wanted"))
+    marks = target_ids.select(F.col("doc_id").alias("_target")).distinct().orderBy(order_key(F.lit(seed), "_target")).limit(most_targets)
+    marked = docs.select("doc_id", "text").join(F.broadcast(marks), F.col("doc_id") == F.col("_target"), "left").select("doc_id", "text", F.isnotnull("_target").alias("wanted"))
     wanted, every = cell_counts(marked, "wanted")
     usual = (every + 1e-9) / max(every.sum(), 1)
     ratio = np.log((wanted + SMOOTHING * CELLS * usual) / (wanted.sum() + SMOOTHING * CELLS) / usual).astype(np.float32)
