@@ -5,11 +5,17 @@ from __future__ import annotations
 import os
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
-from itertools import chain, filterfalse
+from itertools import chain, compress
+from operator import not_
+from string import punctuation
+
+import numpy as np
 
 #: Characters of text taken at a time, and characters of distinct words remembered per process.
 TEXT_CHARS = 1 << 20
 WORD_CHARS = 1 << 23
+#: New words that go through the tokenizer in one string.
+WORDS_TOGETHER = 512
 
 
 class TextEncoder:
@@ -18,42 +24,79 @@ class TextEncoder:
     The tokenizers at hand never join characters across a single space that has
     other characters on both sides, so a text is cut there and each piece's ids
     are remembered.  A text with white space beside a space is encoded whole.
-    Strings of special tokens in a text are ordinary text.
+
+    A special token's name in a text becomes that token, as the tokenizer's own
+    call does.  With ``names_are_text`` it is ordinary text instead, which is
+    safer if the texts' authors are unknown.
     """
 
-    def __init__(self, path: str):
+    def __init__(self, path: str, names_are_text: bool = False):
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already runs a task per core
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
+        self.tokenizer.encode_special_tokens = names_are_text
+        self.names = [] if names_are_text else [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        # Words in one string are told apart by the tokens that open a word with its space or, in some vocabularies, close it.
+        tokens = self.tokenizer.get_vocab()
+        self.closing = any(t.endswith("</w>") for t in tokens)
+        self.edges = np.zeros(max(tokens.values()) + 1, bool)
+        self.edges[[i for t, i in tokens.items() if (t.endswith("</w>") if self.closing else t.startswith("Ġ"))]] = True
         self.known: dict[str, bytes | None] = {}
         self.room = WORD_CHARS
 
     def _ids(self, texts: list[str]) -> Iterator[bytes]:
-        import numpy as np
-
         for encoding in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False):
             yield np.array(encoding.ids, dtype="<u4").tobytes()
 
+    def _word_ids(self, words: list[str], parts: int = 1) -> Iterator[bytes]:
+        """The ids of each word behind a space; ``parts`` edges belong to one word."""
+        for first in range(0, len(words), WORDS_TOGETHER):
+            some = words[first:first + WORDS_TOGETHER]
+            data = next(self._ids([" " + " ".join(some)]))
+            edges = 4 * np.flatnonzero(self.edges[np.frombuffer(data, "<u4")])
+            if len(edges) != len(some) * parts:
+                yield from self._ids([" " + w for w in some])
+                continue
+            cuts = [0, *(edges[parts - 1::parts] + 4).tolist()] if self.closing else [*edges.tolist(), len(data)]
+            yield from map(data.__getitem__, map(slice, cuts, cuts[1:]))
+
     def _learn(self, words: Iterable[str]) -> None:
-        new = list(words)
-        self.room -= sum(map(len, new))
-        for word, ids in zip(new, self._ids([" " + w for w in new])):
-            self.known[word] = ids if word and not (word[0].isspace() or word[-1].isspace()) else None
+        plain, marked, other = [], [], []
+        for word in words:
+            self.room -= len(word)
+            if not word or word[0].isspace() or word[-1].isspace():
+                self.known[word] = None
+            elif word.isalpha() or not self.closing:
+                plain.append(word)
+            elif word.rstrip(punctuation).isalpha():
+                marked.append(word)
+            else:
+                other.append(word)
+        self.known.update(zip(plain, self._word_ids(plain)))
+        self.known.update(zip(marked, self._word_ids(marked, parts=2)))
+        self.known.update(zip(other, self._ids([" " + w for w in other])))
 
     def _encode_some(self, texts: list[str]) -> Iterator[bytes]:
-        if self.room < 0:
-            self.known, self.room = {}, WORD_CHARS
         cut = [text.split(" ") for text in texts]
         heads = [words.pop(0) for words in cut]
-        self._learn(set(filterfalse(self.known.__contains__, chain.from_iterable(cut))))
+        words = list(chain.from_iterable(cut))
+        found = list(map(self.known.get, words))
+        new = list(map(not_, found))
+        if self.room < 0:  # words in use stay
+            self.known = {w: ids for w, ids in zip(words, found) if ids}
+            self.room = WORD_CHARS - sum(map(len, self.known))
+        self._learn(set(compress(words, new)))
+        for at in compress(range(len(words)), new):
+            found[at] = self.known[words[at]]
+        end = 0
         for text, head, first, words in zip(texts, heads, self._ids(heads), cut):
-            found = list(map(self.known.__getitem__, words))
-            if None in found or words and head[-1:].isspace():
+            start, end = end, end + len(words)
+            own = found[start:end]
+            if None in own or words and head[-1:].isspace() or any(name in text for name in self.names):
                 yield next(self._ids([text]))
             else:
-                yield first + b"".join(found)
+                yield first + b"".join(own)
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text; a null text has none."""
