@@ -40,7 +40,8 @@ def made_texts() -> list[str | None]:
     plain = [text(int(n)) for n in draw.integers(1, 90, 20)]
     shared = [f"{text(15)} {passage} {text(15)}" for _ in range(5)]
     return [None, "", " \n\t ", "one", "one two three", "ONE two three", "a" * 500, text(9000), " ".join(base), *near, *plain, *shared,
-            plain[3], plain[3], "line\nline\nline\n" * 20, "### | $$$ <> " * 30]
+            plain[3], plain[3], "line\nline\nline\n" * 20, "### | $$$ <> " * 30,
+            "a text that names <|endoftext|> and<|endoftext|>", "İstanbul 'll x1, don't é\x1c é"]
 
 
 @pytest.fixture(scope="module")
@@ -57,7 +58,6 @@ def ids_of(path: str, text: str) -> list[int]:
     from tokenizers import Tokenizer
 
     tool = Tokenizer.from_file(path)
-    tool.encode_special_tokens = True
     return tool.encode(text, add_special_tokens=False).ids
 
 
@@ -75,6 +75,29 @@ def test_token_file_round_trip(spark, docs, scratch_dir):
         start += len(ids)
 
 
+def test_names_of_special_tokens_can_stay_text():
+    from tokenizers import Tokenizer
+
+    from tiplens.llm.tokens import TextEncoder
+
+    for name in ("byte_bpe_50k.json", "word_bpe_49k.json"):
+        tool, text = Tokenizer.from_file(tokenizer(name)), "red <|endoftext|> blue"
+        special = tool.token_to_id("<|endoftext|>")
+        plain, safe = (np.frombuffer(next(TextEncoder(tokenizer(name), safe).encode([text])), "<u4").tolist() for safe in (False, True))
+        assert plain == tool.encode(text, add_special_tokens=False).ids and special in plain and special not in safe
+
+
+def test_words_in_use_stay_known_when_the_table_is_full(monkeypatch):
+    from tiplens.llm import tokens
+
+    monkeypatch.setattr(tokens, "WORD_CHARS", 300)
+    monkeypatch.setattr(tokens, "TEXT_CHARS", 50)
+    path, texts = tokenizer("byte_bpe_50k.json"), [f"the sun and word{i} no {i}{i} more" for i in range(200)]
+    encoder = tokens.TextEncoder(path)
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == [ids_of(path, t) for t in texts]
+    assert "sun" in encoder.known and "word3" not in encoder.known
+
+
 def test_packed_ids_survive_any_values():
     draw = np.random.default_rng(1)
     for ids in ([], [7], draw.integers(0, 2**32, 1000), np.r_[draw.integers(0, 50, 600), 2**32 - 1]):
@@ -205,6 +228,79 @@ def test_mix_fills_budgets_and_takes_shortages_from_siblings(spark):
     assert got["fr"] == 40 and abs(got["en"] - 647) <= 2 and abs(got["de"] - 323) <= 2
 
 
+def plain_budgets(tree: dict, weights: dict, levels: list[str], budget: float, epochs: int) -> dict[tuple, float]:
+    """A budget handed down a tree of tokens: whoever runs out leaves the rest to the others, in proportion to their weights."""
+    def held(node) -> int:
+        return node if isinstance(node, int) else sum(map(held, node.values()))
+
+    def weight(depth: int, name: str, node) -> float:
+        return weights[levels[depth]].get(name, 1.0) if levels[depth] in weights else held(node)
+
+    def room(depth: int, name: str, node) -> float:
+        if levels[depth] in weights and weight(depth, name, node) == 0:
+            return 0.0
+        return epochs * node if isinstance(node, int) else sum(room(depth + 1, n, c) for n, c in node.items())
+
+    def share(depth: int, node: dict, left: float, path: tuple) -> dict[tuple, float]:
+        given, open_names = {}, set(node)
+        while open_names:
+            total = sum(weight(depth, n, node[n]) for n in open_names)
+            parts = {n: left * weight(depth, n, node[n]) / total if total else 0.0 for n in open_names}
+            full = {n for n in open_names if room(depth, n, node[n]) <= parts[n]}
+            given |= {n: room(depth, n, node[n]) if full else parts[n] for n in (full or open_names)}
+            left -= sum(given[n] for n in full)
+            open_names = open_names - full if full else set()
+        if depth == len(levels) - 1:
+            return {(*path, n): given[n] for n in node}
+        return {k: v for n, child in node.items() for k, v in share(depth + 1, child, given[n], (*path, n)).items()}
+
+    return share(0, tree, budget, ())
+
+
+@pytest.mark.parametrize("seed", range(3))
+def test_budgets_match_plain_python_on_random_trees(spark, seed):
+    draw = np.random.default_rng(seed)
+    tree = {d: {lang: {s: int(draw.integers(1, 3000)) for s in draw.choice(list("stuvw"), draw.integers(1, 5), replace=False)}
+                for lang in draw.choice(["en", "de", "fr", "es"], draw.integers(1, 4), replace=False)} for d in ("web", "book", "code")}
+    weights = {"domain": {"web": 3.0, "book": 1.0}, "source": {"s": 0.0, "t": 2.0}} | ({"lang": {"en": 0.7, "de": 0.0}} if seed else {})
+    levels = ["domain", "lang", "source"]
+    leaves = [(d, lang, s, n) for d, langs in tree.items() for lang, sources in langs.items() for s, n in sources.items()]
+    total = sum(leaf[3] for leaf in leaves)
+    want = plain_budgets(tree, weights, levels, total * 1.5, 3)
+    rows = mixing.leaf_budgets(spark.createDataFrame(leaves, "domain string, lang string, source string, held long"), levels, weights, 1.5, 3).collect()
+    assert len(rows) == len(want) and all(abs(r.budget - want[r.domain, r.lang, r.source]) <= 1 for r in rows)
+
+
+def test_shortage_of_a_barred_source_goes_to_the_other_language(spark):
+    rows = [(i, "w", "en", "shut" if i < 100 else "open") for i in range(200)] + [(1000 + i, "w", "de", "open") for i in range(1000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")
+    levels = {"lang": F.col("lang"), "source": F.col("source")}
+    got = Counter(r.lang for r in mixing.mix_documents(docs, levels, {"lang": {"en": 1.0, "de": 1.0}, "source": {"shut": 0.0}}).collect())
+    assert got == {"en": 400, "de": 800}
+
+
+def test_resampling_matches_plain_weights(spark):
+    draw = np.random.default_rng(7)
+    words = [f"w{i}" for i in range(12)]
+    texts = {i: " ".join(draw.choice(words[:8] if i % 3 else words[4:], 20)) for i in range(90)}
+    docs, good = spark.createDataFrame(list(texts.items()), "doc_id long, text string"), [i for i in texts if i % 3 == 0 and i < 60]
+    targets = spark.createDataFrame([(i,) for i in good], "doc_id long")
+    got = {r.doc_id: r for r in resampling.resample_documents(docs, targets, keep=1.0).collect()}
+
+    def grams(text: str) -> list:
+        own = text.split()
+        return own + list(zip(own, own[1:]))
+
+    every, wanted = Counter(g for t in texts.values() for g in grams(t)), Counter(g for i in good for g in grams(texts[i]))
+    smooth, n, m = resampling.SMOOTHING * resampling.CELLS, sum(every.values()), sum(wanted.values())
+    for i, text in texts.items():
+        ratios = [np.log((wanted[g] + smooth * every[g] / n) / (m + smooth) / (every[g] / n)) for g in grams(text)]
+        assert got[i].log_weight == pytest.approx(100 * np.mean(ratios), abs=0.5)
+    order = sorted(got, key=lambda i: -got[i].noisy_weight)
+    few = {r.doc_id for r in resampling.resample_documents(docs, targets, keep=0.4).collect()}
+    assert few == set(order[:36])
+
+
 def test_toxicity_on_held_out_rows(spark):
     draw = np.random.default_rng(6)
     def text(i):  # stand-ins for insults
