@@ -309,12 +309,14 @@ def link_documents(docs: DataFrame) -> DataFrame:
                     .select("key", "set_id", F.coalesce("root", "set_id").alias("root")), "sets-placed")
     largest = (placed.groupBy("key", "root").count().groupBy("key")
                .agg(F.max_by("root", "count").alias("largest"), F.count("*").alias("groups")).where("groups > 1").drop("groups"))
-    apart = stored(placed.join(largest, "key").distinct().join(facts, "set_id"), "sets-apart")
-    stray = apart.where("root <> largest").select("key", F.col("set_id").alias("a"), F.col("root").alias("root_a"), F.col("facts").alias("facts_a"))
-    rest = apart.select("key", F.col("set_id").alias("b"), F.col("root").alias("root_b"), F.col("facts").alias("facts_b"), "largest")
-    unmet = (stray.join(rest, "key").where((F.col("root_a") != F.col("root_b")) & ((F.col("root_b") == F.col("largest")) | (F.col("a") < F.col("b"))) & _may_link("facts_a", "facts_b"))
+    apart = stored(placed.join(largest, "key").distinct(), "sets-apart")
+    stray = apart.where("root <> largest").select("key", F.col("set_id").alias("a"), F.col("root").alias("root_a"))
+    rest = apart.select("key", F.col("set_id").alias("b"), F.col("root").alias("root_b"), "largest")
+    # Two sets often meet at many keys, so their parity words join them only once the pairs are distinct.
+    unmet = (stray.join(rest, "key").where((F.col("root_a") != F.col("root_b")) & ((F.col("root_b") == F.col("largest")) | (F.col("a") < F.col("b"))))
              .select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"),
-                     F.xxhash64(F.least("root_a", "root_b"), F.greatest("root_a", "root_b")).alias("bond")).distinct())
+                     F.xxhash64(F.least("root_a", "root_b"), F.greatest("root_a", "root_b")).alias("bond")).distinct()
+             .join(facts.toDF("a", "facts_a"), "a").join(facts.toDF("b", "facts_b"), "b").where(_may_link("facts_a", "facts_b")).select("a", "b", "bond"))
     links = links.unionByName(_similar(unmet, sets, docs))
 
     # From sets to documents; a document with several texts links their sets.

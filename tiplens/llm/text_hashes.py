@@ -10,8 +10,10 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
+from tiplens.llm.tokens import shared_encoder
+
 #: Bytes of text hashed at a time; a longer text is taken alone.
-CHUNK_BYTES = 1 << 21
+CHUNK_BYTES = 1 << 20
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
@@ -40,8 +42,11 @@ IS_SPACE = byte_flags(WHITE_SPACE)
 def text_chunks(texts: Sequence[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(index of the first text, bytes of some texts, where each begins and the last ends).
 
-    A line break follows every text.  A null text counts as empty.
+    A line break follows every text.  A null text counts as empty.  A worker
+    that encoded texts in an earlier stage forgets their words here, as hashing
+    needs the memory.
     """
+    shared_encoder.cache_clear()
     first, held, size = 0, [], 0
     for index, text in enumerate(texts):
         held.append((text or "").encode("utf-8", "replace") + b"\n")
