@@ -13,7 +13,7 @@ import numpy as np
 from tiplens.llm.tokens import shared_encoder
 
 #: Bytes of text hashed at a time; a longer text is taken alone.
-CHUNK_BYTES = 1 << 20
+CHUNK_BYTES = 1 << 18
 BASE = 0x9E3779B97F4A7C15
 BASE_INVERSE = pow(BASE, -1, 1 << 64)
 WHITE_SPACE = b"\x20\x09\x0a\x0b\x0c\x0d"
