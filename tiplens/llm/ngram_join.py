@@ -34,6 +34,8 @@ LEAST_SHARED, LEAST_OF = 80, 100
 CELL_BITS = 17
 #: Parity bits kept of each set, in 64-bit words.
 PARITY_WORDS = 16
+#: Texts whose sets are indexed at a time and get centres among themselves; their keys are held in memory.
+MET_TOGETHER = 2500
 #: Hash cells by which texts that need not be looked at again are told.
 WANTED_CELLS = 1 << 20
 PARITY = [f"parity{i}" for i in range(PARITY_WORDS)]
@@ -162,7 +164,7 @@ def meet_sets(docs: DataFrame, loads: np.ndarray) -> DataFrame:
         from zstandard import ZstdCompressor
 
         packer = ZstdCompressor(level=1)
-        for batch in batches:
+        for batch in (b.iloc[first:first + MET_TOGETHER] for b in batches for first in range(0, len(b), MET_TOGETHER)):
             own = {set_hash(x): index_keys(x, loads, frequent_load) for x in shingle_sets(batch["text"])}
             names, sizes = np.array(list(own), np.int64), [len(k) for k, _ in own.values()]
             if not sum(sizes):

@@ -37,6 +37,8 @@ ANCHOR_PLACES = MATCH - ANCHOR + 1
 PLACE_BITS = 28
 #: Bytes of windows indexed at a time, unless one anchor has more.
 INDEX_BYTES = 1 << 20
+#: Bytes of text cut into windows at a time; repeats within them travel only once.
+SLICE_BYTES = 1 << 20
 #: Documents looked at to find anchors that very many documents share, and the share that counts as very many.
 SAMPLE_ROWS, COMMON = 2000, 0.02
 #: Match lengths are sampled at least every so many bytes.
@@ -139,7 +141,7 @@ def shared_anchors(docs: DataFrame) -> np.ndarray:
     """Hashes of anchors found in at least a share COMMON of some SAMPLE_ROWS documents."""
     def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            for _, data, bounds in text_chunks(batch["text"].tolist()):
+            for _, data, bounds in text_chunks(batch["text"].tolist(), SLICE_BYTES):
                 hashes = SpanHashes(data)
                 start, _, anchor = windows_of(data, bounds, hashes)
                 yield pd.DataFrame({"text": np.searchsorted(bounds, start, side="right"), "anchor": hashes.of(anchor, anchor + ANCHOR).view(np.int64)}).drop_duplicates()[["anchor"]]
@@ -161,7 +163,7 @@ def _met_windows(docs: DataFrame, buckets: int) -> DataFrame:
         packer = ZstdCompressor(level=1)
         for batch in batches:
             ids, versions = batch["id"].to_numpy(np.int64), batch["version"].to_numpy(np.int64)
-            for row, data, bounds in text_chunks(batch["text"].tolist()):
+            for row, data, bounds in text_chunks(batch["text"].tolist(), SLICE_BYTES):
                 hashes = SpanHashes(data)
                 start, _, anchor = windows_of(data, bounds, hashes)
                 text = np.searchsorted(bounds, start, side="right") - 1
@@ -205,7 +207,7 @@ def _windows(docs: DataFrame, buckets: int, shared: np.ndarray) -> DataFrame:
         packer = ZstdCompressor(level=1)
         for batch in batches:
             ids, versions = batch["id"].to_numpy(np.int64), batch["version"].to_numpy(np.int64)
-            for row, data, bounds in text_chunks(batch["text"].tolist()):
+            for row, data, bounds in text_chunks(batch["text"].tolist(), SLICE_BYTES):
                 hashes = SpanHashes(data)
                 start, count, anchor = windows_of(data, bounds, hashes)
                 met = np.isin(start, np.concatenate([begin + own for begin, own in zip(bounds[:-1], batch["starts"].iloc[row:row + len(bounds) - 1])]))

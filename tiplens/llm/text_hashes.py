@@ -39,7 +39,7 @@ BYTE_VALUES = mix(np.arange(1, 257))
 IS_SPACE = byte_flags(WHITE_SPACE)
 
 
-def text_chunks(texts: Sequence[str | None]) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def text_chunks(texts: Sequence[str | None], chunk_bytes: int = CHUNK_BYTES) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(index of the first text, bytes of some texts, where each begins and the last ends).
 
     A line break follows every text.  A null text counts as empty.  A worker
@@ -51,7 +51,7 @@ def text_chunks(texts: Sequence[str | None]) -> Iterator[tuple[int, np.ndarray,
     for index, text in enumerate(texts):
         held.append((text or "").encode("utf-8", "replace") + b"\n")
         size += len(held[-1])
-        if size >= CHUNK_BYTES or index == len(texts) - 1:
+        if size >= chunk_bytes or index == len(texts) - 1:
             yield first, np.frombuffer(b"".join(held), np.uint8), np.cumsum([0] + [len(x) for x in held])
             first, held, size = index + 1, [], 0
 
