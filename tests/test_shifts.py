@@ -10,7 +10,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, duck_rows, spark_rows
-from tests.conftest import duck_for
 from tiplens.plans import shifts
 from tiplens.plans.common import raw_yellow
 from tiplens.sources.schemas import TAXI_ZONES, YELLOW_TRIPS

@@ -9,7 +9,6 @@ import os
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, spark_rows
-from tests.conftest import data_root
 from tiplens.plans import quality, tip_summaries
 from tiplens.plans.common import prepared_yellow, raw_yellow
 from tiplens.sources.loader import load_months, loaded_rows, rejected_rows
