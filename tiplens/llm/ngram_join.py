@@ -36,8 +36,8 @@ CELL_BITS = 17
 PARITY_WORDS = 16
 #: Texts whose sets are indexed at a time and get centres among themselves; their keys are held in memory.
 MET_TOGETHER = 2500
-#: Hash cells by which texts that need not be looked at again are told.
-WANTED_CELLS = 1 << 20
+#: Hash cells by which texts that need not be looked at again are told, 64 to a row of a broadcast table.
+WANTED_CELLS = 1 << 26
 PARITY = [f"parity{i}" for i in range(PARITY_WORDS)]
 
 
@@ -210,7 +210,8 @@ def _may_link(a: str, b: str) -> Column:
     sizes = F.col(f"{a}.n_shingles") + F.col(f"{b}.n_shingles")
     apart = sum((F.bit_count(F.col(f"{a}.{p}").bitwiseXOR(F.col(f"{b}.{p}"))) for p in PARITY[1:]),
                 F.bit_count(F.col(f"{a}.{PARITY[0]}").bitwiseXOR(F.col(f"{b}.{PARITY[0]}"))))
-    return apart * (LEAST_OF + LEAST_SHARED) <= sizes * (LEAST_OF - LEAST_SHARED)
+    smaller, larger = (f(f"{a}.n_shingles", f"{b}.n_shingles") for f in (F.least, F.greatest))
+    return (smaller * LEAST_OF >= larger * LEAST_SHARED) & (apart * (LEAST_OF + LEAST_SHARED) <= sizes * (LEAST_OF - LEAST_SHARED))
 
 
 def _shingles(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -221,11 +222,13 @@ def _shingles(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
             yield pd.DataFrame({"set_id": [set_hash(x) for x in own], "shingles": [x.tobytes() for x in own]})
 
     wanted = pairs.select(F.col("a").alias("set_id")).union(pairs.select("b")).distinct()
-    wanted = stored(sets.join(wanted, "set_id", "left_semi").select("doc_id").distinct(), "wanted-documents")
-    # Most texts are not wanted.  A table of hash cells, bounded whatever the corpus, spares them the shuffle.
+    # Most texts are not wanted.  A table of bits, bounded whatever the corpus, passes over them where they are read;
+    # the few let through by chance match no pair later.
     cell = F.pmod(F.xxhash64("doc_id"), F.lit(WANTED_CELLS))
-    near = docs.join(F.broadcast(wanted.select(cell.alias("cell")).distinct()), cell == F.col("cell"), "left_semi")
-    return stored(near.join(wanted, "doc_id", "left_semi").select("text").mapInPandas(compute, "set_id long, shingles binary"), "shingles")
+    bit = F.expr(f"shiftleft(1L, cast(pmod(xxhash64(doc_id), {WANTED_CELLS}) & 63 as int))")
+    bits = sets.join(wanted, "set_id", "left_semi").groupBy(F.shiftright(cell, 6).alias("row")).agg(F.bit_or(bit).alias("bits"))
+    near = docs.join(F.broadcast(bits), F.shiftright(cell, 6) == F.col("row")).where(F.col("bits").bitwiseAND(bit) != 0)
+    return stored(near.select("text").mapInPandas(compute, "set_id long, shingles binary"), "shingles")
 
 
 def _likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
@@ -258,8 +261,7 @@ def _certain(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
                 kept.append(LEAST_OF * shared >= LEAST_SHARED * (len(both) - shared))
             yield batch.loc[kept, ["a", "b", "bond"]]
 
-    others = shingles.toDF("b", "other").join(pairs.select("b").distinct(), "b", "left_semi")
-    return (pairs.select("a", "b", "bond").join(shingles.toDF("a", "one"), "a").join(others, "b")
+    return (pairs.select("a", "b", "bond").join(shingles.toDF("a", "one"), "a").join(shingles.toDF("b", "other"), "b")
             .mapInPandas(compare, "a long, b long, bond long").distinct())
 
 
