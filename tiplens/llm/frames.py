@@ -3,9 +3,13 @@ numbering rows of groups of any size, and taking a prefix of each group."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+import ctypes
+from collections.abc import Callable, Iterator, Sequence
+from functools import wraps
 
 import numpy as np
+import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -30,6 +34,23 @@ def by_bucket(bucket: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     yield from zip(used.tolist(), np.split(order, first[1:]))
 
 
+def release_memory() -> None:
+    """Give memory that this process has freed back to the system."""
+    pa.default_memory_pool().release_unused()
+    libc = ctypes.CDLL(None)
+    if hasattr(libc, "malloc_trim"):  # glibc only
+        libc.malloc_trim(0)
+
+
+def releasing(work: Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """``work`` on batches, after which the worker process, which lives on between tasks, holds no unused memory."""
+    @wraps(work)
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        yield from work(batches)
+        release_memory()
+    return run
+
+
 def numbered(rows: DataFrame, group: str, order: Sequence[str], name: str, few_groups: bool = True) -> DataFrame:
     """``rows`` with a column ``name``: the row's position in its group, gapless from 0.
 

@@ -24,7 +24,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tiplens.llm.components import smallest_reachable
-from tiplens.llm.frames import by_bucket, shuffle_partitions, stored, table
+from tiplens.llm.frames import by_bucket, release_memory, releasing, shuffle_partitions, stored, table
 from tiplens.llm.text_hashes import BASE, IS_SPACE, LOWER, SpanHashes, mix, runs, text_chunks, word_runs
 
 SHINGLE_WORDS = 5
@@ -125,6 +125,7 @@ def index_keys(shingles: np.ndarray, loads: np.ndarray, frequent_load: float) ->
 
 def describe_sets(docs: DataFrame) -> tuple[DataFrame, DataFrame]:
     """(``doc_id``, ``n_shingles``, ``set_id``, ``outline`` and parity words per row; sets per cell of shingles)."""
+    @releasing
     def describe(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         loads, seen = np.zeros(1 << CELL_BITS, np.int64), set()
         for batch in batches:
@@ -160,6 +161,7 @@ def meet_sets(docs: DataFrame, loads: np.ndarray) -> DataFrame:
     filled, buckets = loads[loads > 0], 4 * shuffle_partitions(docs.sparkSession)
     frequent_load = 2 * filled.mean() + 8 if len(filled) else 8.0
 
+    @releasing
     def index(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from zstandard import ZstdCompressor
 
@@ -192,6 +194,7 @@ def meet_sets(docs: DataFrame, loads: np.ndarray) -> DataFrame:
     def meet(packets: pd.DataFrame) -> pd.DataFrame:
         from zstandard import ZstdDecompressor
 
+        release_memory()
         parts = [pickle.loads(ZstdDecompressor().decompress(p)) for p in packets["packet"]]
         key, place, name, met, *told = (np.concatenate([p[i] for p in parts]) for i in range(7))
         order = np.lexsort((name, place, key))
@@ -216,6 +219,7 @@ def _may_link(a: str, b: str) -> Column:
 
 def _shingles(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
     """``set_id`` and all ``shingles`` of the sets in ``pairs``, computed again from their texts."""
+    @releasing
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             own = list(shingle_sets(batch["text"]))
@@ -233,6 +237,7 @@ def _shingles(docs: DataFrame, sets: DataFrame, pairs: DataFrame) -> DataFrame:
 
 def _likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``, ``bond``) whose outlines leave room for a link, with ``gap``, the share in which they differ."""
+    @releasing
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             gaps = []
@@ -252,6 +257,7 @@ def _likely(pairs: DataFrame, sets: DataFrame) -> DataFrame:
 
 def _certain(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
     """Those of ``pairs`` (``a``, ``b``, ``bond``) whose shingle sets are similar enough."""
+    @releasing
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             kept = []
