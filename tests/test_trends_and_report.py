@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 from itertools import combinations
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -99,3 +100,12 @@ def test_file_pieces_follow_the_order_of_rows(spark, scratch_dir):
     assert pieces == [list(range(i, i + 10)) for i in range(0, 40, 10)]
     few = [r.id for p in file_pieces(table.where("id < 3"), 7) for r in p.collect()]
     assert sorted(few) == [0, 1, 2]
+
+
+def test_file_pieces_open_no_file_outside(spark, scratch_dir):
+    for part in range(3):
+        spark.range(part * 10, part * 10 + 10, numPartitions=1).write.parquet(f"{scratch_dir}/part{part}")
+    pieces = file_pieces(spark.read.option("recursiveFileLookup", "true").parquet(scratch_dir), 3)
+    for file in Path(f"{scratch_dir}/part1").glob("*.parquet"):
+        file.write_bytes(b"damaged on purpose for this test")
+    assert [sorted(r.id for r in pieces[i].collect()) for i in (0, 2)] == [list(range(10)), list(range(20, 30))]

@@ -92,7 +92,8 @@ def file_pieces(table: DataFrame, pieces: int) -> list[DataFrame]:
     """A table as read from files, cut into consecutive pieces of about the same number of rows.
 
     Files follow each other by path.  Each piece is a range of (path, row
-    index), so reading it skips the files outside.
+    index).  The range of paths is also asked for by itself, as only a
+    condition on nothing but the path lets a scan skip the files outside.
     """
     path, row = F.col("_metadata.file_path"), F.col("_metadata.row_index")
     everywhere = Window.orderBy("path").rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -105,7 +106,11 @@ def file_pieces(table: DataFrame, pieces: int) -> list[DataFrame]:
     def up_to(place) -> Column:
         return (path < place.path) | ((path == place.path) & (row < place.at))
 
-    return [table.where(~up_to(start) if end is None else ~up_to(start) & up_to(end)) for start, end in zip(starts, [*starts[1:], None])]
+    def piece(start, end) -> DataFrame:
+        rest = table.where(path >= start.path).where(~up_to(start))
+        return rest if end is None else rest.where(path <= end.path if end.at else path < end.path).where(up_to(end))
+
+    return [piece(start, end) for start, end in zip(starts, [*starts[1:], None])]
 
 
 def size_matched_cohort(df: DataFrame, target: Column, baseline: Column) -> DataFrame:

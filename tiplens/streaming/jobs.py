@@ -188,13 +188,14 @@ def stream_dedupe_trips(spark: SparkSession, data_dir: str) -> DataFrame:
     return rows_so_far(spark, out, batch_schema(YELLOW_TRIPS)).select(*RAW_COLUMNS)
 
 
-def stream_windowed_pickups_with_watermark(spark: SparkSession, source: str) -> DataFrame:
-    """Hourly pickups per zone from a stream over ``source``, a file a batch, with a one-day watermark.
+def stream_windowed_pickups_with_watermark(spark: SparkSession, source: str, files_per_batch: int = 1) -> DataFrame:
+    """Hourly pickups per zone from a stream over ``source``, with a one-day watermark.
 
+    A batch takes the next ``files_per_batch`` files in the order they arrived.
     Trips outside the span go to a reject table.
     """
     out, ckpt = _folders(spark, "stream_windowed_pickups")
-    _finish(run_windowed_pickups(spark, source, out, ckpt, max_files_per_trigger=1))
+    _finish(run_windowed_pickups(spark, source, out, ckpt, max_files_per_trigger=files_per_batch))
     _finish(run_out_of_span(spark, source, out, f"{ckpt}-rejects"))
     return pickup_counts_table(spark, out)
 
