@@ -11,6 +11,7 @@ import numpy as np
 
 from tests.conftest import duck_for
 from tiplens.functions.clock import ride_time_category
+from tiplens.operators.models import spread_rows
 from tiplens.plans import estimates, factors, fleets, tip_models, tip_summaries
 from tiplens.plans.sql_text import CLEAN_YELLOW, YELLOW, payment_label
 
@@ -159,3 +160,10 @@ def test_adjusted_tip_effects_match_least_squares(spark, sf_small):
     assert got["intercept"].n == len(y)
     assert np.allclose([got[f].effect for f in ("intercept", *factors.FACTORS)], effects, rtol=1e-6)
     assert np.allclose([got[f].std_error for f in ("intercept", *factors.FACTORS)], errors, rtol=1e-6)
+
+
+def test_large_partitions_are_split_before_a_fit(spark):
+    rows = spark.range(0, 1000, numPartitions=1)
+    assert max(map(len, spread_rows(rows, 110).rdd.glom().collect())) <= 110
+    assert spread_rows(rows, 110).distinct().count() == 1000
+    assert spread_rows(rows, 1000).rdd.getNumPartitions() == 1

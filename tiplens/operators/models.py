@@ -28,6 +28,9 @@ from tiplens.functions.stats import minutes_between
 # Trips of no time or of so many minutes are flagged: most come from clock errors.
 LONG_TRIP_MIN = 180.0
 
+# Rows that a task of a fit holds at most: growing twenty trees takes about 250 bytes a row.
+FIT_ROWS = 1_000_000
+
 
 def trip_features(df: DataFrame, pickup_col: str = "tpep_pickup_datetime",
                   dropoff_col: str = "tpep_dropoff_datetime") -> DataFrame:
@@ -68,12 +71,22 @@ def encoded_features(numeric: Sequence[str], categorical: Sequence[str],
     return stages
 
 
+def spread_rows(rows: DataFrame, most: int = FIT_ROWS) -> DataFrame:
+    """``rows``, dealt out evenly over more partitions if one holds more than ``most``."""
+    sizes = rows.groupBy(F.spark_partition_id()).agg(F.count(F.lit(1)).alias("rows"))
+    largest, total = sizes.agg(F.max("rows"), F.sum("rows")).first()
+    if (largest or 0) <= most:
+        return rows
+    return rows.repartition(max(-(-total // most), rows.sparkSession.sparkContext.defaultParallelism))
+
+
 def fit_pipeline(train: DataFrame, stages: list, keep: Sequence[str] | None = None) -> PipelineModel:
     """Fit ``stages`` on ``train``.  Only the ``keep`` columns (the model's
     inputs and label) of the training rows are persisted (memory, spilling to
     disk) for the iterations of the fit, and released afterwards; a lost
-    executor's share is recomputed from the scan."""
-    cached = (train if keep is None else train.select(*keep)).persist(StorageLevel.MEMORY_AND_DISK)
+    executor's share is recomputed from the scan.  Each pass reads whole
+    partitions, so large ones are split first."""
+    cached = spread_rows(train if keep is None else train.select(*keep)).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         return Pipeline(stages=stages).fit(cached)
     finally:
