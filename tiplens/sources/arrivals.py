@@ -43,6 +43,8 @@ def add_new_rows(rows: DataFrame, path: str, batch_id: int, pickup: str, split_b
     spark = rows.sparkSession
     months = [r[0] for r in rows.select(month_number(pickup)).distinct().collect()]
     known = rows_so_far(spark, path, batch_schema(rows.schema)).where((F.col("batch_id") != batch_id) & F.col("pickup_month").isin(months))
-    fresh = rows.subtract(known.select(*rows.columns)).withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "pickup_month": month_number(pickup)})
+    both = rows.withColumn("_known", F.lit(False)).unionByName(known.select(*rows.columns, F.lit(True).alias("_known")))
+    fresh = both.groupBy(*rows.columns).agg(F.bool_or("_known").alias("_known")).where("NOT _known").drop("_known")  # one shuffle, no sort by every column
+    fresh = fresh.withColumns({"batch_id": F.lit(batch_id).cast("bigint"), "pickup_month": month_number(pickup)})
     fresh = fresh.hint("rebalance", *split_by, "pickup_month")  # few files per month, large months in several tasks
     write_table(fresh, path, partition_by=["batch_id", *split_by, "pickup_month"], mode="overwrite", dynamic=True)
