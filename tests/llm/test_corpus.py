@@ -98,6 +98,21 @@ def test_words_in_use_stay_known_when_the_table_is_full(monkeypatch):
     assert "sun" in encoder.known and "word3" not in encoder.known
 
 
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "word_bpe_49k.json"])
+def test_words_are_encoded_once_whatever_marks_follow(monkeypatch, name):
+    from tiplens.llm.tokens import TextEncoder
+
+    encoder, seen = TextEncoder(tokenizer(name)), []
+    texts = ["a " + " ".join(f"{word}{mark}" for word in ("reading", "writing", "Élan") for mark in ("", *".,;:!?)'*", "...", "?!")),
+             "a\nb", "a \nb", "a\n b", "a\n\nb c", "\nb c", "a\r\nb\r\n c", "'s it's don't, 'tis. _a_ 5. x5, x's' y'", "a\n1 \n2", "日本。\n日本、 x", "\n"]
+    whole = [encoder.tokenizer.encode(text, add_special_tokens=False).ids for text in texts]
+    ids = encoder._ids
+    monkeypatch.setattr(encoder, "_ids", lambda some: seen.extend(some) or ids(some))
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts[:1])] == whole[:1]
+    assert "".join(seen).count("reading") == 1
+    assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == whole
+
+
 def test_packed_ids_survive_any_values():
     draw = np.random.default_rng(1)
     for ids in ([], [7], draw.integers(0, 2**32, 1000), np.r_[draw.integers(0, 50, 600), 2**32 - 1]):
