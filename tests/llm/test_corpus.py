@@ -113,6 +113,22 @@ def test_words_are_encoded_once_whatever_marks_follow(monkeypatch, name):
     assert [np.frombuffer(x, "<u4").tolist() for x in encoder.encode(texts)] == whole
 
 
+def test_small_graphs_are_kept_in_few_files(spark):
+    from tiplens.llm.components import smallest_reachable
+
+    settings = {"spark.sql.shuffle.partitions": "24", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        roots = smallest_reachable(spark.range(1, 200).selectExpr("id AS a", "id - id % 7 AS b"))
+        assert len(roots.inputFiles()) <= 16
+        assert {tuple(row) for row in roots.collect()} == {(n, n - n % 7) for n in range(1, 200) if n % 7 and n > 7} | {(n, 0) for n in range(1, 7)}
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+
+
 def test_packed_ids_survive_any_values():
     draw = np.random.default_rng(1)
     for ids in ([], [7], draw.integers(0, 2**32, 1000), np.r_[draw.integers(0, 50, 600), 2**32 - 1]):

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from tiplens.llm.frames import stored
 
+#: Each round writes so many files at most, and one more for so many links; a small graph is not scattered over all partitions.
+FILES, LINKS_PER_FILE = 16, 1_000_000
+
 
 def _towards_smallest(links: DataFrame) -> DataFrame:
     """One round: every node's larger neighbours, then its smaller ones, are linked to the smallest node it sees."""
@@ -32,7 +35,7 @@ def smallest_reachable(links: DataFrame) -> DataFrame:
     digest = (F.count("*"), F.sum(F.xxhash64("high", "low").cast("decimal(20,0)")))
     before = links.agg(*digest).first()
     while before[0]:
-        links = stored(_towards_smallest(links), "links")
+        links = stored(_towards_smallest(links).coalesce(FILES + before[0] // LINKS_PER_FILE), "links")
         after = links.agg(*digest).first()
         if after == before:
             break
