@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 import contextlib
+import datetime as dt
 import io
 import os
+import re
 
 from pyspark.sql import functions as F
 
 from tests.compare import assert_same, spark_rows
-from tiplens.plans import quality, tip_summaries
+from tests.test_shifts import table_folder, trip
+from tiplens.plans import factors, quality, tip_summaries
 from tiplens.plans.common import prepared_yellow, raw_yellow
 from tiplens.sources.loader import load_months, loaded_rows, rejected_rows
 from tiplens.sources.readers import read_with_schema
@@ -111,6 +114,18 @@ def test_summary_reads_only_needed_columns(spark, sf_small):
     assert "congestion_surcharge" not in read_schema and "tip_amount" in read_schema
 
 
+def test_busy_cabs_shuffle_steps_by_instant_alone(spark, scratch_dir):
+    def at(hour: int, minute: int = 0, year: int = 2024) -> dt.datetime:
+        return dt.datetime(year, 5, 1, hour, minute)
+
+    rides = [trip(at(8, 30), 1, 2, 30), trip(at(8, 30), 1, 2, 30), trip(at(8, 30), 3, 2, 15), trip(at(8, 45), 1, 2, 135), trip(at(9), 1, 2, 15),
+             trip(at(23, 59, 1969), 1, 2, 2), trip(at(12), 1, 2, 0), trip(at(12), 1, 2, 24 * 60), (*trip(at(10, 30), 1, 2)[:3], *[None] * 16)]
+    busy = factors.occupied_cabs_by_hour(spark, table_folder(spark, scratch_dir, rides))
+    assert sorted(map(tuple, busy.collect())) == [
+        (at(23, year=1969), 1 / 60, 1), (at(0, year=1969) + dt.timedelta(days=1), 1 / 60, 1), (at(8), 1.0, 2), (at(9), 1.25, 2), (at(10), 1.5, 2)]
+    assert re.search(r"Exchange hashpartitioning\(at#\d+L, \d+\)", plan_text(busy))
+
+
 def test_preview_prints_the_first_rows_in_order(spark, capsys):
     from tiplens.sources.sinks import preview_result
 
