@@ -16,7 +16,9 @@ from tests.test_shifts import table_folder, trip
 from tiplens.operators.sampling import file_pieces
 from tiplens.plans import tip_report, trends
 from tiplens.plans.common import raw_yellow
+from tiplens.sources.arrivals import add_new_rows, months_with_rows, rows_so_far
 from tiplens.sources.readers import read_table
+from tiplens.sources.schemas import YELLOW_TRIPS
 
 
 def tipped(day: int, tip: float) -> tuple:
@@ -92,6 +94,23 @@ def test_only_months_with_new_trips_are_renewed(spark, sf_small, scratch_dir):
     assert not files() & before
 
 
+def test_months_of_a_load_are_told_without_opening_files(spark, scratch_dir):
+    trips = [tipped(day, 1.0) for day in (0, 0, 40)] + [(1, dt.datetime(1901, 3, 9), *tipped(0, 1.0)[2:])]
+    rejected = (*tipped(80, 1.0)[:3], *[None] * 16)
+    rows = spark.createDataFrame([*trips, rejected], YELLOW_TRIPS).withColumn("outcome", F.coalesce(tip_report.reject_reason(), F.lit("clean")))
+    without_time = rows.limit(1).withColumn(tip_report.PICKUP, F.lit(None).cast("timestamp_ntz"))
+    add_new_rows(rows.unionByName(without_time), scratch_dir, 4, tip_report.PICKUP, ["outcome"])
+    for file in Path(scratch_dir).rglob("*.parquet"):
+        file.write_bytes(b"damaged on purpose for this test")
+
+    def months(part: str) -> list[int]:
+        return months_with_rows(rows_so_far(spark, f"{scratch_dir}/{part}", tip_report.CHECKED_TRIPS))
+
+    assert months("batch_id=4/outcome=clean") == [0, 190103, 202401, 202402]
+    assert months("batch_id=4/outcome=no_passengers") == [202403]
+    assert months("batch_id=5/outcome=clean") == []
+
+
 def test_file_pieces_follow_the_order_of_rows(spark, scratch_dir):
     for part, (first, last) in enumerate(((0, 10), (10, 11), (11, 40))):
         spark.range(first, last, numPartitions=1).write.parquet(f"{scratch_dir}/part{part}")

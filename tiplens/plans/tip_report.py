@@ -19,7 +19,7 @@ from tiplens.operators.lookups import lookup_join, zone_boroughs
 from tiplens.operators.sampling import file_pieces
 from tiplens.plans import sql_text as q
 from tiplens.plans.common import raw_yellow
-from tiplens.sources.arrivals import add_new_rows, batch_schema, rows_so_far
+from tiplens.sources.arrivals import add_new_rows, batch_schema, months_with_rows, rows_so_far
 from tiplens.sources.readers import read_table
 from tiplens.sources.schemas import YELLOW_TRIPS
 from tiplens.sources.sinks import write_table
@@ -47,9 +47,9 @@ def add_load(spark: SparkSession, trips: DataFrame, zones: DataFrame, root: str,
         return
     outcome = F.coalesce(reject_reason(), F.lit(CLEAN))
     add_new_rows(trips.withColumn("outcome", outcome), f"{root}/trips", load, PICKUP, split_by=["outcome"])
-    clean = checked_trips(spark, root).where(F.col("outcome") == CLEAN)
-    months = [r[0] for r in clean.where(F.col("batch_id") == load).select("pickup_month").distinct().collect()]
+    months = months_with_rows(rows_so_far(spark, f"{root}/trips/batch_id={load}/outcome={CLEAN}", CHECKED_TRIPS))
     if months:
+        clean = checked_trips(spark, root).where(F.col("outcome") == CLEAN)
         trips_of_months = lookup_join(clean.where(F.col("pickup_month").isin(months)), zone_boroughs(zones).withColumnRenamed("locationid", "pulocationid"), "pulocationid")
         report = trips_of_months.groupBy("pickup_month", month_start(PICKUP).alias("month"), "borough", payment_label("payment_type").alias("payment_type")).agg(
             F.count(F.lit(1)).alias("trip_count"), F.avg("fare_amount").alias("avg_fare"), F.avg("tip_amount").alias("avg_tip"),

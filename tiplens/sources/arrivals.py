@@ -31,6 +31,11 @@ def batch_schema(rows: StructType) -> StructType:
     return StructType([*rows.fields, StructField("batch_id", LongType()), StructField("pickup_month", IntegerType())])
 
 
+def months_with_rows(part: DataFrame) -> list[int]:
+    """The months for which a part of such a table has files, told by their folders; no file is opened."""
+    return sorted({int(file.split("/")[-2].removeprefix("pickup_month=")) for file in part.inputFiles()})
+
+
 def add_new_rows(rows: DataFrame, path: str, batch_id: int, pickup: str, split_by: Sequence[str] = ()) -> None:
     """Add the distinct rows of a batch that no other batch has brought.
 
